@@ -71,3 +71,34 @@ def exclusive_running_sum(df: DataFrame, keys: Sequence[str], order_col: str,
     return (staged.join(edges, [*keys, b], "left")
             .withColumn(out_col, F.col("_tm_before") + F.col("_tm_in"))
             .drop("_tm_in", "_tm_before", b))
+
+
+def gapless_row_number(df: DataFrame, keys: Sequence[str], block_cols: Sequence[str],
+                       within_cols: Sequence[str], out_col: str) -> DataFrame:
+    """Number the rows of each key from 0 without gaps, in (block_cols, within_cols) order.
+
+    Rows are ranked inside their block (for example one landed page), and each
+    block's offset is the count of rows in the earlier blocks of the key,
+    computed on one row per block.  No window ever sees all rows of a key.
+    """
+    keys, block_cols, within_cols = list(keys), list(block_cols), list(within_cols)
+    inner = Window.partitionBy(*keys, *block_cols).orderBy(*within_cols)
+    staged = df.withColumn("_tm_in", F.row_number().over(inner) - 1)
+    outer = (Window.partitionBy(*keys).orderBy(*block_cols)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (staged.groupBy(*keys, *block_cols).agg(F.count(F.lit(1)).alias("_tm_n"))
+               .withColumn("_tm_off", F.coalesce(F.sum("_tm_n").over(outer), F.lit(0)))
+               .drop("_tm_n"))
+    return (staged.join(offsets, [*keys, *block_cols], "left")
+            .withColumn(out_col, (F.col("_tm_off") + F.col("_tm_in")).cast("int"))
+            .drop("_tm_in", "_tm_off"))
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence) -> DataFrame:
+    """Keep the first row of each key in the given order (a top-1 window).
+
+    Spark plans ``row_number() == 1`` as a group limit that is applied before
+    the shuffle as well as after it.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    return df.withColumn("_tm_rn", F.row_number().over(w)).where(F.col("_tm_rn") == 1).drop("_tm_rn")
