@@ -37,8 +37,11 @@ def _unit_weights(items: DataFrame) -> DataFrame:
 
 
 def work_report_daily(reports: DataFrame, machines: DataFrame, items: DataFrame,
-                      lo=None, hi=None) -> DataFrame:
-    """Daily output per (item, step, process, team, raw team, model) in pieces and kg."""
+                      lo=None, hi=None, exact_kg: bool = False) -> DataFrame:
+    """Daily output per (item, step, process, team, raw team, model) in pieces and kg.
+
+    With ``exact_kg`` the weight stays an exact decimal, for jobs that sum it further.
+    """
     r = reports.where(in_closed_range("report_date", lo, hi)).select(
         "report_date", "item_id", "op_seq", "qty",
         trimmed("branch").alias("branch"), trimmed("status").alias("status"),
@@ -68,32 +71,39 @@ def work_report_daily(reports: DataFrame, machines: DataFrame, items: DataFrame,
                       F.coalesce("raw_team", F.lit("")).alias("raw_team"),
                       F.coalesce("model", F.lit("")).alias("model"))
             .agg(F.sum(qty).cast("decimal(38,6)").alias("out_qty"),
-                 F.sum(kg).cast("double").alias("out_kg")))
+                 _kg_sum(kg, exact_kg).alias("out_kg")))
+
+
+def _kg_sum(kg, exact: bool):
+    return F.sum(kg) if exact else F.sum(kg).cast("double")
 
 
 def _receipts_by_item(moves: DataFrame, items: DataFrame, branches, doc_types,
-                      lo=None, hi=None) -> DataFrame:
+                      lo=None, hi=None, exact_kg: bool = False) -> DataFrame:
     m = (moves.where(in_closed_range("move_date", lo, hi))
          .where(trimmed("branch").isin(branches) & trimmed("doc_type").isin(doc_types))
          .select("move_date", "item_id", "qty1")
          .join(_unit_weights(items), "item_id", "left"))
     return (m.groupBy(F.col("move_date").alias("date"), "item_id")
             .agg(F.sum("qty1").cast("decimal(38,6)").alias("qty"),
-                 F.coalesce(F.sum(F.col("qty1") * F.col("unit_kg")).cast("double"),
-                            F.lit(0.0)).alias("kg")))
+                 F.coalesce(_kg_sum(F.col("qty1") * F.col("unit_kg"), exact_kg),
+                            F.lit(0)).alias("kg")))
 
 
-def production_receipts(moves: DataFrame, items: DataFrame, lo=None, hi=None) -> DataFrame:
+def production_receipts(moves: DataFrame, items: DataFrame, lo=None, hi=None,
+                        exact_kg: bool = False) -> DataFrame:
     """Finished goods received from production at the main plant, per day and item."""
-    return _receipts_by_item(moves, items, ["P1"], ["IC", "I3"], lo, hi)
+    return _receipts_by_item(moves, items, ["P1"], ["IC", "I3"], lo, hi, exact_kg)
 
 
-def packaging_receipts(moves: DataFrame, items: DataFrame, lo=None, hi=None) -> DataFrame:
+def packaging_receipts(moves: DataFrame, items: DataFrame, lo=None, hi=None,
+                       exact_kg: bool = False) -> DataFrame:
     """Receipts into the packaging branches, per day and item."""
-    return _receipts_by_item(moves, items, ["PP", "PT"], ["IC", "I4"], lo, hi)
+    return _receipts_by_item(moves, items, ["PP", "PT"], ["IC", "I4"], lo, hi, exact_kg)
 
 
-def warehouse_outbound(moves: DataFrame, items: DataFrame, lo=None, hi=None) -> DataFrame:
+def warehouse_outbound(moves: DataFrame, items: DataFrame, lo=None, hi=None,
+                       exact_kg: bool = False) -> DataFrame:
     """Shipments as positive quantities, for items with a known unit weight."""
     m = (moves.where(in_closed_range("move_date", lo, hi))
          .where(trimmed("branch").isin("P1", "PT", "PP")
@@ -102,11 +112,11 @@ def warehouse_outbound(moves: DataFrame, items: DataFrame, lo=None, hi=None) ->
          .join(_unit_weights(items).where(F.col("unit_kg").isNotNull()), "item_id", "inner"))
     return (m.groupBy(F.col("move_date").alias("date"), "item_id")
             .agg(F.sum("q").cast("decimal(38,6)").alias("qty"),
-                 F.sum(F.col("q") * F.col("unit_kg")).cast("double").alias("kg")))
+                 _kg_sum(F.col("q") * F.col("unit_kg"), exact_kg).alias("kg")))
 
 
 def purchased_goods(receipts: DataFrame, items: DataFrame, supplier: int = DEFAULT_PURCHASE_SUPPLIER,
-                    lo=None, hi=None) -> DataFrame:
+                    lo=None, hi=None, exact_kg: bool = False) -> DataFrame:
     """Finished goods bought from one supplier, per received date, item and unit."""
     r = (receipts.where(F.col("received_date").isNotNull()
                         & in_closed_range("received_date", lo, hi)
@@ -121,7 +131,7 @@ def purchased_goods(receipts: DataFrame, items: DataFrame, supplier: int = DEFAU
         pieces * F.coalesce(F.col("unit_kg"), F.lit(0)))
     return (r.groupBy(F.col("received_date").alias("date"), "item_id", "uom")
             .agg(F.sum(pieces).cast("decimal(38,6)").alias("qty"),
-                 F.sum(kg).cast("double").alias("kg")))
+                 _kg_sum(kg, exact_kg).alias("kg")))
 
 
 # Ledger tagging rules: account, branch and subaccount conditions with their labels.
