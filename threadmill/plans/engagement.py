@@ -64,7 +64,12 @@ def click_gaps(mapped: DataFrame) -> DataFrame:
 
 def customer_online_time(clicks: DataFrame, users: DataFrame) -> DataFrame:
     """Minutes online per (customer, local day) from gaps in (0, 10] minutes."""
-    gaps = click_gaps(mapped_clicks(clicks, users))
+    return online_time_from_mapped(mapped_clicks(clicks, users))
+
+
+def online_time_from_mapped(mapped: DataFrame) -> DataFrame:
+    """Online time from clicks already carrying customer_id, local_date, local_ts, user_name."""
+    gaps = click_gaps(mapped)
     counted = gaps.where((F.col("gap_us") > 0) & (F.col("gap_us") <= TEN_MINUTES_US))
     return (counted.groupBy("customer_id", "local_date")
             .agg((F.sum("gap_us") / F.lit(float(MICROS_PER_MINUTE))).alias("online_min"),
