@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from threadmill.functions.dates import as_date
 from threadmill.plans import engagement as E
-from threadmill.plans import marts, mix, snapshots
+from threadmill.plans import costing, marts, mix, snapshots
 from threadmill.session import scratch_path
 from threadmill.sources import sinks
 from threadmill.sources.tables import Tables
@@ -211,6 +211,29 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, target_root: str,
     return out
 
 
+ACTUALS_TRAILING_MONTHS = 3
+
+
+def actual_cost_range(as_of=DEFAULT_MART_AS_OF) -> tuple[_dt.date, _dt.date]:
+    """First day of (yesterday's month - 3 months) through yesterday."""
+    y = as_date(as_of) - _dt.timedelta(days=1)
+    m = y.year * 12 + y.month - 1 - ACTUALS_TRAILING_MONTHS
+    return _dt.date(m // 12, m % 12 + 1, 1), y
+
+
+def actual_material_cost_refresh(spark: SparkSession, data_dir: str, target: str,
+                                 po_lines: DataFrame | None = None,
+                                 as_of=DEFAULT_MART_AS_OF) -> DataFrame:
+    """Price the range's issues (prices from all receipt history) and receipts, and
+    replace the range in the actual-cost table."""
+    lo, hi = actual_cost_range(as_of)
+    t = Tables(spark, data_dir)
+    priced = costing.priced_issues_from(t, lo, hi)
+    receipts = costing.material_receipts(t.po_receipts, t.item_master, po_lines, lo, hi)
+    sinks.replace_range(spark, costing.material_actuals(priced, receipts), target, "date", lo, hi)
+    return spark.read.parquet(target).select(*costing.ACTUALS_COLUMNS)
+
+
 def daily_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_mart_refresh(spark, data_dir, scratch_path(spark, "marts"))
 
