@@ -25,32 +25,64 @@ from pyspark.sql import functions as F
 from threadmill.functions.dates import micros
 
 DEFAULT_BUCKET_MICROS = 60_000_000  # one minute
+BUCKET = "_tm_bucket"
 
 
 def _bucket(order_col: str, bucket_micros: int):
     return F.floor(micros(order_col) / F.lit(bucket_micros)).cast("long")
 
 
+def cluster_by_time_bucket(df: DataFrame, keys: Sequence[str], order_col: str,
+                           bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    """Add the time bucket column and hash-partition rows by (keys, bucket).
+
+    One exchange then serves every later step keyed by (keys, bucket) or
+    finer: an aggregate of repeated instants, the in-bucket windows of
+    ``next_in_order`` and ``exclusive_running_sum``, and their per-bucket
+    edge aggregates.  The bucket column is kept until the caller drops it.
+    Rows without a key or order value have no timeline and are left out; the
+    explicit filter also keeps the plan branches identical, so the exchange
+    is reused rather than repeated.
+    """
+    present = F.col(order_col).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (df.where(present).withColumn(BUCKET, _bucket(order_col, bucket_micros))
+            .where(F.col(BUCKET).isNotNull())
+            .repartition(*keys, BUCKET))
+
+
+def _staged(df: DataFrame, order_col: str, bucket_micros: int):
+    if BUCKET in df.columns:
+        return df, False
+    return df.withColumn(BUCKET, _bucket(order_col, bucket_micros)), True
+
+
 def next_in_order(df: DataFrame, keys: Sequence[str], order_col: str, out_col: str,
                   bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Add ``out_col`` = ``order_col`` of the next row of the same key.
 
     Rows of one key must have distinct ``order_col`` values (collapse repeats
     first); the last row of a key gets null.  ``keys`` should bound the number
-    of buckets per key (for example by including a date).
+    of buckets per key (for example by including a date).  The bucket edges
+    are taken from the in-bucket window's output (each bucket's first row),
+    so both branches of the plan share one shuffle of the rows.
     """
     keys = list(keys)
-    b = "_tm_bucket"
-    staged = df.withColumn(b, _bucket(order_col, bucket_micros))
+    b = BUCKET
+    staged, own = _staged(df, order_col, bucket_micros)
     inner = Window.partitionBy(*keys, b).orderBy(order_col)
-    staged = staged.withColumn("_tm_next_in", F.lead(order_col).over(inner))
-    edges = (staged.groupBy(*keys, b).agg(F.min(order_col).alias("_tm_first"))
+    staged = (staged.withColumn("_tm_next_in", F.lead(order_col).over(inner))
+              .withColumn("_tm_rank", F.row_number().over(inner)))
+    edges = (staged.where(F.col("_tm_rank") == 1)
+             .select(*keys, b, F.col(order_col).alias("_tm_first"))
              .withColumn("_tm_next_first",
                          F.lead("_tm_first").over(Window.partitionBy(*keys).orderBy(b)))
              .select(*keys, b, "_tm_next_first"))
-    return (staged.join(edges, [*keys, b], "left")
-            .withColumn(out_col, F.coalesce("_tm_next_in", "_tm_next_first"))
-            .drop("_tm_next_in", "_tm_next_first", b))
+    out = (staged.join(edges, [*keys, b], "left")
+           .withColumn(out_col, F.coalesce("_tm_next_in", "_tm_next_first"))
+           .drop("_tm_next_in", "_tm_next_first", "_tm_rank"))
+    return out.drop(b) if own else out
 
 
 def exclusive_running_sum(df: DataFrame, keys: Sequence[str], order_col: str,
@@ -58,19 +90,23 @@ def exclusive_running_sum(df: DataFrame, keys: Sequence[str], order_col: str,
                           bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over the earlier rows of the same key."""
     keys = list(keys)
-    b = "_tm_bucket"
-    staged = df.withColumn(b, _bucket(order_col, bucket_micros))
-    inner = (Window.partitionBy(*keys, b).orderBy(order_col)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    staged = staged.withColumn("_tm_in", F.coalesce(F.sum(value_col).over(inner), F.lit(0)))
+    b = BUCKET
+    staged, own = _staged(df, order_col, bucket_micros)
+    ordered = Window.partitionBy(*keys, b).orderBy(order_col)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    staged = (staged.withColumn("_tm_in", F.coalesce(F.sum(value_col).over(before), F.lit(0)))
+              .withColumn("_tm_total", F.sum(value_col).over(whole))
+              .withColumn("_tm_rank", F.row_number().over(ordered)))
     outer = (Window.partitionBy(*keys).orderBy(b)
              .rowsBetween(Window.unboundedPreceding, -1))
-    edges = (staged.groupBy(*keys, b).agg(F.sum(value_col).alias("_tm_total"))
+    edges = (staged.where(F.col("_tm_rank") == 1).select(*keys, b, "_tm_total")
              .withColumn("_tm_before", F.coalesce(F.sum("_tm_total").over(outer), F.lit(0)))
              .select(*keys, b, "_tm_before"))
-    return (staged.join(edges, [*keys, b], "left")
-            .withColumn(out_col, F.col("_tm_before") + F.col("_tm_in"))
-            .drop("_tm_in", "_tm_before", b))
+    out = (staged.join(edges, [*keys, b], "left")
+           .withColumn(out_col, F.col("_tm_before") + F.col("_tm_in"))
+           .drop("_tm_in", "_tm_before", "_tm_total", "_tm_rank"))
+    return out.drop(b) if own else out
 
 
 def gapless_row_number(df: DataFrame, keys: Sequence[str], block_cols: Sequence[str],

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import MICROS_PER_MINUTE, gap_micros, to_local
-from threadmill.operators.ordered import exclusive_running_sum, next_in_order
+from threadmill.operators.ordered import (BUCKET, cluster_by_time_bucket, exclusive_running_sum,
+                                          next_in_order)
 from threadmill.sources.tables import Tables
 
+DAY_KEYS = ["customer_id", "local_date"]
 TEN_MINUTES_US = 10 * MICROS_PER_MINUTE
 ONE_DAY_US = 1440 * MICROS_PER_MINUTE
 # The daily batch for local day D runs at 04:30 local on D + 1, i.e. 20:30 UTC on D.
@@ -49,16 +51,22 @@ def click_instants(mapped: DataFrame) -> DataFrame:
 
     Clicks at one instant (including redelivered copies) give gaps of 0, which
     never count, so collapsing them first changes no result and shrinks the
-    ordered scan.  The instant's name is the smallest user name at it.
+    ordered scan.  The instant's name is the smallest user name at it.  Rows
+    are clustered by (customer, day, minute bucket) first, so this aggregate
+    and the ordered scan after it share a single shuffle of the clicks.
     """
-    return (mapped.groupBy("customer_id", "local_date", "local_ts")
+    clustered = cluster_by_time_bucket(mapped, DAY_KEYS, "local_ts")
+    return (clustered.groupBy(*DAY_KEYS, BUCKET, "local_ts")
             .agg(F.count(F.lit(1)).alias("clicks"), F.min("user_name").alias("user_name")))
 
 
 def click_gaps(mapped: DataFrame) -> DataFrame:
-    """Instants with ``gap_us`` to the next instant of the same customer and day."""
-    inst = click_instants(mapped)
-    nxt = next_in_order(inst, ["customer_id", "local_date"], "local_ts", "next_ts")
+    """Instants with ``gap_us`` to the next instant of the same customer and day.
+
+    The result keeps the bucket column, so a later running sum over the same
+    keys reuses the partitioning.
+    """
+    nxt = next_in_order(click_instants(mapped), DAY_KEYS, "local_ts", "next_ts")
     return nxt.withColumn("gap_us", gap_micros("local_ts", "next_ts"))
 
 
