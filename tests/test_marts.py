@@ -87,3 +87,44 @@ def test_duplicate_moves_with_nulls_compare_equal(spark):
     df = spark.createDataFrame([base, base, other, changed, (3,) + base[1:]], SCHEMAS["stock_moves"])
     got = sorted((r.move_id, r.copies, r.identical) for r in M.duplicate_move_lines(df).collect())
     assert got == [(1, 2, True), (2, 2, False)]
+
+
+def _oo(rid, uom, qty, cost):
+    return (rid, dt.date(2024, 3, 1), dt.date(2024, 3, 5), "00001", rid, "OO", 1, "OV", "1", "  P1",
+            9, 55, "SVC1", None, uom, "12345678-01", Decimal(str(qty)), Decimal(str(cost)))
+
+
+def test_outsourcing_units_convert_to_the_same_rates(spark):
+    # unit weight 0.02: 100 KG at 3, 5 MP at 60 and 5,000 PC at 0.06 are the same purchase
+    receipts = spark.createDataFrame([_oo(1, "KG", 100, 3), _oo(2, "MP", 5, 60), _oo(3, "PC", 5000, 0.06),
+                                      _oo(4, "EA", 1, 1)], SCHEMAS["po_receipts"])
+    items = spark.createDataFrame([(7, "ABCD0001XY", "d", "FG", None, None, None, None, None,
+                                    Decimal("0.02"))], SCHEMAS["item_master"])
+    wo = spark.createDataFrame([("12345678", 7)], "work_order string, item_id long")
+    services = spark.createDataFrame([("ABCD0001XY", 3000, "SVC1")],
+                                     "item_code string, op_seq int, service_code string")
+    rows = M.outsourcing_detail(receipts, wo, services, items).collect()
+    assert sorted(r.uom for r in rows) == ["KG", "MP", "PC"]
+    for r in rows:
+        assert (round(r.kg, 9), round(r.amount, 9), round(r.per_ton, 9), round(r.per_piece, 9)) == (
+            100.0, 300.0, 3000.0, 0.06), r
+    latest = M.outsourcing_latest(M.outsourcing_detail(receipts, wo, services, items)).collect()
+    assert len(latest) == 1 and latest[0].item_service_key == "7SVC1"
+
+
+def test_routing_mismatch_threshold_is_80_percent(spark):
+    daily = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), 1, 1000, "A1", 80.0), (dt.date(2024, 1, 2), 2, 1000, "A1", 20.0),
+         (dt.date(2024, 1, 2), 1, 1000, "B1", 79.0), (dt.date(2024, 1, 2), 2, 1000, "B1", 21.0)],
+        "date date, item_id long, op_seq int, raw_team string, out_kg double")
+    routing = spark.createDataFrame(
+        [(1, "X", "  P1", "M", 1000, "WC1", None), (2, "Y", "  P1", "M", 1000, "WC2", None)],
+        SCHEMAS["routings"])
+    centres = spark.createDataFrame([("WC1", "Z9"), ("WC2", "A1")], "work_center string, team string")
+    got = {r.raw_team: (round(r.percent, 6), r.unreliable)
+           for r in M.routing_mismatch(daily, routing, centres).collect()}
+    assert got["A1"] == (80.0, True)
+    centres2 = spark.createDataFrame([("WC1", "Z9"), ("WC2", "B1")], "work_center string, team string")
+    got2 = {r.raw_team: (round(r.percent, 6), r.unreliable)
+            for r in M.routing_mismatch(daily, routing, centres2).collect()}
+    assert got2["B1"] == (79.0, False)

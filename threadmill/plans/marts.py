@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.dates import in_closed_range
 from threadmill.functions.text import trimmed
+from threadmill.operators.ordered import first_per_key
 from threadmill.operators.rules import Rule, recode, tag_by_rules
 from threadmill.sources.tables import Tables
 
@@ -211,6 +212,93 @@ def duplicate_move_lines(moves: DataFrame) -> DataFrame:
             .select("move_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
 
+OUTSOURCING_ORDER_TYPE = "OO"
+OUTSOURCING_COLUMNS = ["received_date", "item_service_key", "item_id", "service_code", "op_seq",
+                       "uom", "qty", "unit_cost", "unit_kg", "kg", "amount", "per_ton", "per_piece"]
+
+
+def outsourcing_detail(receipts: DataFrame, work_orders: DataFrame, services: DataFrame,
+                       items: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Outsourced processing received per day, item, service and step.
+
+    A receipt's reference names (first 8 characters) a main-plant work order,
+    whose item is the product processed; ``services`` maps (product code,
+    step) to the service bought.  Rows without a step or a unit weight drop.
+    KG: kg = q, per ton 1000 p, per piece p w.  PC: kg = q w, per ton
+    1000 p / w, per piece p.  MP (thousands): q * 1000 and p / 1000, then as
+    PC.  amount = q p.  Other units are dropped.  Both the filter and the
+    range use the received date.
+
+    ``work_orders``: (work_order string, item_id); ``services``:
+    (item_code, op_seq, service_code).
+    """
+    r = (receipts.where(F.col("received_date").isNotNull() & in_closed_range("received_date", lo, hi)
+                        & (trimmed("doc_type") == "OV") & (trimmed("branch") == "P1")
+                        & (trimmed("order_type") == OUTSOURCING_ORDER_TYPE)
+                        & (trimmed("match_type") == "1") & (F.col("qty") > 0))
+         .select("received_date", F.substring(trimmed("reference"), 1, 8).alias("work_order"),
+                 trimmed("item_code").alias("service_code"), trimmed("uom").alias("uom"),
+                 "qty", "unit_cost")
+         .where(F.col("uom").isin("KG", "PC", "MP")))
+    products = (work_orders.select(trimmed("work_order").alias("work_order"), "item_id")
+                .join(items.select("item_id", trimmed("item_code").alias("item_code"), "unit_kg"),
+                      "item_id", "inner"))
+    steps = services.select(trimmed("item_code").alias("item_code"), "op_seq",
+                            trimmed("service_code").alias("service_code"))
+    r = (r.join(products, "work_order", "inner")
+         .join(steps, ["item_code", "service_code"], "inner")
+         .where(F.col("op_seq").isNotNull() & F.col("unit_kg").isNotNull()))
+    g = (r.groupBy("received_date", "item_id", "service_code", "uom", "op_seq", "unit_cost", "unit_kg")
+         .agg(F.sum("qty").alias("q")))
+    mp = F.col("uom") == "MP"
+    q = F.when(mp, F.col("q") * 1000).otherwise(F.col("q")).cast("decimal(38,6)")
+    p = F.when(mp, F.col("unit_cost").cast("double") / 1000).otherwise(F.col("unit_cost").cast("double"))
+    w = F.col("unit_kg").cast("double")
+    kg_unit = F.col("uom") == "KG"
+    return (g.withColumns({"qty": q, "p": p})
+            .select("received_date",
+                    F.concat(F.col("item_id").cast("string"), F.col("service_code")).alias("item_service_key"),
+                    "item_id", "service_code", "op_seq", "uom", "qty",
+                    F.col("p").alias("unit_cost"), w.alias("unit_kg"),
+                    F.when(kg_unit, F.col("qty").cast("double"))
+                    .otherwise(F.col("qty").cast("double") * w).alias("kg"),
+                    (F.col("qty").cast("double") * F.col("p")).alias("amount"),
+                    F.when(kg_unit, F.col("p") * 1000).otherwise(F.try_divide(F.col("p") * 1000, w))
+                    .alias("per_ton"),
+                    F.when(kg_unit, F.col("p") * w).otherwise(F.col("p")).alias("per_piece")))
+
+
+def outsourcing_latest(detail: DataFrame) -> DataFrame:
+    """The latest received row per (item, service) over all history."""
+    return first_per_key(detail, ["item_id", "service_code"],
+                         [F.desc("received_date"), "op_seq", "uom", "unit_cost"])
+
+
+def routing_mismatch(daily: DataFrame, routing: DataFrame, work_centers: DataFrame,
+                     lo=None, hi=None, limit: float = 80.0,
+                     exempt: tuple = ("QC-100001",)) -> DataFrame:
+    """Per raw team, the percentage of output weight whose routed team differs or is missing.
+
+    The routed team is the team of the work centre on the item's main-plant
+    type-M routing step.  At ``limit`` percent or more a team is unreliable
+    (except the exempt ones) and its output is rated as a whole elsewhere.
+    """
+    routed = (routing.where((trimmed("branch") == "P1") & (trimmed("route_type") == "M"))
+              .select("item_id", "op_seq", trimmed("work_center").alias("work_center"))
+              .join(work_centers.select(trimmed("work_center").alias("work_center"),
+                                        trimmed("team").alias("routed_team")), "work_center", "left")
+              .select("item_id", "op_seq", "routed_team").distinct())
+    d = (daily.where(in_closed_range("date", lo, hi) & (F.col("raw_team") != ""))
+         .join(routed, ["item_id", "op_seq"], "left"))
+    miss = ~F.col("raw_team").eqNullSafe(F.col("routed_team"))
+    out = (d.groupBy("raw_team")
+           .agg(F.sum(F.when(miss, F.col("out_kg")).otherwise(F.lit(0.0))).alias("mismatch_kg"),
+                F.sum("out_kg").alias("total_kg")))
+    pct = F.try_divide(F.col("mismatch_kg") * 100.0, F.col("total_kg"))
+    return out.select("raw_team", "mismatch_kg", "total_kg", pct.alias("percent"),
+                      ((pct >= limit) & ~F.col("raw_team").isin(list(exempt))).alias("unreliable"))
+
+
 # ---------------------------------------------------------------- table-level jobs
 
 def work_report_daily_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
