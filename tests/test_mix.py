@@ -60,3 +60,13 @@ def test_mix_sums_to_100_per_spec(spark):
     mix = X.standard_mix_job(spark, d)
     sums = mix.groupBy("spec").agg(F.sum("ratio").alias("s"), F.count("*").alias("n")).collect()
     assert sums and all(abs(r.s - 100) <= 0.01 * r.n for r in sums)
+
+
+def test_material_order_dense_ranks_known_numbers(spark):
+    # sequence numbers 3, 3, 7 and none give 1, 1, 2 and 99
+    rows = [("S", code, dt.date(2024, 5, 1), 1) for code in ("AAA0000001", "BBB0000001", "CCC0000001",
+                                                              "DDD0000001")]
+    prio = spark.createDataFrame([(3, "AAA", "", "01"), (3, "BBB", " ", "01"), (7, "CCC", "", "01")],
+                                 "seq int, seg1 string, seg4 string, seg5 string")
+    got = {r.raw_code: r.use_order for r in X.material_order(_usage(spark, rows), prio).collect()}
+    assert got == {"AAA0000001": 1, "BBB0000001": 1, "CCC0000001": 2, "DDD0000001": 99}

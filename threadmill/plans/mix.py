@@ -169,6 +169,42 @@ def standard_mix(usage_rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return alone.unionByName(rest).select(F.lit(period).alias("period"), "spec", "raw_code", "ratio")
 
 
+UNKNOWN_ORDER = 99
+
+
+def material_key(code):
+    """Priority key of a raw code: its first 3 and last 2 characters."""
+    c = squash_blanks(code)
+    return F.concat(F.substring(c, 1, 3), F.substring(c, -2, 2))
+
+
+def material_order(usage_rows: DataFrame, priorities: DataFrame, as_of=DEFAULT_AS_OF,
+                   components: DataFrame | None = None) -> DataFrame:
+    """Per (spec, raw code) of the window's usage, the dense-ranked usage order.
+
+    ``priorities`` (seq, seg1, seg4, seg5) give a sequence number per key
+    seg1 + seg4 + seg5 (blanks removed); a raw code takes the number of its
+    key, the smallest if several.  Within a spec, known numbers are dense-ranked
+    from 1; a code without a number gets 99.  ``components`` (raw_code), when
+    given, limits the codes that can have a number to bill-of-material
+    components.
+    """
+    pairs = _window_usage(usage_rows, as_of).select("spec", "raw_code").distinct()
+    keys = priorities.select(
+        F.concat(*[F.coalesce(squash_blanks(c), F.lit("")) for c in ["seg1", "seg4", "seg5"]]).alias("key"),
+        F.col("seq").cast("int").alias("seq"))
+    codes = pairs.select("raw_code").distinct()
+    if components is not None:
+        codes = codes.join(components.select(squash_blanks("raw_code").alias("raw_code")).distinct(),
+                           "raw_code", "left_semi")
+    seq = (codes.withColumn("key", material_key(F.col("raw_code"))).join(keys, "key", "inner")
+           .groupBy("raw_code").agg(F.min("seq").alias("seq")))
+    ranked = pairs.join(seq, "raw_code", "left").withColumn(
+        "_rank", F.dense_rank().over(Window.partitionBy("spec").orderBy(F.asc_nulls_last("seq"))))
+    order = F.when(F.col("seq").isNull(), F.lit(UNKNOWN_ORDER)).otherwise(F.col("_rank"))
+    return ranked.select("spec", "raw_code", "seq", order.cast("int").alias("use_order"))
+
+
 # ---------------------------------------------------------------- table-level jobs
 
 def _usage_from(spark, data_dir, lo=None, hi=None):
