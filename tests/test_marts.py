@@ -128,3 +128,22 @@ def test_routing_mismatch_threshold_is_80_percent(spark):
     got2 = {r.raw_team: (round(r.percent, 6), r.unreliable)
             for r in M.routing_mismatch(daily, routing, centres2).collect()}
     assert got2["B1"] == (79.0, False)
+
+
+def test_coating_cost_special_step_and_latest_signature_cost(spark):
+    routing = spark.createDataFrame([
+        (1, "ABCD0450XY", "  PW", "M", 10, "W", "倒立式SX1-03"),
+        (2, "ABCD0100XY", "  PW", "M", 10, "W", "线材伸线"),
+        (3, "ABCD0200XY", "  PW", "M", 10, "W", "线材退火")], SCHEMAS["routings"])
+    bom = spark.createDataFrame([("P", "ABCD0450XY", 1, 9, "O", "P1", "PW"),
+                                 ("P", "ABCD0100XY", 2, 9, "O", "P1", "M1"),
+                                 ("P", "ABCD0200XY", 3, 9, "O", "P1", "PW")],
+                                "parent_code string, component_code string, component_id long, "
+                                "parent_id long, bom_type string, branch string, component_branch string")
+    rates = spark.createDataFrame([(dt.date(2019, 1, 1), 1.0), (dt.date(2021, 3, 1), 95.0)],
+                                  "date date, cost_per_ton double")
+    costs = spark.createDataFrame([("3月2021", "1抽0退小", 10.0), ("12月2021", "1抽0退小", 12.0)],
+                                  "month_label string, signature string, cost_per_ton double")
+    got = sorted((r.component_code, r.description, r.cost_per_ton)
+                 for r in M.coating_cost(bom, routing, rates, costs).collect())
+    assert got == [("ABCD0100XY", "1抽0退小", 12.0), ("ABCD0450XY", "倒立式SX1-03", 95.0)]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.dates import in_closed_range
 from threadmill.functions.text import trimmed
+from threadmill.operators.allocation import attach_total
 from threadmill.operators.ordered import first_per_key
 from threadmill.operators.rules import Rule, recode, tag_by_rules
 from threadmill.sources.tables import Tables
@@ -299,6 +300,45 @@ def routing_mismatch(daily: DataFrame, routing: DataFrame, work_centers: DataFra
                       ((pct >= limit) & ~F.col("raw_team").isin(list(exempt))).alias("unreliable"))
 
 
+SPECIAL_RATE_FROM = "2020-01-01"
+MONTH_LABEL_PATTERN = "M月yyyy"
+
+
+def coating_cost(bom: DataFrame, routing: DataFrame, special_rate: DataFrame,
+                 process_costs: DataFrame) -> DataFrame:
+    """Coating cost per ton for each coated component of a main-plant product.
+
+    ``bom`` rows of type O link a P1 parent to a component made in M1 or PW.
+    A component whose second-plant route has the special step costs the
+    latest special rate (entered 2020 or later).  Other components cost the
+    latest monthly cost (``process_costs``: month label like 3月2021,
+    signature, cost per ton) of their route signature; without one they drop.
+    """
+    b = (bom.where((trimmed("bom_type") == "O") & (trimmed("branch") == "P1")
+                   & trimmed("component_branch").isin("M1", "PW"))
+         .select(trimmed("parent_code").alias("parent_code"),
+                 trimmed("component_code").alias("component_code"), "component_id", "parent_id"))
+    special_items = (routing.where((trimmed("branch") == "PW") & (trimmed("route_type") == "M")
+                                   & (trimmed("description") == SPECIAL_STEP))
+                     .select(trimmed("item_code").alias("component_code")).distinct())
+    rate = (special_rate.where(F.col("date") >= F.lit(SPECIAL_RATE_FROM))
+            .orderBy(F.desc("date")).limit(1).select(F.col("cost_per_ton").cast("double").alias("rate")))
+    special = attach_total(b.join(special_items, "component_code", "left_semi"), rate, "cost_per_ton") \
+        .withColumn("description", F.lit(SPECIAL_STEP))
+    latest = first_per_key(
+        process_costs.select(F.to_date(trimmed("month_label"), MONTH_LABEL_PATTERN).alias("month"),
+                             trimmed("signature").alias("signature"),
+                             F.col("cost_per_ton").cast("double").alias("cost_per_ton")),
+        ["signature"], [F.desc("month"), F.desc("cost_per_ton")])
+    signed = (b.join(special_items, "component_code", "left_anti")
+              .join(route_signature(routing).withColumnRenamed("item_code", "component_code"),
+                    "component_code", "inner")
+              .join(latest.select("signature", "cost_per_ton"), "signature", "inner")
+              .withColumnRenamed("signature", "description"))
+    cols = ["parent_code", "component_code", "component_id", "parent_id", "description", "cost_per_ton"]
+    return special.select(*cols).unionByName(signed.select(*cols))
+
+
 # ---------------------------------------------------------------- table-level jobs
 
 def work_report_daily_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
