@@ -64,16 +64,20 @@ def daily_engagement_refresh(spark: SparkSession, data_dir: str, target_root: st
     archived = (spark.read.parquet(paths["clicks"]).where(F.col("local_date").isin(dates))
                 .drop("local_month"))
     online = E.customer_online_time(archived, t.portal_users)
-    sinks.replace_keys(spark, online, paths["online_time"], "date", dates, "date", sinks.same_value)
+    # The derived tables hold one row per customer-day or per day: month partitions
+    # keep their files few, and replacing a date rewrites only its month.
+    sinks.replace_keys(spark, online, paths["online_time"], "date", dates, "month", sinks.month_of)
 
-    online_back = spark.read.parquet(paths["online_time"]).where(F.col("date").isin(dates))
+    online_back = (spark.read.parquet(paths["online_time"]).where(F.col("date").isin(dates))
+                   .drop("month"))
     with_sales = E.online_time_with_sales(online_back, t.web_orders)
-    sinks.replace_keys(spark, with_sales, paths["online_time_with_sales"], "date", dates, "date",
-                       sinks.same_value)
+    sinks.replace_keys(spark, with_sales, paths["online_time_with_sales"], "date", dates, "month",
+                       sinks.month_of)
 
-    ws_back = spark.read.parquet(paths["online_time_with_sales"]).where(F.col("date").isin(dates))
+    ws_back = (spark.read.parquet(paths["online_time_with_sales"]).where(F.col("date").isin(dates))
+               .drop("month"))
     sinks.replace_keys(spark, E.daily_engagement(ws_back), paths["daily_engagement"], "date",
-                       dates, "date", sinks.same_value)
+                       dates, "month", sinks.month_of)
     return spark.read.parquet(paths["daily_engagement"]).select(
         "date", "online_customers", "avg_online_min", "avg_sales_weight")
 
