@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.dates import in_closed_range
 from threadmill.operators.allocation import allocate_fixed, attach_total, with_unit_rates
 from threadmill.plans import marts
+from threadmill.session import checkpoint_root
 from threadmill.sources.tables import Tables
 
 DEFAULT_YEAR = 2024
@@ -132,8 +133,11 @@ def team_output_drivers_job(spark: SparkSession, data_dir: str, year: int = DEFA
 
 
 def sludge_rates_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Sludge rates; the drivers feed four branches, so they are computed once and
+    checkpointed below the shared checkpoint folder."""
     t = Tables(spark, data_dir)
-    return sludge_rates(marts.ledger_costs(t.gl_entries), drivers_for_year(t, year), year)
+    checkpoint_root(spark)
+    return sludge_rates(marts.ledger_costs(t.gl_entries), drivers_for_year(t, year).checkpoint(), year)
 
 
 def other_overhead_rates_job(spark: SparkSession, data_dir: str,
