@@ -299,10 +299,19 @@ def environmental_rates(chemicals: DataFrame, receipts: DataFrame, drivers: Driv
 # ----------------------------------------------------------------------- the whole year
 
 class YearInputs:
-    """Inputs of the annual allocation, each computed once and checkpointed."""
+    """Inputs of the annual allocation, each computed once and checkpointed.
+
+    ``extra`` may hold the inputs of the optional parts: ``assets``,
+    ``balances``, ``team_branch`` and ``work_centers`` (depreciation),
+    ``meters`` (utilities), ``payroll``, ``org`` and ``std_times`` (labour).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, year: int,
-                 po_lines: DataFrame | None = None, bom: DataFrame | None = None):
+                 po_lines: DataFrame | None = None, bom: DataFrame | None = None,
+                 extra: dict | None = None):
+        self.extra = extra or {}
+        self.tables = Tables(spark, data_dir)
+        self.spark = spark
         checkpoint_root(spark)
         t = Tables(spark, data_dir)
         y_lo, y_hi = A.year_bounds(year)
@@ -324,6 +333,8 @@ class YearInputs:
         self.production_in = marts.production_receipts(t.stock_moves, t.item_master, y_lo, y_hi,
                                                        exact_kg=True)
         self.ledger = marts.ledger_costs(t.gl_entries)
+        self.daily_y = marts.work_report_daily(t.work_reports, t.machines, t.item_master, y_lo, y_hi)
+        self.bought = bought
 
     def parts(self) -> dict[str, list[DataFrame]]:
         d = self.drivers
@@ -343,8 +354,34 @@ class YearInputs:
             "environmental_rates": environmental_rates(self.chemicals, self.receipts, d),
             "sludge_rates": [sludge.drop("period")],
             "other_overhead_rates": [other.drop("period")],
+            **self.optional_parts(),
         }
 
+    def optional_parts(self) -> dict[str, list[DataFrame]]:
+        """Depreciation, utility and labour parts, for the inputs that were given."""
+        from threadmill.plans import depreciation, labour, utilities
+        x, year, out = self.extra, self.year, {}
+        if {"assets", "balances", "team_branch", "work_centers"} <= set(x):
+            register = depreciation.asset_register(x["assets"], x["balances"])
+            monthly = depreciation.monthly_depreciation(register, x["team_branch"], self.ledger)
+            actuals = depreciation.finance_actuals(self.ledger, monthly)
+            annual = depreciation.annual_depreciation(register, x["team_branch"], actuals, year)
+            mismatch = marts.routing_mismatch(self.daily_y, self.tables.routings, x["work_centers"])
+            out["depreciation_rates"] = [depreciation.depreciation_rates(
+                annual, mismatch, self.daily_y, self.packaging_in, self.outbound, self.production_in)]
+        if "meters" in x:
+            pool = utilities.utility_pool(x["meters"], self.ledger, year)
+            out["utility_rates"] = [utilities.utility_rates(pool, self.drivers.team_y, self.packaging_in)
+                                    .drop("allocated_amount")]
+        if {"payroll", "org", "std_times"} <= set(x):
+            actuals = labour.payroll_actuals(x["payroll"], x["org"])
+            hours = labour.standard_hours(self.daily_y, x["std_times"])
+            out["labor_by_hours"] = [labour.labor_by_hours(actuals, hours, x["std_times"], self.daily_y, year)]
+            out["labor_by_team"] = [labour.labor_by_team(actuals, hours, self.bought, year)]
+            out["labor_pools"] = [labour.labor_pools(actuals, hours, self.drivers.team_y, self.production_in,
+                                                     self.outbound, self.packaging_in, year)]
+        return out
+
 
 def stamp(parts: list[DataFrame], year: int) -> DataFrame:
     """Unite parts into the allocation table: fill ids, drivers and rates with 0 and
@@ -387,10 +424,10 @@ def allocation_drivers(drivers: Drivers) -> DataFrame:
 
 def annual_overhead_allocation(spark: SparkSession, data_dir: str, target: str,
                                year: int = A.DEFAULT_YEAR, po_lines: DataFrame | None = None,
-                               bom: DataFrame | None = None) -> DataFrame:
+                               bom: DataFrame | None = None, extra: dict | None = None) -> DataFrame:
     """The yearly job: allocate every pool and replace the year's period in the target."""
     from threadmill.sources import sinks
-    table = allocation_table(YearInputs(spark, data_dir, year, po_lines, bom))
+    table = allocation_table(YearInputs(spark, data_dir, year, po_lines, bom, extra))
     period = _dt.date(year, 1, 1)
     sinks.replace_partitions(spark, table, target, "period", [period])
     return spark.read.parquet(target).where(F.col("period") == F.lit(period)).select(*TABLE_COLUMNS)
