@@ -9,13 +9,13 @@ and a declared schema, and both survive restarts through their checkpoints.
   in its own log, so a restarted query neither loses nor rewrites rows.
 * ``online_time_stream`` keeps customer online time per local day.  Each
   micro-batch stores its mapped clicks in a state table partitioned by
-  (local date, batch id), then recomputes online time for the local dates it
-  touched from all stored clicks of those dates, and replaces those dates in
-  the output.  A click landing days late therefore corrects the day it
-  belongs to, and a replayed batch overwrites its own partitions, so reruns
-  are idempotent.  Reading the touched dates uses a semi join on the
-  partition column, which Spark prunes at run time (dynamic partition
-  pruning), so a batch only reads the days it touches.
+  (local date, batch id), recomputes online time only for the (customer,
+  local date) pairs it touched, from all stored clicks of those pairs, and
+  replaces those dates in the output, carrying over the other customers'
+  rows.  A click landing days late therefore corrects the day it belongs to,
+  and a replayed batch overwrites its own partitions, so reruns are
+  idempotent.  The touched dates (a handful per batch) prune the state
+  partitions, so a batch reads only the days and customers it touches.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.plans import engagement as E
-from threadmill.sources.sinks import path_exists
+from threadmill.sources.sinks import path_exists, replace_partitions
 from threadmill.sources.tables import SCHEMAS
 
 ARCHIVE_COLUMNS = ["user_name", "user_id", "local_date", "local_ts", "action", "description"]
@@ -75,11 +75,22 @@ def _upsert_online_time(users: DataFrame, state_dir: str, output_dir: str):
         if not path_exists(spark, state_dir):
             return
         state = spark.read.parquet(state_dir)
-        touched = state.where(F.col("batch_id") == batch_id).select("local_date").distinct()
-        clicks = state.join(touched, "local_date", "left_semi").drop("batch_id")
-        (E.online_time_from_mapped(clicks)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(output_dir))
+        touched = (state.where(F.col("batch_id") == batch_id)
+                   .select("customer_id", "local_date").distinct())
+        dates = [r[0] for r in touched.select("local_date").distinct().collect()]
+        if not dates:
+            return
+        # Only the touched customers of the touched dates are recomputed; the date
+        # filter prunes state partitions, the semi join keeps the touched customers.
+        clicks = (state.where(F.col("local_date").isin(dates)).drop("batch_id")
+                  .join(touched, ["customer_id", "local_date"], "left_semi"))
+        fresh = E.online_time_from_mapped(clicks)
+        keys = touched.withColumnRenamed("local_date", "date")
+        if path_exists(spark, output_dir):
+            kept = (spark.read.parquet(output_dir).where(F.col("date").isin(dates))
+                    .join(keys, ["customer_id", "date"], "left_anti"))
+            fresh = fresh.unionByName(kept.select(*fresh.columns))
+        replace_partitions(spark, fresh, output_dir, "date", dates)
     return run
 
 
