@@ -11,6 +11,8 @@ from threadmill.sources.tables import SCHEMAS
 JOBS = [
     (C.material_issues_job, C.MATERIAL_ISSUES_SQL),
     (C.priced_issues_job, C.PRICED_ISSUES_SQL),
+    (C.tooling_cost_job, C.TOOLING_COST_SQL),
+    (C.chemical_cost_job, C.CHEMICAL_COST_SQL),
 ]
 
 

@@ -363,3 +363,28 @@ SELECT date, material_id, lot, category, raw_team, team, doc_type, process, orde
 FROM p
 WHERE coalesce(lot_price, 0) <> 0 OR coalesce(std_price, 0) <> 0 OR coalesce(latest_price, 0) <> 0
 """
+
+_COSTED_ISSUES_SQL = "WITH priced AS (" + PRICED_ISSUES_SQL + """),
+tagged AS (
+  SELECT date, material_id, lot, process, raw_team, team, category, subcategory, unit_cost,
+         CASE WHEN category = 'CM' THEN qty2 ELSE qty1 END AS q, 'ABC物料' AS t1, '' AS t2,
+         'lot,process,raw_team' AS keep
+  FROM priced WHERE subcategory <> 'W12' AND category IN ('AM', 'BM', 'CM') AND {tooling}
+  UNION ALL
+  SELECT date, material_id, lot, process, raw_team, team, category, subcategory, unit_cost, qty2,
+         '化学品', CASE WHEN team = 'L02' THEN '化学品_环保' ELSE '' END,
+         CASE WHEN team = 'L02' THEN '' ELSE 'raw_team' END
+  FROM priced WHERE subcategory = 'W12' AND {chemical})
+SELECT date, material_id,
+       CASE WHEN contains(keep, 'lot') THEN lot ELSE '' END AS lot, '' AS oil_process,
+       CASE WHEN contains(keep, 'process') THEN process ELSE '' END AS process,
+       CASE WHEN contains(keep, 'raw_team') THEN raw_team ELSE '' END AS raw_team,
+       team, category, subcategory, unit_cost,
+       CAST(sum(q) AS DECIMAL(38,6)) AS qty,
+       CAST(sum(CAST(q AS DOUBLE) * CAST(unit_cost AS DOUBLE)) AS DECIMAL(38,6)) AS amount,
+       t1 AS cost_type1, t2 AS cost_type2, '' AS cost_type3
+FROM tagged GROUP BY ALL
+"""
+
+TOOLING_COST_SQL = _COSTED_ISSUES_SQL.format(tooling="true", chemical="false")
+CHEMICAL_COST_SQL = _COSTED_ISSUES_SQL.format(tooling="false", chemical="true")
