@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.dates import as_date, first_of_month, in_closed_range
 from threadmill.functions.numbers import round2_half_even
 from threadmill.functions.text import clean_segment, squash_blanks, trimmed
+from threadmill.session import checkpoint_root
 from threadmill.sources.tables import Tables
 
 FORMING_STEP = 1000
@@ -100,42 +101,57 @@ def _window_usage(u: DataFrame, as_of) -> DataFrame:
             .select("spec", "raw_code", "date", "kg"))
 
 
+def _monthly(u: DataFrame, as_of, materialize: bool = False) -> DataFrame:
+    """Window usage summed per (spec, raw code, month): everything after this
+    step works on these few rows (the recent-month cutoff is a month start).
+
+    With ``materialize`` the aggregate is computed once and checkpointed below
+    the shared checkpoint folder, so the reports are scanned a single time
+    however often the later steps reuse it.
+    """
+    m = (_window_usage(u, as_of)
+         .groupBy("spec", "raw_code", F.trunc("date", "month").alias("month"))
+         .agg(F.sum("kg").alias("wm")))
+    if materialize:
+        checkpoint_root(m.sparkSession)
+        m = m.checkpoint()
+    return m
+
+
 def _share(part, whole):
     """Percent to 2 places, half-even on the double; 0 and undefined become null."""
     s = round2_half_even(F.try_divide(F.lit(100.0) * part.cast("double"), whole.cast("double")))
     return F.when(s != 0, s)
 
 
-def _pair_shares(u: DataFrame) -> DataFrame:
-    """(spec, raw_code, weight, overall_share) over all given usage rows."""
-    pairs = u.groupBy("spec", "raw_code").agg(F.sum("kg").alias("w"))
+def _pair_shares(m: DataFrame) -> DataFrame:
+    """(spec, raw_code, weight, overall_share) over the given monthly rows."""
+    pairs = m.groupBy("spec", "raw_code").agg(F.sum("wm").alias("w"))
     total = F.sum("w").over(Window.partitionBy("spec"))
     return pairs.withColumn("overall_share", _share(F.col("w"), total))
 
 
-def _shares(u: DataFrame) -> DataFrame:
-    pairs = _pair_shares(u).where(F.col("overall_share").isNotNull())
-    months = (u.groupBy("spec", "raw_code", F.trunc("date", "month").alias("month"))
-              .agg(F.sum("kg").alias("wm")))
+def _shares(m: DataFrame) -> DataFrame:
+    pairs = _pair_shares(m).where(F.col("overall_share").isNotNull())
     month_total = F.sum("wm").over(Window.partitionBy("spec", "month"))
-    months = months.withColumn("month_share", _share(F.col("wm"), month_total))
+    months = m.withColumn("month_share", _share(F.col("wm"), month_total))
     return months.join(pairs.select("spec", "raw_code", "overall_share"),
                        ["spec", "raw_code"], "inner").select(
         "spec", "raw_code", "month", "overall_share", "month_share")
 
 
-def material_shares(usage_rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def material_shares(usage_rows: DataFrame, as_of=DEFAULT_AS_OF, materialize: bool = False) -> DataFrame:
     """Share of each material in each spec's formed weight, overall and per month.
 
     ``usage_rows`` is the output of ``_usage`` (it needs the exact ``kg``).
     """
-    return _shares(_window_usage(usage_rows, as_of))
+    return _shares(_monthly(usage_rows, as_of, materialize))
 
 
-def _recent_usage(usage_rows: DataFrame, as_of) -> DataFrame:
-    """Window usage cut to each spec's latest six active months."""
-    u = _window_usage(usage_rows, as_of)
-    active = (_shares(u).where(F.col("month_share").isNotNull())
+def _recent_monthly(usage_rows: DataFrame, as_of, materialize: bool = False) -> DataFrame:
+    """Monthly usage cut to each spec's latest six active months."""
+    m = _monthly(usage_rows, as_of, materialize)
+    active = (_shares(m).where(F.col("month_share").isNotNull())
               .select("spec", "month").distinct())
     ranked = active.withColumn(
         "k", F.row_number().over(Window.partitionBy("spec").orderBy(F.desc("month"))))
@@ -143,19 +159,20 @@ def _recent_usage(usage_rows: DataFrame, as_of) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"),
                    F.max(F.when(F.col("k") == ACTIVE_MONTHS, F.col("month"))).alias("cutoff"))
               .where(F.col("n") > ACTIVE_MONTHS).select("spec", "cutoff"))
-    return (u.join(cutoff, "spec", "left")
-            .where(F.col("cutoff").isNull() | (F.col("date") >= F.col("cutoff")))
+    return (m.join(cutoff, "spec", "left")
+            .where(F.col("cutoff").isNull() | (F.col("month") >= F.col("cutoff")))
             .drop("cutoff"))
 
 
-def recent_material_shares(usage_rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def recent_material_shares(usage_rows: DataFrame, as_of=DEFAULT_AS_OF,
+                           materialize: bool = False) -> DataFrame:
     """Material shares recomputed on each spec's latest six active months."""
-    return _shares(_recent_usage(usage_rows, as_of))
+    return _shares(_recent_monthly(usage_rows, as_of, materialize))
 
 
-def standard_mix(usage_rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def standard_mix(usage_rows: DataFrame, as_of=DEFAULT_AS_OF, materialize: bool = False) -> DataFrame:
     """Standard mix per spec: a dominant material alone, else significant ones renormalised."""
-    pairs = _pair_shares(_recent_usage(usage_rows, as_of))
+    pairs = _pair_shares(_recent_monthly(usage_rows, as_of, materialize))
     by_spec = Window.partitionBy("spec")
     dominant = F.max(F.when(F.col("overall_share") >= DOMINANT_SHARE, F.lit(True))).over(by_spec)
     pairs = pairs.withColumn("_dominant_spec", F.coalesce(dominant, F.lit(False)))
@@ -189,7 +206,7 @@ def material_order(usage_rows: DataFrame, priorities: DataFrame, as_of=DEFAULT_A
     given, limits the codes that can have a number to bill-of-material
     components.
     """
-    pairs = _window_usage(usage_rows, as_of).select("spec", "raw_code").distinct()
+    pairs = _monthly(usage_rows, as_of).select("spec", "raw_code").distinct()
     keys = priorities.select(
         F.concat(*[F.coalesce(squash_blanks(c), F.lit("")) for c in ["seg1", "seg4", "seg5"]]).alias("key"),
         F.col("seq").cast("int").alias("seq"))
@@ -224,18 +241,18 @@ def material_usage_job(spark: SparkSession, data_dir: str, lo=None, hi=None) ->
 
 def material_shares_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     lo, hi = share_window(as_of)
-    return material_shares(_usage_from(spark, data_dir, lo, hi), as_of)
+    return material_shares(_usage_from(spark, data_dir, lo, hi), as_of, materialize=True)
 
 
 def recent_material_shares_job(spark: SparkSession, data_dir: str,
                                as_of=DEFAULT_AS_OF) -> DataFrame:
     lo, hi = share_window(as_of)
-    return recent_material_shares(_usage_from(spark, data_dir, lo, hi), as_of)
+    return recent_material_shares(_usage_from(spark, data_dir, lo, hi), as_of, materialize=True)
 
 
 def standard_mix_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     lo, hi = share_window(as_of)
-    return standard_mix(_usage_from(spark, data_dir, lo, hi), as_of)
+    return standard_mix(_usage_from(spark, data_dir, lo, hi), as_of, materialize=True)
 
 
 # ------------------------------------------------------- DuckDB statements of the same
