@@ -15,6 +15,7 @@ JOBS = [
     (E.click_gap_histogram_job, E.CLICK_GAP_HISTOGRAM_SQL),
     (E.customer_sessions_job, E.CUSTOMER_SESSIONS_SQL),
     (E.late_click_audit_job, E.LATE_CLICK_AUDIT_SQL),
+    (E.click_user_audit_job, E.CLICK_USER_AUDIT_SQL),
 ]
 
 
@@ -109,3 +110,12 @@ def test_null_weights_sum_to_zero_but_no_order_is_null(spark):
     r = sorted((x.customer_id, x.sales_weight)
                for x in E.online_time_with_sales(online, orders).collect())
     assert r == [(1, Decimal("0.000")), (2, None)]
+
+
+def test_click_user_audit_counts(spark):
+    # made-up clicks: a known user, one with a differently cased name, an unknown id, an unmapped user
+    log = _log(spark, [("a", 1, utc(9, 0)), (" A", 1, utc(9, 1)), ("x", 7, utc(9, 2)), ("b", 2, utc(9, 3))])
+    users = _users(spark, [(1, "a", 10), (2, "b", None)])
+    r = E.click_user_audit(E.clean_clicks(log), users).first()
+    assert (r.clicks, r.unknown_user, r.unmapped_customer, r.name_mismatch, r.name_case_or_blank) == (
+        4, 1, 1, 1, 1)

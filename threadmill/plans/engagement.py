@@ -128,6 +128,28 @@ def late_click_audit(clicks_with_load: DataFrame) -> DataFrame:
             .withColumn("late_share", F.col("late_clicks") / F.col("clicks")))
 
 
+def click_user_audit(clicks: DataFrame, users: DataFrame) -> DataFrame:
+    """Per local day, how clean clicks resolve to portal users and customers.
+
+    unknown_user: the user id is in no user table; unmapped_customer: the user
+    has no customer (these clicks count in no online time); name_mismatch: the
+    click's name differs from the user table's; name_case_or_blank: it differs
+    only in case or surrounding blanks.
+    """
+    u = users.select("user_id", F.col("user_name").alias("_known_name"), "customer_id",
+                     F.lit(True).alias("_known"))
+    c = clicks.join(u, "user_id", "left")
+    known = F.col("_known").isNotNull()
+    differs = known & (F.col("user_name") != F.col("_known_name"))
+    loose = F.lower(F.trim(F.col("user_name"))) == F.lower(F.trim(F.col("_known_name")))
+    return (c.groupBy(F.col("local_date").alias("date"))
+            .agg(F.count(F.lit(1)).alias("clicks"),
+                 F.count(F.when(~known, 1)).alias("unknown_user"),
+                 F.count(F.when(known & F.col("customer_id").isNull(), 1)).alias("unmapped_customer"),
+                 F.count(F.when(differs, 1)).alias("name_mismatch"),
+                 F.count(F.when(differs & loose, 1)).alias("name_case_or_blank")))
+
+
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Ordered weight per (customer, order date); all-null weights sum to 0."""
     return (orders.groupBy("customer_id", F.to_date("order_ts").alias("date"))
@@ -183,6 +205,11 @@ def customer_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_sessions(clean_clicks(t.click_log), t.portal_users)
 
 
+def click_user_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return click_user_audit(clean_clicks(t.click_log), t.portal_users)
+
+
 def late_click_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_click_audit(Tables(spark, data_dir).click_log)
 
@@ -265,3 +292,18 @@ SELECT date, count(*) AS online_customers, sum(online_min) / count(*) AS avg_onl
        CAST(coalesce(sum(sales_weight), 0) AS DOUBLE) / count(*) AS avg_sales_weight
 FROM ws GROUP BY date
 """
+
+CLICK_USER_AUDIT_SQL = """
+WITH c AS (
+  SELECT CAST(c.ts + INTERVAL 8 HOUR AS DATE) AS date, c.user_name, u.user_name AS known_name,
+         u.user_id IS NOT NULL AS known, u.customer_id
+  FROM click_log c LEFT JOIN portal_users u ON u.user_id = c.user_id
+  WHERE c.user_name IS NOT NULL AND c.user_id IS NOT NULL)
+SELECT date, count(*) AS clicks,
+       count(*) FILTER (WHERE NOT known) AS unknown_user,
+       count(*) FILTER (WHERE known AND customer_id IS NULL) AS unmapped_customer,
+       count(*) FILTER (WHERE known AND user_name <> known_name) AS name_mismatch,
+       count(*) FILTER (WHERE known AND user_name <> known_name
+                        AND lower(trim(user_name)) = lower(trim(known_name))) AS name_case_or_blank
+FROM c GROUP BY date
+"""
