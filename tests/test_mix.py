@@ -70,3 +70,13 @@ def test_material_order_dense_ranks_known_numbers(spark):
                                  "seq int, seg1 string, seg4 string, seg5 string")
     got = {r.raw_code: r.use_order for r in X.material_order(_usage(spark, rows), prio).collect()}
     assert got == {"AAA0000001": 1, "BBB0000001": 1, "CCC0000001": 2, "DDD0000001": 99}
+
+
+def test_standard_mix_can_carry_the_use_order(spark):
+    rows = [("R", "AAA0000001", dt.date(2024, 5, 1), 60), ("R", "BBB0000001", dt.date(2024, 5, 1), 35),
+            ("R", "CCC0000001", dt.date(2024, 5, 1), 5)]
+    prio = spark.createDataFrame([(4, "BBB", "", "01"), (9, "AAA", "", "01")],
+                                 "seq int, seg1 string, seg4 string, seg5 string")
+    got = sorted((r.raw_code, r.ratio, r.use_order)
+                 for r in X.standard_mix(_usage(spark, rows), priorities=prio).collect())
+    assert got == [("AAA0000001", 63.16, 2), ("BBB0000001", 36.84, 1)]

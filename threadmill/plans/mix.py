@@ -170,8 +170,13 @@ def recent_material_shares(usage_rows: DataFrame, as_of=DEFAULT_AS_OF,
     return _shares(_recent_monthly(usage_rows, as_of, materialize))
 
 
-def standard_mix(usage_rows: DataFrame, as_of=DEFAULT_AS_OF, materialize: bool = False) -> DataFrame:
-    """Standard mix per spec: a dominant material alone, else significant ones renormalised."""
+def standard_mix(usage_rows: DataFrame, as_of=DEFAULT_AS_OF, materialize: bool = False,
+                 priorities: DataFrame | None = None) -> DataFrame:
+    """Standard mix per spec: a dominant material alone, else significant ones renormalised.
+
+    With ``priorities`` the rows also carry ``use_order``, the material's rank
+    from ``material_order`` over the same window.
+    """
     pairs = _pair_shares(_recent_monthly(usage_rows, as_of, materialize))
     by_spec = Window.partitionBy("spec")
     dominant = F.max(F.when(F.col("overall_share") >= DOMINANT_SHARE, F.lit(True))).over(by_spec)
@@ -183,7 +188,11 @@ def standard_mix(usage_rows: DataFrame, as_of=DEFAULT_AS_OF, materialize: bool =
     rest = rest.withColumn("ratio", _share(F.col("w"), F.sum("w").over(by_spec)))
     rest = rest.where(F.col("ratio").isNotNull()).select("spec", "raw_code", "ratio")
     period = first_of_month(as_date(as_of) - _dt.timedelta(days=PERIOD_LAG_DAYS))
-    return alone.unionByName(rest).select(F.lit(period).alias("period"), "spec", "raw_code", "ratio")
+    mix = alone.unionByName(rest).select(F.lit(period).alias("period"), "spec", "raw_code", "ratio")
+    if priorities is None:
+        return mix
+    order = material_order(usage_rows, priorities, as_of).select("spec", "raw_code", "use_order")
+    return mix.join(order, ["spec", "raw_code"], "left")
 
 
 UNKNOWN_ORDER = 99
