@@ -53,3 +53,14 @@ def test_rates_fold_teams_and_rate_the_rest_on_receipts(spark):
            for r in D.depreciation_rates(annual, mismatch, daily, pack, out, prod).collect()}
     assert got == {("折旧分摊", "有组别折旧", "C03"): 150.0, ("折旧分摊", "包装折旧", "K01"): 30.0,
                    ("整体折旧", None, None): 20.0}
+
+
+def test_full_month_charge_option(spark):
+    reg = _register(spark, [(1, "A01", dt.date(2020, 3, 21), dt.date(2021, 3, 21), 1.0, 3650.0, 0.0),
+                            (2, "B02", dt.date(2015, 1, 1), dt.date(2025, 1, 1), 10.0, 9000.0, 0.0)])
+    tb = spark.createDataFrame([("A01", "P1"), ("B02", "PW")], "team string, branch string")
+    ledger = spark.createDataFrame([(dt.date(2020, 3, 10), "折旧", 175.0)],
+                                   "date date, cost_type1 string, amount double")
+    got = {r.team: round(r.amount, 6)
+           for r in D.monthly_depreciation(reg, tb, ledger, monthly_full_charge=True).collect()}
+    assert got == {"A01": 100.0, "B02": 75.0}

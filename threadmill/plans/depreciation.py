@@ -60,8 +60,12 @@ def asset_register(assets: DataFrame, balances: DataFrame) -> DataFrame:
                     F.col("salvage").cast("double").alias("salvage")))
 
 
-def _charges(assets: DataFrame, lo, hi, short_days: int, positive_tail: bool) -> DataFrame:
-    """Charge of each asset overlapping [lo, hi] (columns lo, hi per row)."""
+def _charges(assets: DataFrame, lo, hi, short_days: int, positive_tail: bool,
+             full_period_divisor: float = 1.0) -> DataFrame:
+    """Charge of each asset overlapping [lo, hi] (columns lo, hi per row).
+
+    A full period is charged base / years / ``full_period_divisor``.
+    """
     base = F.col("cost") - F.coalesce(F.col("salvage"), F.lit(0.0))
     d1 = F.datediff(F.col("end"), lo)
     d2 = F.datediff(hi, F.col("start"))
@@ -70,7 +74,7 @@ def _charges(assets: DataFrame, lo, hi, short_days: int, positive_tail: bool) ->
     parts = F.array_compact(F.array(
         F.when(d1 < short_days, per_day * d1),
         F.when(tail, per_day * d2),
-        F.when(~(d1 < short_days) & ~tail, base / F.col("years"))))
+        F.when(~(d1 < short_days) & ~tail, base / F.col("years") / F.lit(full_period_divisor))))
     return assets.where(F.col("cost").isNotNull()).select("*", F.explode(parts).alias("amount"))
 
 
@@ -84,8 +88,13 @@ def _scale_by_branch(charges: DataFrame, team_branch: DataFrame, controls: DataF
 
 
 def monthly_depreciation(register: DataFrame, team_branch: DataFrame, ledger_costs: DataFrame,
-                         lo=None, hi=None) -> DataFrame:
-    """Depreciation per month, team and branch, scaled to the month's ledger total."""
+                         lo=None, hi=None, monthly_full_charge: bool = False) -> DataFrame:
+    """Depreciation per month, team and branch, scaled to the month's ledger total.
+
+    A full month is charged the annual amount, as the reports do (the scaling
+    restores the total, not the split between assets); ``monthly_full_charge``
+    charges a twelfth instead.
+    """
     postings = (ledger_costs.where(in_closed_range("date", lo, hi)
                                    & F.col("cost_type1").isin(DEPRECIATION, RND))
                 .groupBy(F.trunc("date", "month").alias("month"))
@@ -95,7 +104,8 @@ def monthly_depreciation(register: DataFrame, team_branch: DataFrame, ledger_cos
     month_end = F.last_day("month")
     overlapping = (spans.join(postings.select("month"), "month", "inner")
                    .where((F.col("end") > F.col("month")) & (F.col("start") < month_end)))
-    charges = _charges(overlapping, F.col("month"), month_end, SHORT_MONTH_DAYS, False)
+    charges = _charges(overlapping, F.col("month"), month_end, SHORT_MONTH_DAYS, False,
+                       12.0 if monthly_full_charge else 1.0)
     scaled = _scale_by_branch(charges, team_branch, postings, ["month"])
     phase = F.when(F.col("branch") == "P1", F.lit(PHASE["P1"])).otherwise(F.lit(PHASE["PW"]))
     return scaled.select(F.col("month").alias("date"), "team", "branch", "amount",
@@ -128,14 +138,21 @@ def finance_actuals(ledger_costs: DataFrame, monthly: DataFrame, lo=None, hi=Non
 
 
 def annual_depreciation(register: DataFrame, team_branch: DataFrame, actuals: DataFrame,
-                        year: int) -> DataFrame:
-    """Depreciation per phase-1 team for the year, scaled to depreciation plus R&D."""
+                        year: int, ledger_control_only: bool = False) -> DataFrame:
+    """Depreciation per phase-1 team for the year, scaled to depreciation plus R&D.
+
+    The control total is read from the finance actuals, which hold both the
+    ledger's depreciation and R&D lines and their monthly reallocation, so it
+    counts them twice, as the reports do; ``ledger_control_only`` uses the
+    ledger lines alone.
+    """
     lo, hi = _dt.date(year, 1, 1), _dt.date(year, 12, 31)
     overlapping = register.where((F.col("end") > F.lit(lo)) & (F.col("start") < F.lit(hi)))
     charges = _charges(overlapping, F.lit(lo), F.lit(hi), SHORT_YEAR_DAYS, True).withColumn(
         "year", F.lit(year))
-    control = (actuals.where(in_closed_range("date", lo, hi)
-                             & F.col("cost_type1").isin(DEPRECIATION, RND))
+    control_rows = actuals.where(F.col("account") != 0) if ledger_control_only else actuals
+    control = (control_rows.where(in_closed_range("date", lo, hi)
+                                  & F.col("cost_type1").isin(DEPRECIATION, RND))
                .agg(F.sum("amount").cast("double").alias("control")).withColumn("year", F.lit(year)))
     scaled = _scale_by_branch(charges, team_branch, control, ["year"])
     return scaled.where(F.col("branch") == "P1").select("team", "branch", "amount")

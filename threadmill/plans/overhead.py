@@ -167,8 +167,13 @@ def _fixed_env_shares(pools: DataFrame, drivers: Drivers) -> DataFrame:
 
 # ------------------------------------------------------------------------------ tooling
 
-def tooling_pools(tooling: DataFrame, drivers: Drivers) -> dict[str, DataFrame]:
-    """The 2Y tooling cost split into the four tooling parts."""
+def tooling_pools(tooling: DataFrame, drivers: Drivers,
+                  bom_per_ton_on_weight: bool = False) -> dict[str, DataFrame]:
+    """The 2Y tooling cost split into the four tooling parts.
+
+    Tools with a bill are rated per ton on their products' piece count, as the
+    reports do; ``bom_per_ton_on_weight`` rates them on weight like the rest.
+    """
     cost = tooling.select("material_id", "team", "process", "qty", "amount")
     tools = drivers.tools()
     with_bom = cost.join(tools.select("material_id"), "material_id", "left_semi")
@@ -179,9 +184,10 @@ def tooling_pools(tooling: DataFrame, drivers: Drivers) -> dict[str, DataFrame]:
               .join(tools, "material_id", "left").where(F.col("amount") > 0)
               .withColumn("tool_life", F.try_divide(F.col("out_qty").cast("double"),
                                                     F.col("qty").cast("double"))))
-    by_bom = _part(by_bom, TOOLING, TOOLING_BY_BOM).withColumn(
-        "per_ton", F.coalesce(F.try_divide(F.col("amount") * 1000.0,
-                                           F.col("out_qty").cast("double")), F.lit(0.0)))
+    by_bom = _part(by_bom, TOOLING, TOOLING_BY_BOM)
+    if not bom_per_ton_on_weight:
+        by_bom = by_bom.withColumn("per_ton", F.coalesce(F.try_divide(
+            F.col("amount") * 1000.0, F.col("out_qty").cast("double")), F.lit(0.0)))
 
     teams_2y = drivers.team_2y.select("team").where(F.col("team") != "")
     has_team = rest.join(teams_2y, "team", "left_semi")
