@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import assert_matches_sql, odd_dir, sf_dir
 from threadmill.plans import allocation as A
 from threadmill.plans import overhead as O
 
@@ -85,3 +85,15 @@ def test_year_parts_reconcile_and_table_is_filled(spark):
         (F.col("cost_type2") == A.SLUDGE_COST_TYPE) & (F.year("date") == 2024)).agg(
         F.sum("amount")).first()[0]
     assert abs(sludge - float(ledger)) < 1e-6 * float(ledger)
+
+
+
+def test_allocation_drivers_match_sql(spark):
+    for d in (sf_dir("sf0.01"), odd_dir()):
+        assert assert_matches_sql(O.allocation_drivers_job(spark, d), O.ALLOCATION_DRIVERS_SQL, d) > 0
+
+
+
+def test_chemical_rates_match_sql(spark):
+    d = sf_dir("sf0.01")
+    assert assert_matches_sql(O.chemical_rates_job(spark, d), O.CHEMICAL_RATES_SQL, d, tol=1e-6) > 0

@@ -477,3 +477,38 @@ def allocation_drivers_job(spark: SparkSession, data_dir: str, year: int = A.DEF
                                     _dt.date(year - 1, 1, 1), y_hi, exact_kg=True)
     bought = marts.purchased_goods(t.po_receipts, t.item_master, lo=y_lo, hi=y_hi, exact_kg=True)
     return allocation_drivers(Drivers(A.driver_base(daily, bought, year), year))
+
+
+# ------------------------------------------------------- DuckDB statements of the same
+
+# Drivers of 2024 without a tool bill of material (so no tool driver rows).
+ALLOCATION_DRIVERS_SQL = (
+    "WITH td AS (" + A.TEAM_OUTPUT_DRIVERS_SQL + "), wrd AS (" + marts.WORK_REPORT_DAILY_SQL + """),
+p AS (
+  SELECT process, CAST(sum(out_qty) AS DECIMAL(38,6)) AS out_qty, CAST(sum(out_kg) AS DOUBLE) AS out_kg
+  FROM wrd WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND process IN ('N', 'S')
+  GROUP BY process)
+SELECT driver, team AS key, out_qty, out_kg FROM td
+UNION ALL
+SELECT 'process', process, out_qty, out_kg FROM p
+""")
+
+CHEMICAL_RATES_SQL = (
+    "WITH td AS (" + A.TEAM_OUTPUT_DRIVERS_SQL + "), chem AS (" + costing.CHEMICAL_COST_SQL + """),
+pool AS (
+  SELECT material_id,
+         CASE WHEN team IN ('P11', 'P12', 'P13', 'P14') THEN 'P01' WHEN team = 'R02' THEN 'R01'
+              ELSE team END AS t,
+         amount
+  FROM chem WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+    AND team <> 'L02' AND team <> ''),
+g AS (SELECT material_id, t, sum(amount) AS amount FROM pool GROUP BY ALL),
+j AS (SELECT g.material_id, d.team, CAST(g.amount AS DOUBLE) AS amount, d.out_qty, d.out_kg
+      FROM g LEFT JOIN td d ON d.driver = 'team_y' AND d.team = g.t)
+SELECT '化学品分摊' AS alloc_type1, CAST(NULL AS VARCHAR) AS alloc_type2, material_id,
+       CAST(NULL AS VARCHAR) AS process, team, CAST(NULL AS DECIMAL(38,6)) AS qty, amount, out_qty,
+       out_kg, CAST(NULL AS DOUBLE) AS tool_life,
+       coalesce(amount / nullif(CAST(out_qty AS DOUBLE), 0), 0) AS per_piece,
+       coalesce(amount * 1000 / nullif(out_kg, 0), 0) AS per_ton
+FROM j
+""")
