@@ -97,3 +97,12 @@ def test_allocation_drivers_match_sql(spark):
 def test_chemical_rates_match_sql(spark):
     d = sf_dir("sf0.01")
     assert assert_matches_sql(O.chemical_rates_job(spark, d), O.CHEMICAL_RATES_SQL, d, tol=1e-6) > 0
+
+
+
+def test_tooling_tiers_match_sql(spark):
+    d = sf_dir("sf0.01")
+    for job, sql in [(O.tooling_by_team_job, O.TOOLING_BY_TEAM_SQL),
+                     (O.tooling_by_process_job, O.TOOLING_BY_PROCESS_SQL),
+                     (O.tooling_residual_job, O.TOOLING_RESIDUAL_SQL)]:
+        assert assert_matches_sql(job(spark, d), sql, d) > 0

@@ -512,3 +512,56 @@ SELECT '化学品分摊' AS alloc_type1, CAST(NULL AS VARCHAR) AS alloc_type2, m
        coalesce(amount * 1000 / nullif(out_kg, 0), 0) AS per_ton
 FROM j
 """)
+
+# Tooling tiers of 2024 without tool bills: every tool falls to the team, process or residual tier.
+_TOOLING_BASE_SQL = (
+    "WITH td AS (" + A.TEAM_OUTPUT_DRIVERS_SQL + "), wrd AS (" + marts.WORK_REPORT_DAILY_SQL
+    + "), tc AS (" + costing.TOOLING_COST_SQL + """),
+cost AS (SELECT material_id, team, process, amount FROM tc
+         WHERE date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'),
+teams AS (SELECT team FROM td WHERE driver = 'team_2y' AND team <> ''),
+has_team AS (SELECT * FROM cost WHERE team IN (SELECT team FROM teams)),
+no_team AS (SELECT * FROM cost WHERE team NOT IN (SELECT team FROM teams)),
+pt AS (SELECT DISTINCT process, team FROM wrd
+       WHERE date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+         AND process IS NOT NULL AND process <> '' AND team <> '')
+"""
+)
+
+
+def _tooling_select(alloc_type2: str) -> str:
+    return f"""
+SELECT 'abc分摊' AS alloc_type1, '{alloc_type2}' AS alloc_type2, material_id, process, team,
+       CAST(NULL AS DECIMAL(38,6)) AS qty, amount, out_qty, out_kg, CAST(NULL AS DOUBLE) AS tool_life,
+       coalesce(amount / nullif(CAST(out_qty AS DOUBLE), 0), 0) AS per_piece,
+       coalesce(amount * 1000 / nullif(out_kg, 0), 0) AS per_ton
+FROM r
+"""
+
+
+TOOLING_BY_TEAM_SQL = _TOOLING_BASE_SQL + """,
+g AS (SELECT material_id, team, sum(amount) AS amount FROM has_team GROUP BY ALL HAVING sum(amount) > 0),
+r AS (SELECT g.material_id, CAST(NULL AS VARCHAR) AS process, g.team, CAST(g.amount AS DOUBLE) AS amount,
+             d.out_qty, d.out_kg
+      FROM g LEFT JOIN td d ON d.driver = 'team_2y' AND d.team = g.team)
+""" + _tooling_select(TOOLING_BY_TEAM)
+
+TOOLING_BY_PROCESS_SQL = _TOOLING_BASE_SQL + """,
+g AS (SELECT material_id, process, sum(amount) AS amount FROM no_team WHERE process <> ''
+      GROUP BY ALL HAVING sum(amount) > 0),
+s AS (SELECT g.material_id, g.process, pt.team, g.amount, d.out_qty, d.out_kg
+      FROM g JOIN pt USING (process) LEFT JOIN td d ON d.driver = 'team_2y' AND d.team = pt.team),
+r AS (SELECT material_id, process, team,
+             CAST(amount AS DOUBLE) * out_kg / sum(out_kg) OVER (PARTITION BY material_id, process) AS amount,
+             out_qty, out_kg FROM s)
+""" + _tooling_select(TOOLING_BY_PROCESS)
+
+TOOLING_RESIDUAL_SQL = _TOOLING_BASE_SQL + """,
+g AS (SELECT material_id, sum(amount) AS amount FROM no_team WHERE process = ''
+      GROUP BY ALL HAVING sum(amount) > 0),
+s AS (SELECT g.material_id, d.team, g.amount, d.out_qty, d.out_kg
+      FROM g CROSS JOIN (SELECT * FROM td WHERE driver = 'forming') d),
+r AS (SELECT material_id, CAST(NULL AS VARCHAR) AS process, team,
+             CAST(amount AS DOUBLE) * out_kg / sum(out_kg) OVER (PARTITION BY material_id) AS amount,
+             out_qty, out_kg FROM s)
+""" + _tooling_select(TOOLING_RESIDUAL)
