@@ -215,28 +215,42 @@ def _issue_rows(priced: DataFrame) -> DataFrame:
         "team", _blank("category").alias("category"), "subcategory", "unit_cost", "qty1", "qty2")
 
 
-def tooling_cost(priced: DataFrame) -> DataFrame:
-    """Tools and dies (categories AM, BM on primary quantity; CM on secondary)."""
+def tooling_rules() -> list[Rule]:
     cat, sub = F.col("category"), F.col("subcategory")
-    rules = [
+    return [
         Rule((sub != CHEMICALS) & cat.isin(TOOLING_CATEGORIES),
              ("ABC物料", None, None, "qty1", "lot,process,raw_team")),
         Rule((sub != CHEMICALS) & (cat == TOOLING_SECONDARY_CATEGORY),
              ("ABC物料", None, None, "qty2", "lot,process,raw_team")),
     ]
-    return _tagged_cost(_issue_rows(priced), rules)
 
 
-def chemical_cost(priced: DataFrame) -> DataFrame:
-    """Chemicals (subcategory W12) on the secondary quantity; team L02 is environmental."""
+def chemical_rules() -> list[Rule]:
     sub, team = F.col("subcategory"), F.col("team")
-    rules = [
+    return [
         Rule((sub == CHEMICALS) & (team != CHEMICAL_ENV_TEAM),
              ("化学品", None, None, "qty2", "raw_team")),
         Rule((sub == CHEMICALS) & (team == CHEMICAL_ENV_TEAM),
              ("化学品", "化学品_环保", None, "qty2", "")),
     ]
-    return _tagged_cost(_issue_rows(priced), rules)
+
+
+TOOLING_LABEL, CHEMICAL_LABEL = "ABC物料", "化学品"
+
+
+def tooling_cost(priced: DataFrame) -> DataFrame:
+    """Tools and dies (categories AM, BM on primary quantity; CM on secondary)."""
+    return _tagged_cost(_issue_rows(priced), tooling_rules())
+
+
+def chemical_cost(priced: DataFrame) -> DataFrame:
+    """Chemicals (subcategory W12) on the secondary quantity; team L02 is environmental."""
+    return _tagged_cost(_issue_rows(priced), chemical_rules())
+
+
+def issue_costs(priced: DataFrame) -> DataFrame:
+    """Tooling and chemical cost in one tagging pass and one aggregate."""
+    return _tagged_cost(_issue_rows(priced), tooling_rules() + chemical_rules())
 
 
 def _receipt_rows(receipts: DataFrame) -> DataFrame:
@@ -275,7 +289,7 @@ def packaging_material_cost(receipts: DataFrame) -> DataFrame:
 
 def material_actuals(priced: DataFrame, receipts: DataFrame) -> DataFrame:
     """Tooling, chemical, indirect and packaging actual cost in one daily table."""
-    return (tooling_cost(priced).unionByName(chemical_cost(priced))
+    return (issue_costs(priced)
             .unionByName(indirect_material_cost(receipts))
             .unionByName(packaging_material_cost(receipts)))
 

@@ -328,9 +328,10 @@ class YearInputs:
         base = A.driver_base(daily, bought, year).checkpoint()
         self.year = year
         self.drivers = Drivers(base, year, tooling_bom(bom) if bom is not None else None)
-        priced = costing.priced_issues_from(t, two_lo, y_hi).checkpoint()
-        self.tooling = costing.tooling_cost(priced)
-        self.chemicals = costing.chemical_cost(priced.where(F.col("date") >= F.lit(y_lo)))
+        costs = costing.issue_costs(costing.priced_issues_from(t, two_lo, y_hi)).checkpoint()
+        self.tooling = costs.where(F.col("cost_type1") == costing.TOOLING_LABEL)
+        self.chemicals = costs.where((F.col("cost_type1") == costing.CHEMICAL_LABEL)
+                                     & (F.col("date") >= F.lit(y_lo)))
         self.receipts = costing.material_receipts(t.po_receipts, t.item_master, po_lines,
                                                   y_lo, y_hi).checkpoint()
         self.outbound = marts.warehouse_outbound(t.stock_moves, t.item_master, y_lo, y_hi, exact_kg=True)
