@@ -80,3 +80,26 @@ def test_standard_mix_can_carry_the_use_order(spark):
     got = sorted((r.raw_code, r.ratio, r.use_order)
                  for r in X.standard_mix(_usage(spark, rows), priorities=prio).collect())
     assert got == [("AAA0000001", 63.16, 2), ("BBB0000001", 36.84, 1)]
+
+
+
+def test_short_codes_resolve_through_the_only_work_order_component(spark):
+    from threadmill.sources.tables import SCHEMAS
+    # a 9-character code whose work order has 0, 1 or 2 components: dropped, replaced, dropped
+    def report(rid, lot, code):
+        return (rid, None, dt.date(2024, 5, 1), "080000", "  P1", "A2", "F1", 1, 1000, "N", "W", "M",
+                Decimal("10"), Decimal("0.5"), lot, code)
+    reports = spark.createDataFrame([report(1, "11111111A", "ABC123456"), report(2, "22222222A", "ABC123456"),
+                                     report(3, "33333333A", "ABC123456"), report(4, "44444444A", "ABCD123456")],
+                                    SCHEMAS["work_reports"])
+    parts = spark.createDataFrame([("22222222", "WW", "RAW0000001"), ("33333333", "WW", "RAW0000002"),
+                                   ("33333333", "WW", "RAW0000003")],
+                                  "work_order string, order_type string, component_code string")
+    items = spark.createDataFrame([(1, "X", "d", "FG", None, None, None, None, None, None)], SCHEMAS["item_master"])
+    branch = spark.createDataFrame([], SCHEMAS["item_branch"])
+    routing = spark.createDataFrame([], SCHEMAS["routings"])
+    got = sorted((r.report_id, r.raw_code) for r in
+                 X.material_usage(reports, items, branch, routing, wo_parts=parts).collect())
+    assert got == [(2, "RAW0000001"), (4, "ABCD123456")]
+    without = sorted(r.report_id for r in X.material_usage(reports, items, branch, routing).collect())
+    assert without == [4]

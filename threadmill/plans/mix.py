@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.dates import as_date, first_of_month, in_closed_range
 from threadmill.functions.numbers import round2_half_even
 from threadmill.functions.text import clean_segment, squash_blanks, trimmed
+from threadmill.operators.relational import unique_match_join
 from threadmill.session import checkpoint_root
 from threadmill.sources.tables import Tables
 
@@ -54,14 +55,35 @@ def product_spec(items: DataFrame, item_branch: DataFrame, routing: DataFrame) -
     return joined.select("item_id", spec.alias("spec")).distinct()
 
 
+RESOLVED_CODE_LENGTHS = [9, 14]   # codes replaced through the work order's component
+COMPONENT_ORDER_TYPE = "WW"
+
+
 def _usage(reports: DataFrame, items: DataFrame, item_branch: DataFrame, routing: DataFrame,
-           lo=None, hi=None) -> DataFrame:
-    """Forming reports with their raw material, spec and exact formed weight ``kg``."""
+           lo=None, hi=None, wo_parts: DataFrame | None = None) -> DataFrame:
+    """Forming reports with their raw material, spec and exact formed weight ``kg``.
+
+    ``wo_parts`` (work_order, order_type, component_code), when given, resolves
+    9- and 14-character codes: the report's lot names the work order in its
+    first 8 characters, and a code is replaced only when that WW work order has
+    exactly one distinct component; otherwise, and without the table, the row
+    is dropped.
+    """
     r = (reports.where(in_closed_range("report_date", lo, hi) & (F.col("op_seq") == FORMING_STEP))
          .where((squash_blanks("branch") == "P1") & (squash_blanks("status") == "A2")
                 & squash_blanks("order_type").isin(FORMING_ORDER_TYPES))
-         .withColumn("raw_code", squash_blanks("raw_code"))
-         .where(F.length("raw_code") == RAW_CODE_LENGTH))
+         .withColumn("raw_code", squash_blanks("raw_code")))
+    kept = r.where(F.length("raw_code") == RAW_CODE_LENGTH)
+    if wo_parts is not None:
+        parts = (wo_parts.where(squash_blanks("order_type") == COMPONENT_ORDER_TYPE)
+                 .select(squash_blanks(F.col("work_order").cast("string")).alias("work_order"),
+                         squash_blanks("component_code").alias("component")))
+        odd = (r.where(F.length("raw_code").isin(RESOLVED_CODE_LENGTHS))
+               .withColumn("work_order", F.substring(squash_blanks("lot"), 1, 8)))
+        resolved = (unique_match_join(odd, parts, "work_order", "component")
+                    .withColumn("raw_code", F.col("component")).drop("work_order", "component"))
+        kept = kept.unionByName(resolved)
+    r = kept
     t = squash_blanks("report_time")
     specs = (product_spec(items, item_branch, routing)
              .groupBy("item_id").agg(F.min("spec").alias("spec")))
@@ -76,15 +98,16 @@ def _usage(reports: DataFrame, items: DataFrame, item_branch: DataFrame, routing
                     (F.col("qty") * F.col("report_unit_kg")).alias("kg")))
 
 
-def material_usage(reports, items, item_branch, routing, lo=None, hi=None) -> DataFrame:
+def material_usage(reports, items, item_branch, routing, lo=None, hi=None,
+                   wo_parts: DataFrame | None = None) -> DataFrame:
     """Raw material consumed by each forming report, with spec and kilograms formed.
 
     A raw code is kept when it has exactly 10 characters once blanks are
-    removed.  Codes of 9 or 14 characters would have to be resolved through the
-    components of the work order, which no landed table carries, so they are
-    dropped with the other lengths.
+    removed.  Codes of 9 or 14 characters are resolved through the components
+    of the work order when ``wo_parts`` is given; otherwise they are dropped
+    with the other lengths.
     """
-    u = _usage(reports, items, item_branch, routing, lo, hi)
+    u = _usage(reports, items, item_branch, routing, lo, hi, wo_parts)
     return u.withColumn("out_kg", F.col("kg").cast("double")).drop("kg")
 
 
