@@ -106,3 +106,16 @@ def test_actual_cost_amount_is_qty_times_price(spark):
     assert tools.count() > 0
     bad = tools.where(F.abs(F.col("amount") - F.col("qty") * F.col("unit_cost")) > 1e-4).count()
     assert bad == 0
+
+
+
+def test_lot_receipt_subcategory_variant_matches_sql(spark):
+    from conftest import duck
+    d = sf_dir("sf0.01")
+    from threadmill.sources.tables import Tables
+    df = C.priced_issues_from(Tables(spark, d), subcategory_via="lot_receipt")
+    assert assert_matches_sql(df, C.PRICED_ISSUES_BY_LOT_SQL, d) > 0
+    by_material = duck(d).execute(
+        "SELECT count(*) FROM (" + C.PRICED_ISSUES_SQL + ") WHERE subcategory = 'W12'").fetchone()[0]
+    by_lot = df.where("subcategory = 'W12'").count()
+    assert by_lot <= by_material

@@ -151,18 +151,23 @@ def material_receipts(receipts: DataFrame, items: DataFrame, po_lines: DataFrame
 
 
 def priced_issues(issues: DataFrame, receipts: DataFrame, items: DataFrame,
-                  item_branch: DataFrame) -> DataFrame:
+                  item_branch: DataFrame, subcategory_via: str = "material") -> DataFrame:
     """Issues with ``unit_cost`` and ``price_tier`` (lot, standard, latest); unpriced dropped.
 
     Receipts are the consumable receipts over all history, less scrap lots;
     their item id is used as booked (no repair), as the price lookups are by id.
+    The subcategory comes from the material (``subcategory_via="material"``,
+    as the daily actual cost does) or only through a matched lot receipt
+    (``"lot_receipt"``, as the annual allocation does: an issue without a lot
+    match then never counts as a chemical).
     """
     rc = (consumable_receipts(receipts)
           .select("receipt_id", "order_date", F.col("item_id").alias("material_id"),
                   F.coalesce(trimmed("lot"), F.lit("")).alias("lot"), "unit_cost")
           .where(~F.col("lot").endswith(SCRAP_LOT_SUFFIX)))
     by_lot = (first_per_key(rc, ["material_id", "lot"], ["order_date", "receipt_id"])
-              .select("material_id", "lot", F.col("unit_cost").alias("lot_price")))
+              .select("material_id", "lot", F.col("unit_cost").alias("lot_price"),
+                      F.lit(True).alias("_lot_match")))
     latest = (first_per_key(rc, ["material_id"], [F.desc("order_date"),
                                                   F.asc_nulls_first("unit_cost"), "receipt_id"])
               .select("material_id", F.col("unit_cost").alias("latest_price")))
@@ -183,9 +188,14 @@ def priced_issues(issues: DataFrame, receipts: DataFrame, items: DataFrame,
     price = (F.when(usable("lot_price"), F.col("lot_price"))
              .when(usable("std_price"), F.col("std_price"))
              .when(usable("latest_price"), F.col("latest_price")))
+    sub_col = _blank("subcategory")
+    if subcategory_via == "lot_receipt":
+        sub_col = F.when(F.col("_lot_match").isNotNull(), sub_col).otherwise(F.lit(""))
+    elif subcategory_via != "material":
+        raise ValueError("subcategory_via must be 'material' or 'lot_receipt'")
     return (p.withColumn("price_tier", tier)
             .withColumn("unit_cost", price.cast("decimal(18,4)"))
-            .withColumn("subcategory", _blank("subcategory"))
+            .withColumn("subcategory", sub_col)
             .where(F.col("price_tier").isNotNull())
             .select(*PRICED_COLUMNS))
 
@@ -300,8 +310,9 @@ def issues_job(t: Tables, lo=None, hi=None) -> DataFrame:
     return material_issues(t.stock_moves, t.item_master, t.item_branch, lo, hi)
 
 
-def priced_issues_from(t: Tables, lo=None, hi=None) -> DataFrame:
-    return priced_issues(issues_job(t, lo, hi), t.po_receipts, t.item_master, t.item_branch)
+def priced_issues_from(t: Tables, lo=None, hi=None, subcategory_via: str = "material") -> DataFrame:
+    return priced_issues(issues_job(t, lo, hi), t.po_receipts, t.item_master, t.item_branch,
+                         subcategory_via)
 
 
 def material_issues_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
@@ -352,7 +363,7 @@ rc AS (
   WHERE trim(doc_type) = 'OV' AND trim(branch) = 'W1' AND trim(order_type) IN ('OM', 'ON', 'OW')
     AND trim(match_type) = '1' AND qty > 0 AND NOT coalesce(trim(lot), '') LIKE '%Z'),
 by_lot AS (
-  SELECT material_id, lot, unit_cost AS lot_price FROM (
+  SELECT material_id, lot, unit_cost AS lot_price, true AS lot_match FROM (
     SELECT *, row_number() OVER (PARTITION BY material_id, lot ORDER BY order_date, receipt_id) AS rn
     FROM rc) WHERE rn = 1),
 latest AS (
@@ -364,7 +375,8 @@ std AS (SELECT item_id AS material_id, std_cost AS std_price FROM item_branch WH
 sub AS (SELECT item_id AS material_id, trim(subcategory) AS subcategory FROM item_master
         WHERE trim(stock_class) IN ('SM', 'PM') AND trim(subcategory) <> 'FM'),
 p AS (
-  SELECT i.*, b.lot_price, s.std_price, l.latest_price, coalesce(sub.subcategory, '') AS subcategory
+  SELECT i.*, b.lot_price, s.std_price, l.latest_price,
+         {subcategory} AS subcategory
   FROM issues i LEFT JOIN by_lot b USING (material_id, lot) LEFT JOIN std s USING (material_id)
        LEFT JOIN latest l USING (material_id) LEFT JOIN sub USING (material_id))
 SELECT date, material_id, lot, category, raw_team, team, doc_type, process, order_type, qty1, qty2,
@@ -377,6 +389,10 @@ SELECT date, material_id, lot, category, raw_team, team, doc_type, process, orde
 FROM p
 WHERE coalesce(lot_price, 0) <> 0 OR coalesce(std_price, 0) <> 0 OR coalesce(latest_price, 0) <> 0
 """
+# Subcategory through the matched lot receipt only (the annual allocation's variant).
+PRICED_ISSUES_BY_LOT_SQL = PRICED_ISSUES_SQL.replace(
+    "{subcategory}", "CASE WHEN b.lot_match THEN coalesce(sub.subcategory, '') ELSE '' END")
+PRICED_ISSUES_SQL = PRICED_ISSUES_SQL.replace("{subcategory}", "coalesce(sub.subcategory, '')")
 
 _COSTED_ISSUES_SQL = "WITH priced AS (" + PRICED_ISSUES_SQL + """),
 tagged AS (
@@ -402,3 +418,6 @@ FROM tagged GROUP BY ALL
 
 TOOLING_COST_SQL = _COSTED_ISSUES_SQL.format(tooling="true", chemical="false")
 CHEMICAL_COST_SQL = _COSTED_ISSUES_SQL.format(tooling="false", chemical="true")
+# The same over issues priced with the subcategory of the matched lot receipt.
+TOOLING_COST_BY_LOT_SQL = TOOLING_COST_SQL.replace(PRICED_ISSUES_SQL, PRICED_ISSUES_BY_LOT_SQL)
+CHEMICAL_COST_BY_LOT_SQL = CHEMICAL_COST_SQL.replace(PRICED_ISSUES_SQL, PRICED_ISSUES_BY_LOT_SQL)

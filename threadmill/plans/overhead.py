@@ -307,14 +307,16 @@ def environmental_rates(chemicals: DataFrame, receipts: DataFrame, drivers: Driv
 class YearInputs:
     """Inputs of the annual allocation, each computed once and checkpointed.
 
-    ``extra`` may hold the inputs of the optional parts: ``assets``,
+    ``subcategory_via`` selects where issues take their subcategory (see
+    ``costing.priced_issues``); ``"lot_receipt"`` counts only lot-matched
+    issues as chemicals.  ``extra`` may hold the inputs of the optional parts: ``assets``,
     ``balances``, ``team_branch`` and ``work_centers`` (depreciation),
     ``meters`` (utilities), ``payroll``, ``org`` and ``std_times`` (labour).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, year: int,
                  po_lines: DataFrame | None = None, bom: DataFrame | None = None,
-                 extra: dict | None = None):
+                 extra: dict | None = None, subcategory_via: str = "material"):
         self.extra = extra or {}
         self.tables = Tables(spark, data_dir)
         self.spark = spark
@@ -328,7 +330,8 @@ class YearInputs:
         base = A.driver_base(daily, bought, year).checkpoint()
         self.year = year
         self.drivers = Drivers(base, year, tooling_bom(bom) if bom is not None else None)
-        costs = costing.issue_costs(costing.priced_issues_from(t, two_lo, y_hi)).checkpoint()
+        priced = costing.priced_issues_from(t, two_lo, y_hi, subcategory_via=subcategory_via)
+        costs = costing.issue_costs(priced).checkpoint()
         self.tooling = costs.where(F.col("cost_type1") == costing.TOOLING_LABEL)
         self.chemicals = costs.where((F.col("cost_type1") == costing.CHEMICAL_LABEL)
                                      & (F.col("date") >= F.lit(y_lo)))
