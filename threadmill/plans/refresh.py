@@ -56,26 +56,29 @@ def daily_engagement_refresh(spark: SparkSession, data_dir: str, target_root: st
     if dates is None:
         dates = [r[0] for r in clean.select("local_date").distinct().collect()]
     dates = sorted({as_date(d) for d in dates})
+    months = sorted({d.replace(day=1) for d in dates})
     paths = {k: os.path.join(target_root, k) for k in
              ("clicks", "online_time", "online_time_with_sales", "daily_engagement")}
 
     sinks.replace_keys(spark, clean.where(F.col("local_date").isin(dates)), paths["clicks"],
                        "local_date", dates, "local_month", sinks.month_of)
-    archived = (spark.read.parquet(paths["clicks"]).where(F.col("local_date").isin(dates))
+    # Filtering the month partition column first prunes the folders read back.
+    archived = (spark.read.parquet(paths["clicks"])
+                .where(F.col("local_month").isin(months) & F.col("local_date").isin(dates))
                 .drop("local_month"))
     online = E.customer_online_time(archived, t.portal_users)
     # The derived tables hold one row per customer-day or per day: month partitions
     # keep their files few, and replacing a date rewrites only its month.
     sinks.replace_keys(spark, online, paths["online_time"], "date", dates, "month", sinks.month_of)
 
-    online_back = (spark.read.parquet(paths["online_time"]).where(F.col("date").isin(dates))
-                   .drop("month"))
+    online_back = (spark.read.parquet(paths["online_time"])
+                   .where(F.col("month").isin(months) & F.col("date").isin(dates)).drop("month"))
     with_sales = E.online_time_with_sales(online_back, t.web_orders)
     sinks.replace_keys(spark, with_sales, paths["online_time_with_sales"], "date", dates, "month",
                        sinks.month_of)
 
-    ws_back = (spark.read.parquet(paths["online_time_with_sales"]).where(F.col("date").isin(dates))
-               .drop("month"))
+    ws_back = (spark.read.parquet(paths["online_time_with_sales"])
+               .where(F.col("month").isin(months) & F.col("date").isin(dates)).drop("month"))
     sinks.replace_keys(spark, E.daily_engagement(ws_back), paths["daily_engagement"], "date",
                        dates, "month", sinks.month_of)
     return spark.read.parquet(paths["daily_engagement"]).select(
@@ -121,7 +124,8 @@ def material_usage_catchup(spark: SparkSession, data_dir: str, target: str,
     as_of = as_date(as_of)
     lo, hi = as_of - _dt.timedelta(days=USAGE_CATCHUP_DAYS), as_of - _dt.timedelta(days=1)
     rows = sinks.typed(mix.material_usage_job(spark, data_dir, lo, hi), USAGE_SCHEMA)
-    sinks.append_new_keys(spark, rows, target, ["date"], partition_by=["date"])
+    sinks.append_new_keys(spark, rows, target, ["date"], partition_by=["date"],
+                          existing_filter=F.col("date").between(F.lit(lo), F.lit(hi)))
     return sinks.typed(spark.read.parquet(target), USAGE_SCHEMA)
 
 
