@@ -193,9 +193,20 @@ def mart_range_replace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_mart_refresh(spark: SparkSession, data_dir: str, target_root: str,
-                       as_of=DEFAULT_MART_AS_OF) -> DataFrame:
-    """Rebuild the trailing range of every dated mart; return rows per mart after the write."""
+                       as_of=DEFAULT_MART_AS_OF, po_lines: DataFrame | None = None) -> DataFrame:
+    """Rebuild the trailing range of every dated mart; return rows per mart after the write.
+
+    ``po_lines`` gives the consumable receipts their purchase-line team.
+    """
     lo, hi = mart_range(as_of)
+    t = Tables(spark, data_dir)
+
+    def issues(spark_, dir_, lo=None, hi=None):
+        return costing.material_issues(t.stock_moves, t.item_master, t.item_branch, lo, hi)
+
+    def receipts(spark_, dir_, lo=None, hi=None):
+        return costing.material_receipts(t.po_receipts, t.item_master, po_lines, lo, hi)
+
     jobs = {
         "work_report_daily": (marts.work_report_daily_job, WORK_REPORT_KEY),
         "production_receipts": (marts.production_receipts_job, ["date", "item_id"]),
@@ -203,6 +214,10 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, target_root: str,
         "warehouse_outbound": (marts.warehouse_outbound_job, ["date", "item_id"]),
         "purchased_goods": (marts.purchased_goods_job, ["date", "item_id", "uom"]),
         "ledger_costs": (marts.ledger_costs_job, ["entry_id"]),
+        "material_issues": (issues, ["date", "material_id", "lot", "category", "raw_team", "team",
+                                     "doc_type", "process", "order_type"]),
+        "material_receipts": (receipts, ["date", "material_id", "lot", "oil_process", "subcategory",
+                                         "category", "team", "unit_cost"]),
     }
     counts = []
     for name, (job, key) in jobs.items():
