@@ -24,6 +24,7 @@ def fresh(name):
     (refresh.standard_mix_refresh_job, mix.STANDARD_MIX_SQL),
     (refresh.mart_range_replace_job, marts.WORK_REPORT_DAILY_SQL),
     (refresh.new_dates_append_job, mix.MATERIAL_USAGE_SQL),
+    (refresh.daily_mart_refresh_job, refresh.DAILY_MART_REFRESH_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_job_writes_what_its_query_returns(spark, job, sql):
     d = sf_dir("sf0.01")

@@ -421,3 +421,24 @@ CHEMICAL_COST_SQL = _COSTED_ISSUES_SQL.format(tooling="false", chemical="true")
 # The same over issues priced with the subcategory of the matched lot receipt.
 TOOLING_COST_BY_LOT_SQL = TOOLING_COST_SQL.replace(PRICED_ISSUES_SQL, PRICED_ISSUES_BY_LOT_SQL)
 CHEMICAL_COST_BY_LOT_SQL = CHEMICAL_COST_SQL.replace(PRICED_ISSUES_SQL, PRICED_ISSUES_BY_LOT_SQL)
+
+# Consumable receipts without purchase-order lines (team '').
+MATERIAL_RECEIPTS_SQL = """
+WITH codes AS (SELECT trim(item_code) AS code, min(item_id) AS id FROM item_master GROUP BY 1),
+r AS (
+  SELECT p.order_date AS date, CASE WHEN p.item_id = 0 THEN c.id ELSE p.item_id END AS material_id,
+         trim(p.lot) AS lot, p.qty, p.unit_cost
+  FROM po_receipts p LEFT JOIN codes c ON c.code = trim(p.item_code)
+  WHERE trim(p.doc_type) = 'OV' AND trim(p.branch) = 'W1' AND trim(p.order_type) IN ('OM', 'ON', 'OW')
+    AND trim(p.match_type) = '1' AND p.qty > 0),
+cons AS (SELECT item_id AS material_id, trim(category) AS category, trim(subcategory) AS subcategory,
+                trim(oil_process) AS oil_process
+         FROM item_master WHERE trim(stock_class) IN ('SM', 'PM') AND trim(subcategory) <> 'FM')
+SELECT r.date, r.material_id, coalesce(r.lot, '') AS lot, coalesce(cons.oil_process, '') AS oil_process,
+       coalesce(cons.subcategory, '') AS subcategory, coalesce(cons.category, '') AS category, '' AS team,
+       CAST(coalesce(r.unit_cost, 0) AS DECIMAL(18,4)) AS unit_cost,
+       CAST(coalesce(sum(r.qty), 0) AS DECIMAL(38,6)) AS qty
+FROM r LEFT JOIN cons USING (material_id)
+WHERE r.material_id IS NOT NULL
+GROUP BY ALL
+"""

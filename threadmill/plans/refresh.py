@@ -266,3 +266,16 @@ def daily_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # The usage table after a catch-up run for as_of 2025-01-01 from an empty table.
 MATERIAL_USAGE_CATCHUP_SQL = mix.MATERIAL_USAGE_SQL.replace(
     "FROM usage\n", "FROM usage WHERE date BETWEEN DATE '2024-12-22' AND DATE '2024-12-31'\n")
+
+
+def _count_in_range(name: str, sql: str) -> str:
+    return (f"SELECT '{name}' AS mart, DATE '2024-10-01' AS range_start, DATE '2024-12-31' AS range_end, "
+            f"count(*) AS \"rows\" FROM ({sql}) WHERE date BETWEEN DATE '2024-10-01' AND DATE '2024-12-31'")
+
+
+# Rows per mart after a refresh for as_of 2025-01-01 (range 2024-10-01..2024-12-31) from empty tables.
+DAILY_MART_REFRESH_SQL = "\nUNION ALL\n".join(_count_in_range(n, q) for n, q in [
+    ("work_report_daily", marts.WORK_REPORT_DAILY_SQL), ("production_receipts", marts.PRODUCTION_RECEIPTS_SQL),
+    ("packaging_receipts", marts.PACKAGING_RECEIPTS_SQL), ("warehouse_outbound", marts.WAREHOUSE_OUTBOUND_SQL),
+    ("purchased_goods", marts.PURCHASED_GOODS_SQL), ("ledger_costs", marts.LEDGER_COSTS_SQL),
+    ("material_issues", costing.MATERIAL_ISSUES_SQL), ("material_receipts", costing.MATERIAL_RECEIPTS_SQL)])
