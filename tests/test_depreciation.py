@@ -64,3 +64,20 @@ def test_full_month_charge_option(spark):
     got = {r.team: round(r.amount, 6)
            for r in D.monthly_depreciation(reg, tb, ledger, monthly_full_charge=True).collect()}
     assert got == {"A01": 100.0, "B02": 75.0}
+
+
+
+def test_ledger_accrual_summary_matches_sql(spark):
+    from conftest import assert_matches_sql, odd_dir, sf_dir
+    for d in (sf_dir("sf0.01"), odd_dir()):
+        assert assert_matches_sql(D.ledger_accrual_summary_job(spark, d), D.LEDGER_ACCRUAL_SUMMARY_SQL, d) > 0
+
+
+def test_accruals_are_split_from_postings(spark):
+    # made-up ledger lines: one accrual memo, one ordinary memo, one without memo
+    lc = spark.createDataFrame([(dt.date(2024, 3, 5), "其他", None, 100.0, "暂估运费"),
+                                (dt.date(2024, 3, 9), "其他", None, 300.0, "运费"),
+                                (dt.date(2024, 3, 9), "其他", None, 100.0, None)],
+                               "date date, cost_type1 string, cost_type2 string, amount double, memo string")
+    r = D.ledger_accrual_summary(lc).first()
+    assert (float(r.accrued), float(r.booked), r.accrual_lines, r.accrual_share) == (100.0, 400.0, 1, 0.2)

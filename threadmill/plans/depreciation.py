@@ -25,13 +25,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import in_closed_range
 from threadmill.functions.text import trimmed
 from threadmill.operators.allocation import attach_total, with_unit_rates
 from threadmill.operators.ordered import first_per_key
+from threadmill.plans import marts
+from threadmill.sources.tables import Tables
 
 DEPRECIATION, RND = "折旧", "研发"
 PHASE = {"P1": "一期", "PW": "二期"}
@@ -119,6 +121,26 @@ def accrual_flag(memo) -> F.Column:
         F.lit(""))
 
 
+def ledger_accrual_summary(ledger_costs: DataFrame) -> DataFrame:
+    """Per month and cost type, overhead ledger amounts booked as accruals and as actual postings.
+
+    A line is an accrual when its memo carries an accrual flag (see
+    ``accrual_flag``); accruals are later reversed, so their share shows how
+    much of a month's overhead is still estimated.
+    """
+    flagged = ledger_costs.withColumn("_accrual", accrual_flag(F.col("memo")) != "")
+    month = F.trunc("date", "month").alias("month")
+    amount = F.col("amount")
+    return (flagged.groupBy(month, "cost_type1", F.coalesce("cost_type2", F.lit("")).alias("cost_type2"))
+            .agg(F.sum(F.when(F.col("_accrual"), amount).otherwise(F.lit(0))).cast("decimal(38,2)")
+                 .alias("accrued"),
+                 F.sum(F.when(~F.col("_accrual"), amount).otherwise(F.lit(0))).cast("decimal(38,2)")
+                 .alias("booked"),
+                 F.count(F.when(F.col("_accrual"), 1)).alias("accrual_lines"))
+            .withColumn("accrual_share", F.try_divide(
+                F.col("accrued").cast("double"), (F.col("accrued") + F.col("booked")).cast("double"))))
+
+
 def finance_actuals(ledger_costs: DataFrame, monthly: DataFrame, lo=None, hi=None) -> DataFrame:
     """Ledger cost lines and monthly depreciation summed by nine keys."""
     led = ledger_costs.where(in_closed_range("date", lo, hi)).select(
@@ -205,3 +227,18 @@ def depreciation_rates(annual: DataFrame, mismatch: DataFrame, daily_y: DataFram
     return rated.select("alloc_type1", "alloc_type2", F.lit(0).cast("long").alias("material_id"),
                         "team", F.col("amount").cast("double").alias("amount"), "out_qty", "out_kg",
                         "per_piece", "per_ton")
+
+
+def ledger_accrual_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_accrual_summary(marts.ledger_costs(Tables(spark, data_dir).gl_entries))
+
+
+LEDGER_ACCRUAL_SUMMARY_SQL = "WITH lc AS (" + marts.LEDGER_COSTS_SQL + """),
+f AS (SELECT *, coalesce(memo, '') LIKE '暂%' OR substr(coalesce(memo, ''), 2, 1) = '估' AS accrual FROM lc),
+g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, cost_type1, coalesce(cost_type2, '') AS cost_type2,
+             CAST(sum(CASE WHEN accrual THEN amount ELSE 0 END) AS DECIMAL(38,2)) AS accrued,
+             CAST(sum(CASE WHEN NOT accrual THEN amount ELSE 0 END) AS DECIMAL(38,2)) AS booked,
+             count(*) FILTER (WHERE accrual) AS accrual_lines
+      FROM f GROUP BY ALL)
+SELECT *, CAST(accrued AS DOUBLE) / nullif(CAST(accrued + booked AS DOUBLE), 0) AS accrual_share FROM g
+"""
