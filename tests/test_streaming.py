@@ -54,3 +54,22 @@ def test_online_time_stream_counts_late_clicks_and_equals_batch(spark):
     want = [(r.customer_id, r.date, r.online_min)
             for r in E.customer_online_time_job(spark, d).collect()]
     assert_rows_equal(got, want)
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    d = sf_dir("sf0.01")
+    t = Tables(spark, d)
+    root = tempfile.mkdtemp(prefix="tm-stream-")
+    state, out = os.path.join(root, "state"), os.path.join(root, "out")
+    upsert = S._upsert_online_time(t.portal_users, state, out)
+    log = t.click_log
+    first = log.where(F.col("loaded_at") < F.lit("2024-09-01"))
+    rest = log.where(F.col("loaded_at") >= F.lit("2024-09-01"))
+    upsert(first, 0)
+    upsert(rest, 1)
+    before = sorted(tuple(r) for r in S.read_online_time(spark, out).collect())
+    upsert(rest, 1)          # the same batch again, as after a failure between commit steps
+    after = sorted(tuple(r) for r in S.read_online_time(spark, out).collect())
+    assert before == after
+    want = [(r.customer_id, r.date, r.online_min) for r in E.customer_online_time_job(spark, d).collect()]
+    assert_rows_equal(after, want)
