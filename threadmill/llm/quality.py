@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadmill.llm.staging import read_documents, staged
 
 BLANK = " \t\n\u000b\u000c\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -45,16 +45,19 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
                                   p.alias("last")))
         return step["total"]
 
-    def windows(h: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(h) - (window - 1)),
-                           lambda i: F.xxhash64(F.slice(h, i, window)))
+    def windows(h: Column, size: int = 1) -> Column:
+        # hashes of windows of twice the size, until the size is reached; the last starts have no whole window
+        if size == window:
+            return bind(F.slice(h, 1, F.size(h) - (window - 1)), repeats)
+        step = min(size, window - size)
+        return bind(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + step))), lambda g: windows(g, size + step))
 
     def repeats(w: Column) -> Column:
         return F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(
             bind(F.array_sort(F.transform(w, lambda x, i: F.struct(x.alias("h"), i.alias("p")))), covered))
 
     return F.when(F.size(words) <= window, F.lit(0)).otherwise(
-        bind(F.transform(words, lambda w: F.xxhash64(w)), lambda h: bind(windows(h), repeats)))
+        bind(F.transform(words, lambda w: F.xxhash64(w)), windows))
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -69,8 +72,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
                           lines.alias("_lines"))
     count = {
         "n_words": F.size("_words"),
-        "word_chars": F.length(F.translate(whole, BLANK, "")),
-        "n_symbols": F.length(whole) - F.length(F.translate(whole, SYMBOLS, "")),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": repeated_words(F.col("_words")),
     }
