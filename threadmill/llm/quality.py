@@ -57,7 +57,7 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
             bind(F.array_sort(F.transform(w, lambda x, i: F.struct(x.alias("h"), i.alias("p")))), covered))
 
     return F.when(F.size(words) <= window, F.lit(0)).otherwise(
-        bind(F.transform(words, lambda w: F.xxhash64(w)), windows))
+        bind(F.transform(words, lambda w: F.xxhash64(w)), lambda h: windows(h)))
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
