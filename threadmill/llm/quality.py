@@ -36,7 +36,7 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     def covered(found: Column) -> Column:
         # found: (hash, position) in order, so equal windows are neighbours
         n = F.size(found)
-        starts = F.array_sort(F.filter(F.transform(found, lambda x, i: F.when(
+        starts = F.sort_array(F.filter(F.transform(found, lambda x, i: F.when(
             ((i > 0) & (F.get(found, i - 1)["h"] == x["h"]))
             | ((i < n - 1) & (F.get(found, i + 1)["h"] == x["h"])), x["p"])), lambda p: p.isNotNull()))
         step = F.aggregate(
@@ -54,7 +54,7 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
 
     def repeats(w: Column) -> Column:
         return F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(
-            bind(F.array_sort(F.transform(w, lambda x, i: F.struct(x.alias("h"), i.alias("p")))), covered))
+            bind(F.sort_array(F.transform(w, lambda x, i: F.struct(x.alias("h"), i.alias("p")))), covered))
 
     return F.when(F.size(words) <= window, F.lit(0)).otherwise(
         bind(F.transform(words, lambda w: F.xxhash64(w)), lambda h: windows(h)))
