@@ -6,8 +6,8 @@ component.  It works on distinct shingle sets, so exact copies cost nothing more
 1.  Two similar sets differ in few shingles.  Each set is cut into so many parts
     by shingle hash that two similar sets must agree in a whole part; the hashes
     of the parts are the set's signatures, and only sets that share one can link.
-2.  Sets that share a signature are compared with the best connected of them,
-    which partitions similar sets into groups.
+2.  Each set is compared with the best connected of those it shares a signature
+    with, which partitions similar sets into groups.
 3.  A matrix of tokens by groups holds the union of each group's shingles.  A set
     that shares a signature with another group is held against that union first;
     only groups that could contain a similar set are opened, and their members
@@ -31,8 +31,9 @@ from threadmill.llm.components import components
 from threadmill.llm.shingles import mixed, shingle_hashes, word_hashes
 from threadmill.llm.staging import read_documents, staged
 
-CLASS_RATIO = 1.5
+CLASS_RATIO = 1.15
 BLOCK_SETS = 256
+SIZE_BANDS = 40  # sets in a block differ by a fortieth in size, so that the least size bounds the overlap well
 
 
 class SizeClasses:
@@ -167,28 +168,34 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     carriers = marks.join(weights, "set", "left_semi").groupBy("set").agg(F.min(id_col).alias("_id"))
     carried = docs.select(id_col, text).join(carriers.select("_id").distinct(), F.col(id_col).eqNullSafe(F.col("_id")))
     sets = staged(carried.select(text).mapInArrow(_per_block(listed, text), "`set` long, items array<long>").where(
-        "set is not null").dropDuplicates(["set"]), "shingles")
+        "set is not null").dropDuplicates(["set"]).withColumn("n", F.size("items")), "shingles")
 
     # groups: similar sets around the best connected set of each signature
     weighed = met.join(weights, "set")
     centres = weighed.groupBy("signature").agg(F.max(F.struct("weight", "set")).alias("centre"))
-    pairs = met.join(centres, "signature").select(F.col("set").alias("a"), F.col("centre.set").alias("b"))
-    near = components(_links(pairs.where("a <> b").distinct(), sets, percent))
+    pairs = met.join(centres, "signature").groupBy("set").agg(F.max("centre").alias("centre")).select(
+        F.col("set").alias("a"), F.col("centre.set").alias("b")).where("a <> b")
+    near = components(_links(pairs, sets, percent))
     groups = weights.select("set").join(near.withColumnRenamed("node", "set"), "set", "left").select(
         "set", F.coalesce("root", "set").alias("group"))
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
-    groups = staged(groups.join(sizes, "group").select(
-        "set", "group", F.pmod(F.xxhash64("set"), "blocks").alias("block")), "groups")
+    band = F.floor(F.log("n") * SIZE_BANDS)
+    groups = staged(groups.join(sizes, "group").join(sets.select("set", "n"), "set").select(
+        "set", "group", band.alias("band"), F.xxhash64(band, F.pmod(F.xxhash64("set"), "blocks")).alias("block")),
+        "groups")
 
     # the matrix: sets that share a signature with another group, against that group's union
-    entries = met.join(groups, "set").select("signature", "set", "group", "block")
-    columns = entries.select("signature", F.col("group").alias("other"), F.col("block").alias("part")).distinct()
-    asked = staged(entries.join(columns, "signature").where("other < group").select(
+    entries = met.join(groups, "set").select("signature", "set", "group", "block", "band")
+    columns = entries.select("signature", F.col("group").alias("other"), F.col("block").alias("part"),
+                             F.col("band").alias("bands")).distinct()
+    near_in_size = F.abs(F.col("band") - F.col("bands")) <= math.ceil(SIZE_BANDS * math.log(100 / percent)) + 1
+    asked = staged(entries.join(columns, "signature").where((F.col("other") < F.col("group")) & near_in_size).select(
         "set", F.col("other").alias("group"), F.col("part").alias("block")).distinct(), "set_group_pairs")
     unions = groups.join(asked.select("group", "block").distinct(), ["group", "block"]).join(sets, "set").groupBy(
-        "group", "block").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("tokens"))
+        "group", "block").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("tokens"),
+                              F.min("n").alias("least"))
     opened = asked.join(sets, "set").join(unions, ["group", "block"]).where(
-        100 * F.size(F.array_intersect("items", "tokens")) >= percent * F.size("items")).select(
+        (100 + percent) * F.size(F.array_intersect("items", "tokens")) >= percent * (F.col("n") + F.col("least"))).select(
         F.col("set").alias("a"), "group", "block")
     members = groups.select(F.col("set").alias("b"), "group", "block")
     across = _links(opened.join(members, ["group", "block"]).select("a", "b"), sets, percent)
