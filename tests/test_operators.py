@@ -159,3 +159,9 @@ def test_two_level_scans_equal_a_plain_window(spark, events):
                                   ["k"], ["blk"], ["t"], "rn")
     plain = df.withColumn("rn", F.row_number().over(w) - 1)
     assert sorted((r.k, r.t, r.rn) for r in numbered.collect()) == sorted((r.k, r.t, r.rn) for r in plain.collect())
+
+
+def test_interval_join_keeps_repeated_rows(spark):
+    iv = spark.sql("SELECT 1 AS id, DATE'2024-01-10' AS s, DATE'2024-04-10' AS e FROM range(2)")
+    per = spark.sql("SELECT DATE'2024-02-01' AS ps, DATE'2024-03-31' AS pe")
+    assert [r.id for r in R.interval_join(iv, per, "s", "e", "ps", "pe").collect()] == [1, 1]

@@ -95,3 +95,15 @@ def test_key_check_reports_duplicates_and_nulls(spark):
     assert {(r.k, r.rows) for r in sinks.key_violations(df, ["k"]).collect()} == {(1, 2), (None, 1)}
     with pytest.raises(ValueError):
         sinks.assert_unique_keys(df, ["k"])
+
+
+def test_local_day_bounds_reach_the_scan_and_keep_both_edges(spark, tmp_path):
+    day = dt.date(2024, 7, 2)
+    rows = [(i, t) for i, t in enumerate(["2024-07-01 15:59:59", "2024-07-01 16:00:00", "2024-07-02 15:59:59",
+                                          "2024-07-02 16:00:00"])]
+    spark.createDataFrame(rows, "id int, t string").selectExpr("id", "CAST(t AS TIMESTAMP_NTZ) AS ts").write.parquet(
+        str(tmp_path / "clicks"))
+    kept = spark.read.parquet(str(tmp_path / "clicks")).where(engagement.within_local_days("ts", day, day))
+    assert sorted(r.id for r in kept.collect()) == [1, 2]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan

@@ -128,13 +128,15 @@ def interval_join(intervals: DataFrame, periods: DataFrame, start: str, end: str
     """Pairs with strict overlap: end > period start and start < period end.
 
     Both sides list the months they span, meet on the month (an equi-join, so
-    no nested-loop range join), are tested exactly, and are de-duplicated.
+    no nested-loop range join) and are tested exactly.  A pair counts in the later
+    of its two first months alone, so repeated rows stay repeated.
     """
     step = F.expr("INTERVAL 1 MONTH")
     i = intervals.withColumn("_m", F.explode(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), step)))
     p = periods.withColumn("_m", F.explode(F.sequence(F.trunc(p_start, "month"), F.trunc(p_end, "month"), step)))
     pairs = i.join(p, "_m").where((F.col(end) > F.col(p_start)) & (F.col(start) < F.col(p_end)))
-    return pairs.drop("_m").dropDuplicates()
+    first = F.greatest(F.trunc(start, "month"), F.trunc(p_start, "month"))
+    return pairs.where(F.col("_m") == first).drop("_m")
 
 
 def repair_key(df: DataFrame, dim: DataFrame, key: str, alt_key: str, missing=0) -> DataFrame:

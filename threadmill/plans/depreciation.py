@@ -71,12 +71,12 @@ def _charges(assets: DataFrame, lo, hi, short_days: int, positive_tail: bool,
     base = F.col("cost") - F.coalesce(F.col("salvage"), F.lit(0.0))
     d1 = F.datediff(F.col("end"), lo)
     d2 = F.datediff(hi, F.col("start"))
-    per_day = base / (F.col("years") * 365.0)
+    per_day = F.try_divide(base, F.col("years") * 365.0)
     tail = (d2 < short_days) & (d2 > 0) if positive_tail else (d2 < short_days)
     parts = F.array_compact(F.array(
         F.when(d1 < short_days, per_day * d1),
         F.when(tail, per_day * d2),
-        F.when(~(d1 < short_days) & ~tail, base / F.col("years") / F.lit(full_period_divisor))))
+        F.when(~(d1 < short_days) & ~tail, F.try_divide(base, F.col("years") * F.lit(full_period_divisor)))))
     return assets.where(F.col("cost").isNotNull()).select("*", F.explode(parts).alias("amount"))
 
 
@@ -160,13 +160,12 @@ def finance_actuals(ledger_costs: DataFrame, monthly: DataFrame, lo=None, hi=Non
 
 
 def annual_depreciation(register: DataFrame, team_branch: DataFrame, actuals: DataFrame,
-                        year: int, ledger_control_only: bool = False) -> DataFrame:
+                        year: int, ledger_control_only: bool = True) -> DataFrame:
     """Depreciation per phase-1 team for the year, scaled to depreciation plus R&D.
 
-    The control total is read from the finance actuals, which hold both the
-    ledger's depreciation and R&D lines and their monthly reallocation, so it
-    counts them twice, as the reports do; ``ledger_control_only`` uses the
-    ledger lines alone.
+    The finance actuals hold both the ledger's depreciation and R&D lines and
+    their monthly reallocation.  The control total is that of the ledger lines;
+    with ``ledger_control_only`` off it counts both, as older reports did.
     """
     lo, hi = _dt.date(year, 1, 1), _dt.date(year, 12, 31)
     overlapping = register.where((F.col("end") > F.lit(lo)) & (F.col("start") < F.lit(hi)))

@@ -13,7 +13,9 @@ one plan, and a hot customer is spread over minute buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.dates import MICROS_PER_MINUTE, gap_micros, to_local
@@ -25,9 +27,17 @@ DAY_KEYS = ["customer_id", "local_date"]
 TEN_MINUTES_US = 10 * MICROS_PER_MINUTE
 ONE_DAY_US = 1440 * MICROS_PER_MINUTE
 # The daily batch for local day D runs at 04:30 local on D + 1, i.e. 20:30 UTC on D.
+LOCAL_OFFSET = _dt.timedelta(hours=8)
 BATCH_RUN_UTC_OFFSET = "INTERVAL 20 HOURS 30 MINUTES"
 
 
+def within_local_days(ts: str, first: _dt.date, last: _dt.date) -> Column:
+    """True for UTC times from the start of the first local day to the end of the last."""
+    start = _dt.datetime.combine(first, _dt.time()) - LOCAL_OFFSET
+    end = _dt.datetime.combine(last, _dt.time()) + _dt.timedelta(days=1) - LOCAL_OFFSET
+    return (F.col(ts) >= F.lit(str(start)).cast("timestamp_ntz")) & (F.col(ts) < F.lit(str(end)).cast("timestamp_ntz"))
+
+
 def clean_clicks(log: DataFrame) -> DataFrame:
     """Clicks with both user fields present, with local time and local date.
 

@@ -46,7 +46,6 @@ BY_HOURS, BY_TEAM, WHOLE = "有标准工时", "有组别", "整体分摊"
 # Cost centres paid as one pay team.
 PAY_TEAM_OF = {"E01": "YT1", "E02": "YT1", "P03": "YT1", "QC-100001": "Z03",
                "T02": "T01", "Y01": "T01", "TG1": "T01"}
-SPLIT_TEAM = "T01"            # the pay team whose pay is split over its processes
 NO_FALLBACK_TEAM = "R01"      # no item-and-process fallback for this pay team
 PURCHASE_TEAM, YT1_SOURCE = "P04", "E02"
 
@@ -122,8 +121,8 @@ def labor_by_hours(actuals: DataFrame, hours: DataFrame, std_times: DataFrame,
     """Hourly rate per process and per-piece labour per standard-time row."""
     have = hours.where(F.col("std_hours").isNotNull())
     hg = have.groupBy("process", "pay_team").agg(F.sum("std_hours").alias("std_hours"))
-    split = F.try_divide(F.col("std_hours"), F.sum("std_hours").over(Window.partitionBy("pay_team")))
-    share = F.when(F.col("pay_team") == SPLIT_TEAM, split).otherwise(F.lit(1.0))
+    # a team's pay goes to its processes by their share of its hours, so it is counted once
+    share = F.try_divide(F.col("std_hours"), F.sum("std_hours").over(Window.partitionBy("pay_team")))
     pay = (_production_pay(actuals, year).groupBy("pay_team").agg(F.sum("total_pay").alias("pay"))
            .join(hg, "pay_team", "inner").withColumn("pay", F.col("pay") * share))
     per_process = (pay.groupBy("process").agg(F.sum("pay").alias("amount"))
@@ -185,11 +184,13 @@ def labor_pools(actuals: DataFrame, hours: DataFrame, team_y: DataFrame, product
         return row.select(F.lit(name).alias("alloc_type2"), F.lit(None).cast("string").alias("team"),
                           "amount", "out_qty", "out_kg")
 
+    y = _year(actuals, year, include_last_day=False)
+    # pay that labor_by_hours, labor_by_team or the scrap pool carries is not counted again
+    by_team = _no_standard_teams(hours).where((F.col("pay_team") != "YT1") | (F.col("team") == YT1_SOURCE))
     covered = (hours.where(F.col("std_hours").isNotNull()).select("pay_team")
-               .unionByName(_no_standard_teams(hours).select("pay_team"))
-               .unionByName(hours.sparkSession.createDataFrame([("YT1",)], "pay_team string")).distinct())
+               .unionByName(by_team.select("pay_team"))
+               .unionByName(y.where(F.col("cost_type2") == SCRAP_PAY).select("pay_team")).distinct())
     rest = _production_pay(actuals, year).join(covered, "pay_team", "left_anti")
-    y = _year(actuals, year, include_last_day=False)
     ware = y.where(F.col("cost_type2") == WAREHOUSE_PAY)
     pack = y.where(F.col("cost_type2") == PACKAGING_PAY)
     scrap = y.where(F.col("cost_type2") == SCRAP_PAY)

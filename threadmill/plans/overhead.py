@@ -168,11 +168,11 @@ def _fixed_env_shares(pools: DataFrame, drivers: Drivers) -> DataFrame:
 # ------------------------------------------------------------------------------ tooling
 
 def tooling_pools(tooling: DataFrame, drivers: Drivers,
-                  bom_per_ton_on_weight: bool = False) -> dict[str, DataFrame]:
+                  bom_per_ton_on_weight: bool = True) -> dict[str, DataFrame]:
     """The 2Y tooling cost split into the four tooling parts.
 
-    Tools with a bill are rated per ton on their products' piece count, as the
-    reports do; ``bom_per_ton_on_weight`` rates them on weight like the rest.
+    Tools with a bill are rated per ton on their products' weight, like the rest;
+    with ``bom_per_ton_on_weight`` off, on the piece count, as older reports did.
     """
     cost = tooling.select("material_id", "team", "process", "qty", "amount")
     tools = drivers.tools()
@@ -262,7 +262,9 @@ def warehouse_material_rates(receipts: DataFrame, outbound: DataFrame) -> DataFr
 
 
 def indirect_material_rates(receipts: DataFrame, drivers: Drivers) -> list[DataFrame]:
-    d1 = _class_d(receipts).where(~F.col("team").isin(costing.GENERAL_EXCLUDED_TEAMS))
+    # oil has rates of its own
+    d1 = _class_d(receipts).where(~F.col("team").isin(costing.GENERAL_EXCLUDED_TEAMS)
+                                  & (F.col("subcategory") != costing.OIL))
     teams_y = drivers.team_y.where(F.col("team") != "").select("team")
     with_team = (d1.join(teams_y, "team", "left_semi")
                  .groupBy("material_id", "team").agg(F.sum("amount").alias("amount"))

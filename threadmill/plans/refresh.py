@@ -60,6 +60,8 @@ def daily_engagement_refresh(spark: SparkSession, data_dir: str, target_root: st
     paths = {k: os.path.join(target_root, k) for k in
              ("clicks", "online_time", "online_time_with_sales", "daily_engagement")}
 
+    if dates:  # bounds on the raw time reach the scan, which a derived date does not
+        clean = E.clean_clicks(t.click_log.where(E.within_local_days("ts", dates[0], dates[-1])))
     sinks.replace_keys(spark, clean.where(F.col("local_date").isin(dates)), paths["clicks"],
                        "local_date", dates, "local_month", sinks.month_of)
     # Filtering the month partition column first prunes the folders read back.
