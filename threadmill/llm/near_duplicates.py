@@ -9,9 +9,9 @@ component.  It works on distinct shingle sets, so exact copies cost nothing more
 2.  Each set is compared with the best connected of those it shares a signature
     with, which partitions similar sets into groups.
 3.  A matrix of tokens by groups holds the union of each group's shingles.  A set
-    that shares a signature with another group is held against that union first;
-    only groups that could contain a similar set are opened, and their members
-    compared one by one.
+    that shares a signature with another group is held against that union, first
+    with shingles folded into a few hundred bits, then in full; only groups that
+    could contain a similar set are opened, and their members compared one by one.
 
 Groups are stored in blocks of bounded size.  Nothing emits all pairs of a group.
 """
@@ -34,6 +34,7 @@ from threadmill.llm.staging import read_documents, staged
 CLASS_RATIO = 1.15
 BLOCK_SETS = 256
 SIZE_BANDS = 40  # sets in a block differ by a fortieth in size, so that the least size bounds the overlap well
+FOLDED_LONGS = 8  # a folded set has 64 bits in each
 
 
 class SizeClasses:
@@ -93,6 +94,19 @@ def _name(items: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
+def _folded(items: np.ndarray) -> np.ndarray:
+    """The set with its shingles folded into a fixed number of bits, as longs."""
+    bits = np.zeros(64 * FOLDED_LONGS, bool)
+    bits[items % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
+def _missing(folded: str, union: str) -> Column:
+    """Bits of a folded set that a folded union lacks: at most the shingles that the union lacks."""
+    return sum((F.bit_count(F.get(folded, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(union, F.lit(i)))))
+                for i in range(FOLDED_LONGS)), F.lit(0))
+
+
 def _per_block(rows: Callable[[pa.RecordBatch], pa.RecordBatch], text: str):
     return lambda batches: map(rows, blocks(batches, text))
 
@@ -153,7 +167,8 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
         items = pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))
         return pa.RecordBatch.from_arrays(
             [pa.array([_name(s) if len(s) else None for s in sets], pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)], names=["set", "items"])
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items),
+             pa.array(map(_folded, sets), pa.list_(pa.int64()))], names=["set", "items", "folded"])
 
     marks = staged(docs.select(*kept, text).mapInArrow(
         _per_block(named, text), f"{kinds}, n_shingles long, `set` long"), "shingle_sets")
@@ -167,7 +182,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     weights = met.groupBy("set").agg(F.count(F.lit(1)).alias("weight"))
     carriers = marks.join(weights, "set", "left_semi").groupBy("set").agg(F.min(id_col).alias("_id"))
     carried = docs.select(id_col, text).join(carriers.select("_id").distinct(), F.col(id_col).eqNullSafe(F.col("_id")))
-    sets = staged(carried.select(text).mapInArrow(_per_block(listed, text), "`set` long, items array<long>").where(
+    sets = staged(carried.select(text).mapInArrow(_per_block(listed, text), "`set` long, items array<long>, folded array<long>").where(
         "set is not null").dropDuplicates(["set"]).withColumn("n", F.size("items")), "shingles")
 
     # groups: similar sets around the best connected set of each signature
@@ -180,18 +195,22 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
         "set", F.coalesce("root", "set").alias("group"))
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
     band = F.floor(F.log("n") * SIZE_BANDS)
-    groups = staged(groups.join(sizes, "group").join(sets.select("set", "n"), "set").select(
-        "set", "group", band.alias("band"), F.xxhash64(band, F.pmod(F.xxhash64("set"), "blocks")).alias("block")),
-        "groups")
+    groups = staged(groups.join(sizes, "group").join(sets.select("set", "n", "folded"), "set").select(
+        "set", "group", "n", "folded", F.xxhash64(band, F.pmod(F.xxhash64("set"), "blocks")).alias("block")), "groups")
 
     # the matrix: sets that share a signature with another group, against that group's union
-    entries = met.join(groups, "set").select("signature", "set", "group", "block", "band")
-    columns = entries.select("signature", F.col("group").alias("other"), F.col("block").alias("part"),
-                             F.col("band").alias("bands")).distinct()
-    near_in_size = F.abs(F.col("band") - F.col("bands")) <= math.ceil(SIZE_BANDS * math.log(100 / percent)) + 1
-    asked = staged(entries.join(columns, "signature").where((F.col("other") < F.col("group")) & near_in_size).select(
+    contested = met.join(groups.select("set", "group"), "set").groupBy("signature").agg(
+        F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("signature")
+    entries = met.join(contested, "signature", "left_semi").join(groups, "set")
+    columns = entries.groupBy("signature", F.col("group").alias("other"), F.col("block").alias("part")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"),
+        F.array(*[F.bit_or(F.get("folded", F.lit(i))) for i in range(FOLDED_LONGS)]).alias("union"))
+    may_hold = (100 * F.col("most") >= percent * F.col("n")) & (
+        (100 + percent) * _missing("folded", "union") <= 100 * F.col("n") - percent * F.col("least"))
+    asked = staged(entries.join(columns, "signature").where((F.col("other") < F.col("group")) & may_hold).select(
         "set", F.col("other").alias("group"), F.col("part").alias("block")).distinct(), "set_group_pairs")
-    unions = groups.join(asked.select("group", "block").distinct(), ["group", "block"]).join(sets, "set").groupBy(
+    unions = groups.select("set", "group", "block").join(
+        asked.select("group", "block").distinct(), ["group", "block"]).join(sets, "set").groupBy(
         "group", "block").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("tokens"),
                               F.min("n").alias("least"))
     opened = asked.join(sets, "set").join(unions, ["group", "block"]).where(
