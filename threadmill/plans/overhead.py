@@ -363,8 +363,8 @@ class YearInputs:
             "warehouse_material_rates": [warehouse_material_rates(self.receipts, self.outbound)],
             "indirect_material_rates": indirect_material_rates(self.receipts, d),
             "packaging_rates": [packaging_rates(self.receipts, self.packaging_in)],
-            "environmental_rates": environmental_rates(self.chemicals, self.receipts, d),
-            "sludge_rates": [sludge.drop("period")],
+            "environmental_rates": [*environmental_rates(self.chemicals, self.receipts, d),
+                                    sludge.drop("period")],
             "other_overhead_rates": [other.drop("period")],
             **self.optional_parts(),
         }
@@ -450,7 +450,7 @@ def annual_overhead_allocation(spark: SparkSession, data_dir: str, target: str,
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
@@ -476,13 +476,16 @@ def chemical_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return part_of_year(spark, data_dir, "chemical_rates")
 
 
-def allocation_drivers_job(spark: SparkSession, data_dir: str, year: int = A.DEFAULT_YEAR) -> DataFrame:
+def allocation_drivers_job(spark: SparkSession, data_dir: str, year: int = A.DEFAULT_YEAR,
+                           bom: DataFrame | None = None) -> DataFrame:
+    """All output drivers of a year; those of single tools need their bill of material."""
     t = Tables(spark, data_dir)
     y_lo, y_hi = A.year_bounds(year)
     daily = marts.work_report_daily(t.work_reports, t.machines, t.item_master,
                                     _dt.date(year - 1, 1, 1), y_hi, exact_kg=True)
     bought = marts.purchased_goods(t.po_receipts, t.item_master, lo=y_lo, hi=y_hi, exact_kg=True)
-    return allocation_drivers(Drivers(A.driver_base(daily, bought, year), year))
+    return allocation_drivers(Drivers(A.driver_base(daily, bought, year), year,
+                                      tooling_bom(bom) if bom is not None else None))
 
 
 # ------------------------------------------------------- DuckDB statements of the same
