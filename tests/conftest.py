@@ -14,7 +14,7 @@ from threadmill.session import build_session
 
 TABLES = ["machines", "item_master", "item_branch", "routings", "work_reports", "stock_moves",
           "po_receipts", "gl_entries", "portal_users", "click_log", "web_orders",
-          "landed_payloads"]
+          "landed_payloads", "po_lines", "org", "payroll", "std_times"]
 
 
 def data_root() -> str:

@@ -13,6 +13,10 @@ JOBS = [
     (C.priced_issues_job, C.PRICED_ISSUES_SQL),
     (C.tooling_cost_job, C.TOOLING_COST_SQL),
     (C.chemical_cost_job, C.CHEMICAL_COST_SQL),
+    (C.material_receipts_job, C.MATERIAL_RECEIPTS_SQL),
+    (C.indirect_material_cost_job, C.INDIRECT_MATERIAL_COST_SQL),
+    (C.packaging_material_cost_job, C.PACKAGING_MATERIAL_COST_SQL),
+    (C.material_actuals_job, C.MATERIAL_ACTUALS_SQL),
 ]
 
 
@@ -67,18 +71,19 @@ RECEIPT_SCHEMA = ("date date, material_id long, lot string, oil_process string,
                   "category string, team string, unit_cost decimal(18,4), qty decimal(38,6)")
 
 
-def test_indirect_tags_overlap_like_the_reports(spark):
-    rows = [_receipt_row("L01", "DM", "LLO", oil="N"),   # oil and environmental
+def test_each_receipt_is_costed_under_one_tag(spark):
+    rows = [_receipt_row("L01", "DM", "LLO", oil="N"),   # oil, also of an environmental team
             _receipt_row("K01", "DM", "X"),              # warehouse
             _receipt_row("B01", "DM", "X"),              # general
             _receipt_row("L04", "DM", "X"),              # excluded team
             _receipt_row("Z01", "DM", "X"),              # packaging only
+            _receipt_row("Z01", "DM", "LLO"),            # oil, also of the packaging team
             _receipt_row("B01", "PM", "X")]              # packaging
     r = spark.createDataFrame(rows, RECEIPT_SCHEMA)
     ind = sorted((x.team, x.cost_type1, x.cost_type2, x.oil_process, float(x.amount))
                  for x in C.indirect_material_cost(r).collect())
     assert ind == [("B01", "D类物料", "", "", 6.0), ("K01", "D类物料", "仓储物料", "", 6.0),
-                   ("L01", "D类物料", "环保", "", 6.0), ("L01", "油", "", "N", 6.0)]
+                   ("L01", "油", "", "N", 6.0), ("Z01", "油", "", "", 6.0)]
     pack = sorted((x.team, x.category) for x in C.packaging_material_cost(r).collect())
     assert pack == [("B01", "PM"), ("Z01", "DM")]
 

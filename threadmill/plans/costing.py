@@ -284,16 +284,20 @@ def indirect_material_cost(receipts: DataFrame) -> DataFrame:
              ("油", None, "仓储物料", "qty1", "oil_process")),
         Rule(d & (team == WAREHOUSE_TEAM) & (sub != OIL), ("D类物料", "仓储物料", None, "qty1", "")),
         Rule(d & ~team.isin(GENERAL_EXCLUDED_TEAMS) & (sub != OIL), ("D类物料", None, None, "qty1", "")),
-        Rule(d & team.isin(ENV_TEAMS), ("D类物料", "环保", None, "qty1", "")),
+        Rule(d & team.isin(ENV_TEAMS) & (sub != OIL), ("D类物料", "环保", None, "qty1", "")),
     ]
     return _tagged_cost(_receipt_rows(receipts), rules)
 
 
+def is_packaging():
+    """Packaging (categories PM, PL outside team L04) plus class D of team Z01, whose oil counts as oil."""
+    return ((F.col("category").isin(PACKAGING_CATEGORIES) & (F.col("team") != EXCLUDED_TEAM))
+            | (_class_d() & (F.col("team") == PACKAGING_TEAM) & (F.col("subcategory") != OIL)))
+
+
 def packaging_material_cost(receipts: DataFrame) -> DataFrame:
-    """Packaging (categories PM, PL outside team L04) plus class D of team Z01."""
-    rules = [Rule((F.col("category").isin(PACKAGING_CATEGORIES) & (F.col("team") != EXCLUDED_TEAM))
-                  | (_class_d() & (F.col("team") == PACKAGING_TEAM)),
-                  ("包装材料", None, None, "qty1", ""))]
+    """Packaging material and the indirect consumables of the packaging team."""
+    rules = [Rule(is_packaging(), ("包装材料", None, None, "qty1", ""))]
     return _tagged_cost(_receipt_rows(receipts), rules)
 
 
@@ -331,6 +335,27 @@ def chemical_cost_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> D
     return chemical_cost(priced_issues_job(spark, data_dir, lo, hi))
 
 
+def receipts_job(t: Tables, lo=None, hi=None) -> DataFrame:
+    return material_receipts(t.po_receipts, t.item_master, t.po_lines, lo, hi)
+
+
+def material_receipts_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
+    return receipts_job(Tables(spark, data_dir), lo, hi)
+
+
+def indirect_material_cost_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
+    return indirect_material_cost(material_receipts_job(spark, data_dir, lo, hi))
+
+
+def packaging_material_cost_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
+    return packaging_material_cost(material_receipts_job(spark, data_dir, lo, hi))
+
+
+def material_actuals_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return material_actuals(priced_issues_from(t, lo, hi), receipts_job(t, lo, hi))
+
+
 # ------------------------------------------------------- DuckDB statements of the same
 
 MATERIAL_ISSUES_SQL = """
@@ -422,23 +447,64 @@ CHEMICAL_COST_SQL = _COSTED_ISSUES_SQL.format(tooling="false", chemical="true")
 TOOLING_COST_BY_LOT_SQL = TOOLING_COST_SQL.replace(PRICED_ISSUES_SQL, PRICED_ISSUES_BY_LOT_SQL)
 CHEMICAL_COST_BY_LOT_SQL = CHEMICAL_COST_SQL.replace(PRICED_ISSUES_SQL, PRICED_ISSUES_BY_LOT_SQL)
 
-# Consumable receipts without purchase-order lines (team '').
 MATERIAL_RECEIPTS_SQL = """
 WITH codes AS (SELECT trim(item_code) AS code, min(item_id) AS id FROM item_master GROUP BY 1),
 r AS (
-  SELECT p.order_date AS date, CASE WHEN p.item_id = 0 THEN c.id ELSE p.item_id END AS material_id,
-         trim(p.lot) AS lot, p.qty, p.unit_cost
+  SELECT p.order_date AS date,
+         CASE WHEN p.item_id = 0 THEN c.id ELSE p.item_id END AS material_id,
+         trim(p.lot) AS lot, trim(p.company) AS company, p.order_no, trim(p.order_type) AS order_type,
+         p.line_no, p.qty, p.unit_cost
   FROM po_receipts p LEFT JOIN codes c ON c.code = trim(p.item_code)
   WHERE trim(p.doc_type) = 'OV' AND trim(p.branch) = 'W1' AND trim(p.order_type) IN ('OM', 'ON', 'OW')
     AND trim(p.match_type) = '1' AND p.qty > 0),
 cons AS (SELECT item_id AS material_id, trim(category) AS category, trim(subcategory) AS subcategory,
                 trim(oil_process) AS oil_process
-         FROM item_master WHERE trim(stock_class) IN ('SM', 'PM') AND trim(subcategory) <> 'FM')
+         FROM item_master WHERE trim(stock_class) IN ('SM', 'PM') AND trim(subcategory) <> 'FM'),
+lines AS (SELECT DISTINCT trim(company) AS company, order_no, trim(order_type) AS order_type, line_no,
+                 trim(team) AS team FROM po_lines)
 SELECT r.date, r.material_id, coalesce(r.lot, '') AS lot, coalesce(cons.oil_process, '') AS oil_process,
-       coalesce(cons.subcategory, '') AS subcategory, coalesce(cons.category, '') AS category, '' AS team,
-       CAST(coalesce(r.unit_cost, 0) AS DECIMAL(18,4)) AS unit_cost,
+       coalesce(cons.subcategory, '') AS subcategory, coalesce(cons.category, '') AS category,
+       coalesce(l.team, '') AS team, CAST(coalesce(r.unit_cost, 0) AS DECIMAL(18,4)) AS unit_cost,
        CAST(coalesce(sum(r.qty), 0) AS DECIMAL(38,6)) AS qty
 FROM r LEFT JOIN cons USING (material_id)
+     LEFT JOIN lines l ON l.company = r.company AND l.order_no = r.order_no
+                      AND l.order_type = r.order_type AND l.line_no = r.line_no
 WHERE r.material_id IS NOT NULL
 GROUP BY ALL
 """
+
+_RECEIPT_COST_SQL = "WITH mr AS (" + MATERIAL_RECEIPTS_SQL + """),
+d AS (SELECT *, category = 'DM' AND subcategory <> 'MMJ' AND team <> 'L04' AS class_d FROM mr),
+tagged AS (
+{parts}),
+g AS (
+  SELECT date, material_id, '' AS lot, CASE WHEN keep_oil THEN oil_process ELSE '' END AS oil_process,
+         '' AS process, '' AS raw_team, team, category, subcategory, unit_cost,
+         CAST(sum(qty) AS DECIMAL(38,6)) AS qty,
+         CAST(sum(CAST(qty AS DOUBLE) * CAST(unit_cost AS DOUBLE)) AS DECIMAL(38,6)) AS amount,
+         t1 AS cost_type1, t2 AS cost_type2, t3 AS cost_type3
+  FROM tagged GROUP BY ALL)
+SELECT * FROM g
+"""
+
+
+def _part(cond: str, t1: str, t2: str = "", t3: str = "", keep_oil: bool = False) -> str:
+    return (f"  SELECT *, '{t1}' AS t1, '{t2}' AS t2, '{t3}' AS t3, {str(keep_oil).lower()} AS keep_oil "
+            f"FROM d WHERE {cond}")
+
+
+INDIRECT_MATERIAL_COST_SQL = _RECEIPT_COST_SQL.format(parts="\n  UNION ALL\n".join([
+    _part("class_d AND subcategory = 'LLO' AND team <> 'K01'", "油", keep_oil=True),
+    _part("class_d AND subcategory = 'LLO' AND team = 'K01'", "油", t3="仓储物料", keep_oil=True),
+    _part("class_d AND team = 'K01' AND subcategory <> 'LLO'", "D类物料", "仓储物料"),
+    _part("class_d AND team NOT IN ('LLO', 'K01', 'Z01', 'L01', 'L02') AND subcategory <> 'LLO'", "D类物料"),
+    _part("class_d AND team IN ('L01', 'L02') AND subcategory <> 'LLO'", "D类物料", "环保"),
+]))
+
+PACKAGING_MATERIAL_COST_SQL = _RECEIPT_COST_SQL.format(parts=_part(
+    "(category IN ('PM', 'PL') AND team <> 'L04') OR (class_d AND team = 'Z01' AND subcategory <> 'LLO')", "包装材料"))
+
+MATERIAL_ACTUALS_SQL = "\nUNION ALL\n".join(
+    "SELECT * FROM (" + q + ")" for q in
+    [TOOLING_COST_SQL, CHEMICAL_COST_SQL, INDIRECT_MATERIAL_COST_SQL,
+     PACKAGING_MATERIAL_COST_SQL])

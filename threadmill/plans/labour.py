@@ -8,7 +8,7 @@
   times its standard hours per thousand pieces; without a match on the model,
   the item and process's first standard row is used (not for team R01).
 * ``labor_by_hours``: production pay of teams with standard hours turned into
-  an hourly rate per process (team T01 split by its share of hours) and a
+  an hourly rate per process (each team split by its share of hours) and a
   per-piece labour cost for every standard-time row.
 * ``labor_by_team``: teams with no standard hours at all, rated on their own
   output (P04 adds purchased goods; YT1 uses E02's output).
@@ -16,25 +16,26 @@
   warehouse pay on outbound, packaging pay on packaging receipts and scrap pay
   on the scrap team's output.
 
-Pay teams are grouped from cost centres by a fixed rename table.  Payroll and
-standard times are inputs the landed tables do not carry; every join here is
-keyed, and the one-row totals are attached as scalar subqueries.
+Pay teams are grouped from cost centres by a fixed rename table.  Every join here
+is keyed, and the one-row totals are attached as scalar subqueries.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import trimmed
 from threadmill.operators.allocation import attach_total, with_unit_rates
 from threadmill.operators.ordered import first_per_key
 from threadmill.operators.rules import Rule, tag_by_rules
+from threadmill.plans import allocation as A
+from threadmill.plans import marts
+from threadmill.sources.tables import Tables
 
+DEFAULT_YEAR = 2024
 PAY_PARTS = ["wage", "pension", "medical", "unemployment", "injury", "housing", "bonus"]
-HOUR_PARTS = ["attendance_h", "weekday_ot_h", "restday_ot_h", "holiday_ot_h"]
+HOUR_PARTS = ["regular_hours", "weekday_overtime", "weekend_overtime", "holiday_overtime"]
 PRODUCTION_DEPARTMENTS = ["生产一部", "品保课", "环境安全课"]
 EXCLUDED_SECTIONS = ["品保二课", "仓储课"]
 WAREHOUSE_SECTION, WAREHOUSE_GROUP = "仓储课", "一期仓管组"
@@ -82,11 +83,9 @@ def payroll_actuals(payroll: DataFrame, org: DataFrame, lo=None, hi=None) -> Dat
     return tag_by_rules(rows, rules, ["cost_type1", "cost_type2"])
 
 
-def _year(df: DataFrame, year: int, include_last_day: bool) -> DataFrame:
-    lo, hi = _dt.date(year, 1, 1), _dt.date(year, 12, 31)
-    cond = (F.col("date") >= F.lit(lo)) & ((F.col("date") <= F.lit(hi)) if include_last_day
-                                            else (F.col("date") < F.lit(hi)))
-    return df.where(cond)
+def _times(std_times: DataFrame) -> DataFrame:
+    return std_times.select("item_id", trimmed("model").alias("model"), trimmed("process").alias("process"),
+                            F.col("hours_per_thousand").cast("double").alias("hours_per_thousand"))
 
 
 def standard_hours(daily_y: DataFrame, std_times: DataFrame) -> DataFrame:
@@ -94,26 +93,27 @@ def standard_hours(daily_y: DataFrame, std_times: DataFrame) -> DataFrame:
     st = (daily_y.groupBy("item_id", "model", "process", "team")
           .agg(F.sum("out_qty").alias("out_qty"), F.sum("out_kg").alias("out_kg"))
           .withColumn("pay_team", pay_team(F.col("team"))))
-    times = std_times.select("item_id", trimmed("model").alias("model"),
-                             trimmed("process").alias("process"), "hours_per_1000")
+    times = _times(std_times)
     exact = times.groupBy("item_id", "model", "process").agg(
-        F.min("hours_per_1000").alias("h_model"))
-    first = (first_per_key(times, ["item_id", "process"], ["model", "hours_per_1000"])
-             .select("item_id", "process", F.col("hours_per_1000").alias("h_first")))
+        F.min("hours_per_thousand").alias("h_model"))
+    first = (first_per_key(times, ["item_id", "process"], ["model", "hours_per_thousand"])
+             .select("item_id", "process", F.col("hours_per_thousand").alias("h_first")))
     j = (st.join(exact, ["item_id", "model", "process"], "left")
          .join(first, ["item_id", "process"], "left"))
     fallback = F.when(F.col("pay_team") != NO_FALLBACK_TEAM, F.col("h_first"))
     h = F.coalesce(F.col("h_model"), fallback)
     return j.select("item_id", "model", "process", "team", "pay_team", "out_qty", "out_kg",
-                    h.alias("hours_per_1000"),
+                    h.alias("hours_per_thousand"),
                     F.when(F.col("h_model").isNotNull(), F.lit("model"))
                     .when(fallback.isNotNull(), F.lit("process")).alias("matched_on"),
                     (F.col("out_qty").cast("double") * h / 1000.0).alias("std_hours"))
 
 
 def _production_pay(actuals: DataFrame, year: int) -> DataFrame:
-    return _year(actuals.where((F.col("cost_type1") == PAY) & (F.col("cost_type2") == "")),
-                 year, include_last_day=False)
+    """Production pay of the year, without the scrap team's, which has a pool of its own."""
+    return actuals.where((F.col("cost_type1") == PAY) & (F.col("cost_type2") == "")
+                         & (F.col("pay_team") != SCRAP_PAY_TEAM)
+                         & F.col("date").between(*A.year_bounds(year)))
 
 
 def labor_by_hours(actuals: DataFrame, hours: DataFrame, std_times: DataFrame,
@@ -131,13 +131,12 @@ def labor_by_hours(actuals: DataFrame, hours: DataFrame, std_times: DataFrame,
     output = daily_y.groupBy("item_id", "model").agg(
         F.sum("out_qty").cast("decimal(38,6)").alias("out_qty"),
         F.sum("out_kg").cast("double").alias("out_kg"))
-    times = std_times.select("item_id", trimmed("model").alias("model"),
-                             trimmed("process").alias("process"), "hours_per_1000")
+    times = _times(std_times)
     rows = (times.join(per_process, "process", "inner").join(output, ["item_id", "model"], "left"))
     return rows.select(
         F.lit(ALLOC).alias("alloc_type1"), F.lit(BY_HOURS).alias("alloc_type2"), "item_id", "model",
         "process", F.col("amount").cast("double").alias("amount"), "hourly_rate", "out_qty", "out_kg",
-        F.coalesce(F.col("hourly_rate") * F.col("hours_per_1000") / 1000.0, F.lit(0.0)).alias("per_piece"),
+        F.coalesce(F.col("hourly_rate") * F.col("hours_per_thousand") / 1000.0, F.lit(0.0)).alias("per_piece"),
         F.lit(0.0).alias("per_ton"))
 
 
@@ -184,12 +183,11 @@ def labor_pools(actuals: DataFrame, hours: DataFrame, team_y: DataFrame, product
         return row.select(F.lit(name).alias("alloc_type2"), F.lit(None).cast("string").alias("team"),
                           "amount", "out_qty", "out_kg")
 
-    y = _year(actuals, year, include_last_day=False)
-    # pay that labor_by_hours, labor_by_team or the scrap pool carries is not counted again
+    y = actuals.where(F.col("date").between(*A.year_bounds(year)))
+    # pay that labor_by_hours or labor_by_team carries is not counted again
     by_team = _no_standard_teams(hours).where((F.col("pay_team") != "YT1") | (F.col("team") == YT1_SOURCE))
     covered = (hours.where(F.col("std_hours").isNotNull()).select("pay_team")
-               .unionByName(by_team.select("pay_team"))
-               .unionByName(y.where(F.col("cost_type2") == SCRAP_PAY).select("pay_team")).distinct())
+               .unionByName(by_team.select("pay_team")).distinct())
     rest = _production_pay(actuals, year).join(covered, "pay_team", "left_anti")
     ware = y.where(F.col("cost_type2") == WAREHOUSE_PAY)
     pack = y.where(F.col("cost_type2") == PACKAGING_PAY)
@@ -205,3 +203,161 @@ def labor_pools(actuals: DataFrame, hours: DataFrame, team_y: DataFrame, product
         F.col("amount").cast("double").alias("amount"),
         F.col("out_qty").cast("decimal(38,6)").alias("out_qty"), F.col("out_kg").cast("double").alias("out_kg"),
         "per_piece", "per_ton")
+
+
+# ---------------------------------------------------------------- table-level jobs
+
+def _daily_of(t: Tables, year: int) -> DataFrame:
+    return marts.work_report_daily(t.work_reports, t.machines, t.item_master, *A.year_bounds(year))
+
+
+def payroll_actuals_job(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return payroll_actuals(t.payroll, t.org, lo, hi)
+
+
+def standard_hours_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return standard_hours(_daily_of(t, year), t.std_times)
+
+
+def labor_by_hours_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, data_dir)
+    daily = _daily_of(t, year)
+    return labor_by_hours(payroll_actuals(t.payroll, t.org), standard_hours(daily, t.std_times), t.std_times,
+                          daily, year)
+
+
+def labor_by_team_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = A.year_bounds(year)
+    return labor_by_team(payroll_actuals(t.payroll, t.org), standard_hours_job(spark, data_dir, year),
+                         marts.purchased_goods(t.po_receipts, t.item_master, lo=lo, hi=hi), year)
+
+
+def labor_pools_job(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lo, hi = A.year_bounds(year)
+    team_y = A.drivers_for_year(t, year).where(F.col("driver") == "team_y")
+    return labor_pools(payroll_actuals(t.payroll, t.org), standard_hours_job(spark, data_dir, year), team_y,
+                       marts.production_receipts(t.stock_moves, t.item_master, lo, hi),
+                       marts.warehouse_outbound(t.stock_moves, t.item_master, lo, hi),
+                       marts.packaging_receipts(t.stock_moves, t.item_master, lo, hi), year)
+
+
+# ------------------------------------------------------- DuckDB statements of the same
+
+STANDARD_HOURS_SQL = "WITH wrd AS (" + marts.WORK_REPORT_DAILY_SQL + """),
+d AS (SELECT * FROM wrd WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+std AS (SELECT item_id, trim(model) AS model, trim(process) AS process,
+               CAST(hours_per_thousand AS DOUBLE) AS hours_per_thousand FROM std_times),
+st AS (SELECT item_id, model, process, team, sum(out_qty) AS out_qty, sum(out_kg) AS out_kg,
+              CASE WHEN team IN ('E01', 'E02', 'P03') THEN 'YT1' WHEN team = 'QC-100001' THEN 'Z03'
+                   WHEN team IN ('T02', 'Y01', 'TG1') THEN 'T01' ELSE team END AS pay_team
+       FROM d GROUP BY item_id, model, process, team),
+exact AS (SELECT item_id, model, process, min(hours_per_thousand) AS h_model FROM std GROUP BY ALL),
+first AS (SELECT item_id, process, hours_per_thousand AS h_first FROM (
+            SELECT *, row_number() OVER (PARTITION BY item_id, process
+                                         ORDER BY model NULLS FIRST, hours_per_thousand NULLS FIRST) AS rn
+            FROM std) WHERE rn = 1),
+j AS (SELECT st.*, e.h_model, CASE WHEN st.pay_team <> 'R01' THEN f.h_first END AS fb
+      FROM st LEFT JOIN exact e USING (item_id, model, process) LEFT JOIN first f USING (item_id, process))
+SELECT item_id, model, process, team, pay_team, out_qty, out_kg,
+       coalesce(h_model, fb) AS hours_per_thousand,
+       CASE WHEN h_model IS NOT NULL THEN 'model' WHEN fb IS NOT NULL THEN 'process' END AS matched_on,
+       CAST(out_qty AS DOUBLE) * coalesce(h_model, fb) / 1000.0 AS std_hours
+FROM j
+"""
+
+PAYROLL_ACTUALS_SQL = """
+WITH rows AS (
+  SELECT trim(p.pay_team) AS pay_team, p.* EXCLUDE (pay_team), coalesce(trim(o.team_name), '') AS team_name,
+         coalesce(trim(o.section), '') AS section, coalesce(trim(o.department), '') AS department
+  FROM payroll p LEFT JOIN org o ON trim(o.pay_team) = trim(p.pay_team)),
+totals AS (
+  SELECT *, CAST(wage + pension + medical + unemployment + injury + housing + bonus AS DOUBLE) AS total_pay,
+         CAST(regular_hours + weekday_overtime + weekend_overtime + holiday_overtime AS DOUBLE) AS total_hours
+  FROM rows)
+SELECT *, '薪资' AS cost_type1, '' AS cost_type2 FROM totals
+WHERE department IN ('生产一部', '品保课', '环境安全课') AND section NOT IN ('品保二课', '仓储课')
+UNION ALL SELECT *, '薪资', '仓储薪资' FROM totals WHERE section = '仓储课' AND team_name = '一期仓管组'
+UNION ALL SELECT *, '薪资', '包装薪资' FROM totals WHERE section = '仓储课' AND team_name <> '一期仓管组'
+UNION ALL SELECT *, '薪资', '废料薪资' FROM totals WHERE pay_team = 'F02'
+"""
+
+_LABOUR_BASE_SQL = ("WITH sh AS (" + STANDARD_HOURS_SQL + "), pa AS (" + PAYROLL_ACTUALS_SQL + "), wrd AS ("
+                    + marts.WORK_REPORT_DAILY_SQL + """),
+d AS (SELECT * FROM wrd WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+py AS (SELECT * FROM pa WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+prod AS (SELECT pay_team, sum(total_pay) AS pay FROM py
+         WHERE cost_type1 = '薪资' AND cost_type2 = '' AND pay_team <> 'F02' GROUP BY pay_team),
+have AS (SELECT * FROM sh WHERE std_hours IS NOT NULL)""")
+
+LABOR_BY_HOURS_SQL = _LABOUR_BASE_SQL + """,
+std AS (SELECT item_id, trim(model) AS model, trim(process) AS process,
+               CAST(hours_per_thousand AS DOUBLE) AS hours_per_thousand FROM std_times),
+hg AS (SELECT process, pay_team, sum(std_hours) AS std_hours FROM have GROUP BY ALL),
+hg2 AS (SELECT *, std_hours / nullif(sum(std_hours) OVER (PARTITION BY pay_team), 0) AS share FROM hg),
+pp AS (SELECT hg2.process, sum(prod.pay * hg2.share) AS amount FROM prod JOIN hg2 USING (pay_team)
+       GROUP BY hg2.process),
+ph AS (SELECT process, sum(std_hours) AS h FROM hg GROUP BY process),
+per AS (SELECT pp.process, pp.amount, pp.amount / nullif(ph.h, 0) AS hourly_rate
+        FROM pp LEFT JOIN ph USING (process)),
+o AS (SELECT item_id, model, CAST(sum(out_qty) AS DECIMAL(38,6)) AS out_qty, CAST(sum(out_kg) AS DOUBLE) AS out_kg
+      FROM d GROUP BY ALL)
+SELECT '薪资分摊' AS alloc_type1, '有标准工时' AS alloc_type2, t.item_id, t.model, t.process,
+       CAST(per.amount AS DOUBLE) AS amount, per.hourly_rate, o.out_qty, o.out_kg,
+       coalesce(per.hourly_rate * t.hours_per_thousand / 1000.0, 0) AS per_piece, 0.0 AS per_ton
+FROM std t JOIN per USING (process) LEFT JOIN o USING (item_id, model)
+"""
+
+LABOR_POOLS_SQL = (_LABOUR_BASE_SQL + ", td AS (" + A.TEAM_OUTPUT_DRIVERS_SQL + "), prd AS ("
+                   + marts.PRODUCTION_RECEIPTS_SQL + "), ob AS (" + marts.WAREHOUSE_OUTBOUND_SQL
+                   + "), pk AS (" + marts.PACKAGING_RECEIPTS_SQL + """),
+with_std AS (SELECT DISTINCT pay_team FROM have),
+no_std AS (SELECT DISTINCT pay_team FROM sh WHERE std_hours IS NULL AND pay_team <> ''
+           AND pay_team NOT IN (SELECT pay_team FROM with_std) AND (pay_team <> 'YT1' OR team = 'E02')),
+covered AS (SELECT pay_team FROM with_std UNION SELECT pay_team FROM no_std),
+tot_prd AS (SELECT CAST(sum(qty) AS DECIMAL(38,6)) AS q, CAST(sum(kg) AS DOUBLE) AS w FROM prd
+            WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+tot_ob AS (SELECT CAST(sum(qty) AS DECIMAL(38,6)) AS q, CAST(sum(kg) AS DOUBLE) AS w FROM ob
+           WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+tot_pk AS (SELECT CAST(sum(qty) AS DECIMAL(38,6)) AS q, CAST(sum(kg) AS DOUBLE) AS w FROM pk
+           WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+tot_xp AS (SELECT max(out_qty) AS q, max(out_kg) AS w FROM td WHERE driver = 'team_y' AND team = 'XP0'),
+parts AS (
+  SELECT '整体分摊' AS alloc_type2,
+         (SELECT sum(pay) FROM prod WHERE pay_team NOT IN (SELECT pay_team FROM covered
+                                                           WHERE pay_team IS NOT NULL)) AS amount,
+         q AS out_qty, w AS out_kg FROM tot_prd
+  UNION ALL SELECT '仓储薪资', (SELECT sum(total_pay) FROM py WHERE cost_type2 = '仓储薪资'), q, w FROM tot_ob
+  UNION ALL SELECT '包装薪资', (SELECT sum(total_pay) FROM py WHERE cost_type2 = '包装薪资'), q, w FROM tot_pk
+  UNION ALL SELECT '废料薪资', (SELECT sum(total_pay) FROM py WHERE cost_type2 = '废料薪资'), q, w FROM tot_xp)
+SELECT '薪资分摊' AS alloc_type1, alloc_type2, CAST(NULL AS VARCHAR) AS team, CAST(amount AS DOUBLE) AS amount,
+       CAST(out_qty AS DECIMAL(38,6)) AS out_qty, CAST(out_kg AS DOUBLE) AS out_kg,
+       coalesce(amount / nullif(CAST(out_qty AS DOUBLE), 0), 0) AS per_piece,
+       coalesce(amount * 1000 / nullif(out_kg, 0), 0) AS per_ton
+FROM parts
+""")
+
+LABOR_BY_TEAM_SQL = (_LABOUR_BASE_SQL + ", pg AS (" + marts.PURCHASED_GOODS_SQL + """),
+with_std AS (SELECT DISTINCT pay_team FROM have WHERE pay_team IS NOT NULL),
+none AS (SELECT * FROM sh WHERE std_hours IS NULL AND pay_team <> ''
+         AND pay_team NOT IN (SELECT pay_team FROM with_std)),
+bought AS (SELECT sum(qty) AS q, sum(kg) AS w FROM pg WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+own AS (SELECT pay_team, sum(out_qty) AS out_qty, sum(out_kg) AS out_kg FROM none
+        WHERE pay_team NOT IN ('YT1', 'P04') GROUP BY pay_team),
+p04 AS (SELECT n.pay_team, sum(n.out_qty) + coalesce(max(b.q), 0) AS out_qty,
+               sum(n.out_kg) + coalesce(max(b.w), 0) AS out_kg
+        FROM none n CROSS JOIN bought b WHERE n.pay_team = 'P04' GROUP BY n.pay_team),
+yt1 AS (SELECT 'YT1' AS pay_team, sum(out_qty) AS out_qty, sum(out_kg) AS out_kg FROM none WHERE team = 'E02'
+        HAVING sum(out_qty) IS NOT NULL),
+teams AS (SELECT * FROM own UNION ALL SELECT * FROM p04 UNION ALL SELECT * FROM yt1),
+r AS (SELECT t.pay_team, CAST(p.pay AS DOUBLE) AS amount, CAST(t.out_qty AS DECIMAL(38,6)) AS out_qty,
+             CAST(t.out_kg AS DOUBLE) AS out_kg
+      FROM teams t JOIN prod p USING (pay_team) WHERE p.pay IS NOT NULL)
+SELECT '薪资分摊' AS alloc_type1, '有组别' AS alloc_type2, pay_team, amount, out_qty, out_kg,
+       coalesce(amount / nullif(CAST(out_qty AS DOUBLE), 0), 0) AS per_piece,
+       coalesce(amount * 1000 / nullif(out_kg, 0), 0) AS per_ton
+FROM r
+""")

@@ -253,7 +253,8 @@ def oil_rates(receipts: DataFrame, drivers: Drivers) -> list[DataFrame]:
 
 
 def warehouse_material_rates(receipts: DataFrame, outbound: DataFrame) -> DataFrame:
-    pools = (_class_d(receipts).where(F.col("team") == costing.WAREHOUSE_TEAM)
+    pools = (_class_d(receipts).where((F.col("team") == costing.WAREHOUSE_TEAM)
+                                      & (F.col("subcategory") != costing.OIL))
              .groupBy("material_id", "team").agg(F.sum("amount").alias("amount")))
     totals = outbound.agg(F.sum("qty").cast("decimal(38,6)").alias("q"),
                           F.sum("kg").cast("double").alias("w"))
@@ -281,8 +282,7 @@ def indirect_material_rates(receipts: DataFrame, drivers: Drivers) -> list[DataF
 
 
 def packaging_rates(receipts: DataFrame, packaging_in: DataFrame) -> DataFrame:
-    pools = (receipts.where(F.col("category").isin(costing.PACKAGING_CATEGORIES)
-                            & (F.col("team") != costing.EXCLUDED_TEAM))
+    pools = (receipts.where(costing.is_packaging())
              .withColumn("amount", F.col("qty") * F.col("unit_cost"))
              .groupBy("material_id").agg(F.sum("amount").alias("amount")))
     totals = packaging_in.agg(F.sum("qty").cast("decimal(38,6)").alias("q"),
@@ -294,7 +294,8 @@ def packaging_rates(receipts: DataFrame, packaging_in: DataFrame) -> DataFrame:
 def environmental_rates(chemicals: DataFrame, receipts: DataFrame, drivers: Drivers) -> list[DataFrame]:
     chem = (chemicals.where(F.col("team") == costing.CHEMICAL_ENV_TEAM)
             .groupBy("material_id").agg(F.sum("amount").cast("double").alias("amount")))
-    env_d = (_class_d(receipts).where(F.col("team").isin(costing.ENV_TEAMS))
+    env_d = (_class_d(receipts).where(F.col("team").isin(costing.ENV_TEAMS)
+                                      & (F.col("subcategory") != costing.OIL))
              .groupBy("material_id").agg(F.sum("amount").cast("double").alias("amount")))
     return [
         _part(_fixed_env_shares(chem, drivers), ENVIRONMENT, ENV_CHEMICAL_FIXED),
@@ -312,12 +313,11 @@ class YearInputs:
     ``subcategory_via`` selects where issues take their subcategory (see
     ``costing.priced_issues``); ``"lot_receipt"`` counts only lot-matched
     issues as chemicals.  ``extra`` may hold the inputs of the optional parts: ``assets``,
-    ``balances``, ``team_branch`` and ``work_centers`` (depreciation),
-    ``meters`` (utilities), ``payroll``, ``org`` and ``std_times`` (labour).
+    ``balances``, ``team_branch`` and ``work_centers`` (depreciation) and ``meters`` (utilities).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, year: int,
-                 po_lines: DataFrame | None = None, bom: DataFrame | None = None,
+                 bom: DataFrame | None = None,
                  extra: dict | None = None, subcategory_via: str = "material"):
         self.extra = extra or {}
         self.tables = Tables(spark, data_dir)
@@ -337,8 +337,7 @@ class YearInputs:
         self.tooling = costs.where(F.col("cost_type1") == costing.TOOLING_LABEL)
         self.chemicals = costs.where((F.col("cost_type1") == costing.CHEMICAL_LABEL)
                                      & (F.col("date") >= F.lit(y_lo)))
-        self.receipts = costing.material_receipts(t.po_receipts, t.item_master, po_lines,
-                                                  y_lo, y_hi).checkpoint()
+        self.receipts = costing.receipts_job(t, y_lo, y_hi).checkpoint()
         self.outbound = marts.warehouse_outbound(t.stock_moves, t.item_master, y_lo, y_hi, exact_kg=True)
         self.packaging_in = marts.packaging_receipts(t.stock_moves, t.item_master, y_lo, y_hi,
                                                      exact_kg=True)
@@ -370,7 +369,7 @@ class YearInputs:
         }
 
     def optional_parts(self) -> dict[str, list[DataFrame]]:
-        """Depreciation, utility and labour parts, for the inputs that were given."""
+        """Labour parts, and depreciation and utility parts for the inputs that were given."""
         from threadmill.plans import depreciation, labour, utilities
         x, year, out = self.extra, self.year, {}
         if {"assets", "balances", "team_branch", "work_centers"} <= set(x):
@@ -385,13 +384,12 @@ class YearInputs:
             pool = utilities.utility_pool(x["meters"], self.ledger, year)
             out["utility_rates"] = [utilities.utility_rates(pool, self.drivers.team_y, self.packaging_in)
                                     .drop("allocated_amount")]
-        if {"payroll", "org", "std_times"} <= set(x):
-            actuals = labour.payroll_actuals(x["payroll"], x["org"])
-            hours = labour.standard_hours(self.daily_y, x["std_times"])
-            out["labor_by_hours"] = [labour.labor_by_hours(actuals, hours, x["std_times"], self.daily_y, year)]
-            out["labor_by_team"] = [labour.labor_by_team(actuals, hours, self.bought, year)]
-            out["labor_pools"] = [labour.labor_pools(actuals, hours, self.drivers.team_y, self.production_in,
-                                                     self.outbound, self.packaging_in, year)]
+        t = self.tables
+        pay, hours = labour.payroll_actuals(t.payroll, t.org), labour.standard_hours(self.daily_y, t.std_times)
+        out["labor_by_hours"] = [labour.labor_by_hours(pay, hours, t.std_times, self.daily_y, year)]
+        out["labor_by_team"] = [labour.labor_by_team(pay, hours, self.bought, year)]
+        out["labor_pools"] = [labour.labor_pools(pay, hours, self.drivers.team_y, self.production_in,
+                                                 self.outbound, self.packaging_in, year)]
         return out
 
 
@@ -435,11 +433,11 @@ def allocation_drivers(drivers: Drivers) -> DataFrame:
 
 
 def annual_overhead_allocation(spark: SparkSession, data_dir: str, target: str,
-                               year: int = A.DEFAULT_YEAR, po_lines: DataFrame | None = None,
+                               year: int = A.DEFAULT_YEAR,
                                bom: DataFrame | None = None, extra: dict | None = None) -> DataFrame:
     """The yearly job: allocate every pool and replace the year's period in the target."""
     from threadmill.sources import sinks
-    table = allocation_table(YearInputs(spark, data_dir, year, po_lines, bom, extra))
+    table = allocation_table(YearInputs(spark, data_dir, year, bom, extra))
     period = _dt.date(year, 1, 1)
     sinks.replace_partitions(spark, table, target, "period", [period])
     return spark.read.parquet(target).where(F.col("period") == F.lit(period)).select(*TABLE_COLUMNS)
@@ -455,9 +453,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def part_of_year(spark: SparkSession, data_dir: str, name: str, year: int = A.DEFAULT_YEAR,
-                 po_lines: DataFrame | None = None, bom: DataFrame | None = None) -> DataFrame:
+                 bom: DataFrame | None = None) -> DataFrame:
     """One allocation part (e.g. "tooling_by_team") of a year."""
-    return _union(YearInputs(spark, data_dir, year, po_lines, bom).parts()[name])
+    return _union(YearInputs(spark, data_dir, year, bom).parts()[name])
 
 
 def tooling_by_team_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from threadmill.functions.dates import as_date
 from threadmill.plans import engagement as E
-from threadmill.plans import costing, marts, mix, snapshots
+from threadmill.plans import costing, labour, marts, mix, snapshots
 from threadmill.session import scratch_path
 from threadmill.sources import sinks
 from threadmill.sources.tables import Tables
@@ -195,20 +195,9 @@ def mart_range_replace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_mart_refresh(spark: SparkSession, data_dir: str, target_root: str,
-                       as_of=DEFAULT_MART_AS_OF, po_lines: DataFrame | None = None) -> DataFrame:
-    """Rebuild the trailing range of every dated mart; return rows per mart after the write.
-
-    ``po_lines`` gives the consumable receipts their purchase-line team.
-    """
+                       as_of=DEFAULT_MART_AS_OF) -> DataFrame:
+    """Rebuild the trailing range of every dated mart; return rows per mart after the write."""
     lo, hi = mart_range(as_of)
-    t = Tables(spark, data_dir)
-
-    def issues(spark_, dir_, lo=None, hi=None):
-        return costing.material_issues(t.stock_moves, t.item_master, t.item_branch, lo, hi)
-
-    def receipts(spark_, dir_, lo=None, hi=None):
-        return costing.material_receipts(t.po_receipts, t.item_master, po_lines, lo, hi)
-
     jobs = {
         "work_report_daily": (marts.work_report_daily_job, WORK_REPORT_KEY),
         "production_receipts": (marts.production_receipts_job, ["date", "item_id"]),
@@ -216,10 +205,11 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, target_root: str,
         "warehouse_outbound": (marts.warehouse_outbound_job, ["date", "item_id"]),
         "purchased_goods": (marts.purchased_goods_job, ["date", "item_id", "uom"]),
         "ledger_costs": (marts.ledger_costs_job, ["entry_id"]),
-        "material_issues": (issues, ["date", "material_id", "lot", "category", "raw_team", "team",
+        "material_issues": (costing.material_issues_job, ["date", "material_id", "lot", "category", "raw_team", "team",
                                      "doc_type", "process", "order_type"]),
-        "material_receipts": (receipts, ["date", "material_id", "lot", "oil_process", "subcategory",
+        "material_receipts": (costing.material_receipts_job, ["date", "material_id", "lot", "oil_process", "subcategory",
                                          "category", "team", "unit_cost"]),
+        "payroll_actuals": (labour.payroll_actuals_job, ["date", "pay_team", "cost_type2"]),
     }
     counts = []
     for name, (job, key) in jobs.items():
@@ -247,18 +237,21 @@ def actual_cost_range(as_of=DEFAULT_MART_AS_OF) -> tuple[_dt.date, _dt.date]:
 
 
 def actual_material_cost_refresh(spark: SparkSession, data_dir: str, target: str,
-                                 po_lines: DataFrame | None = None,
                                  as_of=DEFAULT_MART_AS_OF) -> DataFrame:
     """Price the range's issues (prices from all receipt history) and receipts, and
     replace the range in the actual-cost table."""
     lo, hi = actual_cost_range(as_of)
     t = Tables(spark, data_dir)
     priced = costing.priced_issues_from(t, lo, hi)
-    receipts = costing.material_receipts(t.po_receipts, t.item_master, po_lines, lo, hi)
+    receipts = costing.receipts_job(t, lo, hi)
     sinks.replace_range(spark, costing.material_actuals(priced, receipts), target, "date", lo, hi)
     return spark.read.parquet(target).select(*costing.ACTUALS_COLUMNS)
 
 
+def actual_material_cost_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actual_material_cost_refresh(spark, data_dir, scratch_path(spark, "material_actuals"))
+
+
 def daily_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_mart_refresh(spark, data_dir, scratch_path(spark, "marts"))
 
@@ -280,4 +273,9 @@ DAILY_MART_REFRESH_SQL = "\nUNION ALL\n".join(_count_in_range(n, q) for n, q in
     ("work_report_daily", marts.WORK_REPORT_DAILY_SQL), ("production_receipts", marts.PRODUCTION_RECEIPTS_SQL),
     ("packaging_receipts", marts.PACKAGING_RECEIPTS_SQL), ("warehouse_outbound", marts.WAREHOUSE_OUTBOUND_SQL),
     ("purchased_goods", marts.PURCHASED_GOODS_SQL), ("ledger_costs", marts.LEDGER_COSTS_SQL),
-    ("material_issues", costing.MATERIAL_ISSUES_SQL), ("material_receipts", costing.MATERIAL_RECEIPTS_SQL)])
+    ("material_issues", costing.MATERIAL_ISSUES_SQL), ("material_receipts", costing.MATERIAL_RECEIPTS_SQL),
+    ("payroll_actuals", labour.PAYROLL_ACTUALS_SQL)])
+
+# The actual-cost table after a refresh for as_of 2025-01-01 from an empty table.
+ACTUAL_MATERIAL_COST_REFRESH_SQL = ("SELECT * FROM (" + costing.MATERIAL_ACTUALS_SQL + ") "
+                                    "WHERE date BETWEEN DATE '2024-09-01' AND DATE '2024-12-31'")

@@ -64,6 +64,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "landed_payloads": _schema(
         ("payload_id", L), ("site", S), ("source", S), ("fetch_date", D),
         ("fetched_at", TS), ("search_no", I), ("page", I), ("body", S)),
+    "po_lines": _schema(
+        ("company", S), ("order_no", L), ("order_type", S), ("line_no", I), ("team", S)),
+    "org": _schema(("pay_team", S), ("team_name", S), ("section", S), ("department", S)),
+    "payroll": _schema(
+        ("date", D), ("pay_team", S), ("headcount", I), ("wage", _dec(18, 2)), ("pension", _dec(18, 2)),
+        ("medical", _dec(18, 2)), ("unemployment", _dec(18, 2)), ("injury", _dec(18, 2)),
+        ("housing", _dec(18, 2)), ("bonus", _dec(18, 2)), ("regular_hours", _dec(18, 2)),
+        ("weekday_overtime", _dec(18, 2)), ("weekend_overtime", _dec(18, 2)),
+        ("holiday_overtime", _dec(18, 2))),
+    "std_times": _schema(
+        ("item_id", L), ("model", S), ("process", S), ("hours_per_thousand", _dec(18, 6))),
 }
 
 
