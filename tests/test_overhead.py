@@ -35,9 +35,9 @@ def test_tool_with_bill_is_rated_on_its_products(spark):
                                  "material_id long, team string, process string, qty decimal(38,6), "
                                  "amount decimal(38,6)")
     r = O.tooling_pools(cost, d)["tooling_by_bom"].first()
-    assert (r.per_piece, r.tool_life, r.per_ton) == (0.2, 250.0, 200.0)
-    w = O.tooling_pools(cost, d, bom_per_ton_on_weight=True)["tooling_by_bom"].first()
-    assert w.per_ton == 4000.0
+    assert (r.per_piece, r.tool_life, r.per_ton) == (0.2, 250.0, 4000.0)
+    w = O.tooling_pools(cost, d, bom_per_ton_on_weight=False)["tooling_by_bom"].first()
+    assert w.per_ton == 200.0
 
 
 def test_indirect_without_team_goes_60_40_to_n_and_s(spark):
