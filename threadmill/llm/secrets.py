@@ -29,12 +29,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # an armoured private key, or a run that begins as a DER sequence or an OpenSSH key does in base64
-ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M|b3Bl)[A-Za-z0-9+/_-]{38,}={0,2}")
+ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([^-]*(?:-(?!----)[^-]*)*)-----END [A-Z ]*PRIVATE KEY-----")
+ESCAPED_BREAK = re.compile(r"\\+[nr]")
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?:M|b3Bl)[A-Za-z0-9+/_-]{38,}={0,2}")
 HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{40,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 WORDS = (b"passw", b"secret", b"token", b"api")
 SHORTEST_RUN = 20
+# object identifiers of password-based encryption begin so (PKCS 5 and PKCS 12)
+PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def decoded(run: str) -> bytes | None:
@@ -69,7 +72,8 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes | None) -> bool:
-    """True for an OpenSSH private key, or a DER sequence that opens with a small version number."""
+    """True for an OpenSSH private key, or a DER sequence that opens with a small version number
+    or holds a password-based encryption scheme and the encrypted key."""
     if not data:
         return False
     if data.startswith(b"openssh-key-v1\0"):
@@ -79,7 +83,25 @@ def is_private_key(data: bytes | None) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = der_items(outer[0][1])
-    return bool(inner) and len(inner) > 1 and inner[0][0] == 0x02 and len(inner[0][1]) == 1 and inner[0][1][0] < 4
+    if not inner or len(inner) < 2:
+        return False
+    if [tag for tag, _ in inner] == [0x30, 0x04]:
+        scheme = der_items(inner[0][1])
+        return bool(scheme) and scheme[0][0] == 0x06 and scheme[0][1].startswith(PASSWORD_SCHEMES)
+    return inner[0][0] == 0x02 and len(inner[0][1]) == 1 and inner[0][1][0] < 4
+
+
+def is_armoured_key(body: str) -> bool:
+    """True if the text between the armour's marks is a private key.
+
+    Line breaks may be escaped and lines quoted, as in JSON and source code.  A key
+    whose header lines call it encrypted has no structure but whole cipher blocks.
+    """
+    lines = [x.strip(" \t\"'") for x in ESCAPED_BREAK.sub("\n", body).replace("\\/", "/").splitlines()]
+    data = decoded("".join(x for x in lines if ":" not in x and x != "+"))
+    if any(x.startswith("Proc-Type:") and x.endswith("ENCRYPTED") for x in lines):
+        return bool(data) and len(data) % 8 == 0
+    return is_private_key(data)
 
 
 def is_signed_token(run: str) -> bool:
@@ -100,7 +122,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     if any(w in low for w in WORDS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if b"private key-----" in low:
-        found += [(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_private_key(decoded(m[1]))]
+        found += [(m.start(), 3, m.end()) for m in ARMOUR.finditer(text) if is_armoured_key(m[1])]
     if max(map(len, low.split()), default=0) >= SHORTEST_RUN:  # all other kinds are runs without a blank
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
