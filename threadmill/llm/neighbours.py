@@ -103,8 +103,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, tables: int = TAB
                 out["score"] += far[best].tolist()
         return pd.DataFrame(out).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
-    found = queries.groupBy("bucket", "cell").cogroup(points.groupBy("bucket", "cell")).applyInPandas(
-        ranked, "query_id long, vec_id long, score double").distinct()
+    def searched(asked: DataFrame, filed: DataFrame) -> DataFrame:
+        return asked.groupBy("bucket", "cell").cogroup(filed.groupBy("bucket", "cell")).applyInPandas(
+            ranked, "query_id long, vec_id long, score double").distinct()
+
+    found = staged(searched(queries, points), "neighbours")
+    # queries whose buckets hold too few vectors are compared with all, cell by cell
+    served = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
+    short = staged(rows.where("is_query").join(served, "vec_id", "left_anti").drop("is_query"), "short_queries")
+    if not short.isEmpty():
+        cells = -(-rows.count() // cell_rows)
+        every = F.lit(0).alias("bucket")
+        found = found.unionByName(searched(
+            short.select(every, F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"), "vec_id", "embedding"),
+            rows.select(every, F.pmod(F.xxhash64("vec_id"), F.lit(cells)).cast("int").alias("cell"), "vec_id", "embedding"))
+        ).dropDuplicates(["query_id", "vec_id"])
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
