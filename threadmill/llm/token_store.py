@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,39 +32,71 @@ from tokenizers import Tokenizer
 from threadmill.llm.batches import Numbered, blocks
 from threadmill.llm.bpe import joined
 from threadmill.llm.shingles import mixed
-from threadmill.llm.staging import read_documents
+from threadmill.llm.staging import read_documents, staged
 from threadmill.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-SHARD_IDS = 1 << 18
+SHARD_IDS = 1 << 16
 BUCKET_KEYS = 1 << 14
-PIECES_HELD = 500_000
+FEW_SHARDS = 100
+PIECES_HELD = 600_000
+TOGETHER = 1_000  # pieces sent to the tokenizer at once
 
 
 class PieceEncoder:
-    """Encodes texts with a vocabulary that never joins characters across ASCII white space.
+    """Encodes texts with a vocabulary that cuts at ASCII white space and before a mark that follows a letter.
 
-    Each distinct piece between such blanks goes through the tokenizer once.
+    Each distinct piece between such cuts goes through the tokenizer once.
+    Pieces are sent together, with a special token of the vocabulary between them.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         self.tokenizer = tokenizer
+        self.mark = next(((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special), None)
         self.pieces = Numbered()
-        self.end = self.pieces[b""]  # no piece is empty, so this one stands for the end
+        self.end = self.pieces[None]
         self.ids, self.bounds = np.array([end_id], np.uint32), np.array([0, 1], np.int64)
 
-    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
+
+    def _learn(self) -> None:
+        """Encode the pieces that have been numbered since the last call."""
+        new = list(islice(self.pieces, len(self.bounds) - 1, None))
+        for at in range(0, len(new), TOGETHER):
+            some = new[at:at + TOGETHER]
+            if self.mark:
+                ids = self._encode([self.mark[1].join(some)])[0]
+                cuts = np.flatnonzero(ids == self.mark[0])
+            if self.mark and len(cuts) == len(some) - 1:
+                sizes = np.diff(cuts, prepend=-1, append=len(ids)) - 1
+                ids = np.delete(ids, cuts)
+            else:  # a piece holds that token itself
+                found = self._encode(some)
+                ids, sizes = np.concatenate(found), np.fromiter(map(len, found), np.int64)
+            self.ids = np.append(self.ids, ids)
+            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with an end after each, and the number of ids of each."""
-        number = self.pieces.__getitem__
-        used = [np.fromiter(map(number, [*(text or b"").split(), b""]), np.int64) for text in texts]
-        new = [p.decode() for p in islice(self.pieces, len(self.bounds) - 1, None)]
-        found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([*map(len, found)], dtype=np.int64))
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-        ids, to = joined(self.ids, self.bounds, np.concatenate([*used, np.zeros(0, np.int64)]))
-        ends = to[np.cumsum([0, *map(len, used)])]
-        return ids, np.diff(ends)
+        texts = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()),
+                                           pattern="([A-Za-z])([.,;:!?])", replacement=r"\1 \2")
+        cut = pc.ascii_split_whitespace(texts)
+        found = cut.flatten().dictionary_encode()
+        number = np.fromiter(map(self.pieces.__getitem__, found.dictionary.to_pylist()), np.int64, len(found.dictionary))
+        self._learn()
+        sizes = pc.list_value_length(cut).to_numpy(zero_copy_only=False)
+        used = np.insert(number[found.indices.to_numpy()], np.cumsum(sizes), self.end)
+        ids, to = joined(self.ids, self.bounds, used)
+        return ids, np.diff(to[np.append(0, np.cumsum(sizes + 1))])
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str, end_id: int) -> PieceEncoder:
+    """The encoder of this worker process, which knows the pieces of its earlier tasks."""
+    return PieceEncoder(Tokenizer.from_str(vocabulary), end_id)
 
 
 class PerfectHash:
@@ -123,8 +157,6 @@ def write_store(docs: DataFrame, path: str, tokenizer: Tokenizer, end_id: int =
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         part = TaskContext.get().partitionId()
-        tokenizer = Tokenizer.from_str(shared.value)
-        encoder = PieceEncoder(tokenizer, end_id)
         number, start, last, copy = part << 32, 0, None, -1
         keys, copies, firsts, sizes, held, n_held = [], [], [], [], [], 0
 
@@ -142,9 +174,10 @@ def write_store(docs: DataFrame, path: str, tokenizer: Tokenizer, end_id: int =
             schema = pa.schema({"part": pa.int64(), "shard": pa.int64(), "start": pa.int64(), "n_ids": pa.int64(),
                                 "keys": pa.list_(block.schema.field(id_col).type), "copies": pa.list_(pa.int64()),
                                 "firsts": pa.list_(pa.int32()), "sizes": pa.list_(pa.int32()), "ids": pa.binary()})
+            encoder = worker_encoder(shared.value, end_id)
             if len(encoder.pieces) > PIECES_HELD:
-                encoder = PieceEncoder(tokenizer, end_id)
-            ids, n = encoder.encode(block.column(text).cast(pa.binary()).to_pylist())
+                worker_encoder.cache_clear()
+            ids, n = encoder.encode(block.column(text))
             ends = np.cumsum(n)
             for key, size, end in zip(block.column(id_col).to_pylist(), n.tolist(), ends.tolist()):
                 copy = copy + 1 if key == last and copy >= 0 else 0
@@ -165,7 +198,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: Tokenizer, end_id: int =
     # the writer looks at a row group's size only after so many rows, which are large here
     in_order.mapInArrow(
         shards, f"part long, shard long, start long, n_ids long, `keys` array<{kind}>, copies array<long>, "
-                "firsts array<int>, sizes array<int>, ids binary").write.option("parquet.block.size.row.check.min", 4).option(
+                "firsts array<int>, sizes array<int>, ids binary").write.option("parquet.block.size.row.check.min", 16).option(
         "parquet.block.size", 32 << 20).parquet(f"{path}/shards")
     written = spark.read.parquet(f"{path}/shards")
 
@@ -199,13 +232,9 @@ def stored_keys(spark: SparkSession, path: str) -> DataFrame:
         F.col("e.keys").alias("key"), F.col("e.copies").alias("copy"))
 
 
-def read_ids(keys: DataFrame, path: str) -> DataFrame:
-    """key, copy, start (ids of all documents before it), n_tokens and ids of the documents with these keys.
-
-    keys has the columns key and copy; copy is 0 but for ids that repeat.  Keys that the store lacks have no row.
-    """
-    spark = keys.sparkSession
-    index = spark.read.parquet(f"{path}/index")
+def _places(keys: DataFrame, path: str) -> DataFrame:
+    """key, copy, shard, first and n_tokens of the keys that the index of a store holds."""
+    index = keys.sparkSession.read.parquet(f"{path}/index")
     kind = keys.schema["key"].dataType.simpleString()
     buckets = index.agg(F.coalesce(F.max("buckets"), F.lit(1))).head()[0]
 
@@ -221,16 +250,41 @@ def read_ids(keys: DataFrame, path: str) -> DataFrame:
         return keys.loc[held, ["key", "copy"]].assign(
             **{c: bucket[c][slots[held]] for c in ("shard", "first", "n_tokens")})
 
-    asked = keys.select("key", "copy", *_hashes("key", "copy")).withColumn(
-        "bucket", F.pmod("id_hash", F.lit(buckets)))
-    places = asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(
+    asked = keys.select("key", "copy", *_hashes("key", "copy")).withColumn("bucket", F.pmod("id_hash", F.lit(buckets)))
+    return asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(
         found, f"key {kind}, copy long, shard long, first int, n_tokens int")
-    shards = spark.read.parquet(f"{path}/shards").select("shard", "part", "start", "ids").join(
+
+
+def read_ids(keys: DataFrame, path: str, value: Callable[[memoryview], object] = bytes, kind: str = "binary") -> DataFrame:
+    """key, copy, start (ids of all documents before it), n_tokens and value of the documents with these keys.
+
+    keys has the columns key and copy; copy is 0 but for ids that repeat.  Keys that the store lacks have no row.
+    value, of the Spark type kind, is made of a document's raw ids where its shard is read, so only the result
+    moves.  For a few keys, only their shards are read.
+    """
+    spark = keys.sparkSession
+    places = staged(_places(keys, path), "token_places")
+    shards = spark.read.parquet(f"{path}/shards").select("shard", "part", "start", "firsts", "sizes", "ids")
+    wanted = [r.shard for r in places.select("shard").distinct().limit(FEW_SHARDS + 1).collect()]
+    if len(wanted) <= FEW_SHARDS:
+        shards = shards.where(F.col("shard").isin(wanted))
+
+    def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                shard, part, start, firsts, sizes, ids = (batch.column(i)[row] for i in range(6))
+                firsts, raw = firsts.values.to_numpy(), memoryview(ids.as_buffer())
+                values = [value(raw[4 * a:4 * b]) for a, b in zip(firsts, firsts + sizes.values.to_numpy())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard.as_py()] * len(values), pa.int64()), pa.array([part.as_py()] * len(values), pa.int64()),
+                     pa.array(firsts), pa.array(start.as_py() + firsts.astype(np.int64)), pa.array(values)],
+                    names=["shard", "part", "first", "in_part", "value"])
+
+    documents = shards.mapInArrow(taken, f"shard long, part long, first int, in_part long, value {kind}").join(
         spark.read.parquet(f"{path}/parts"), "part")
-    return places.join(shards, "shard").select(
-        "key", "copy", (F.col("ids_before") + F.col("start") + F.col("first")).alias("start"),
-        F.col("n_tokens").cast("long").alias("n_tokens"),
-        F.substring("ids", 4 * F.col("first") + 1, 4 * F.col("n_tokens")).alias("ids"))
+    return places.join(documents, ["shard", "first"]).select(
+        "key", "copy", (F.col("ids_before") + F.col("in_part")).alias("start"),
+        F.col("n_tokens").cast("long").alias("n_tokens"), "value")
 
 
 def token_store_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -241,5 +295,5 @@ def token_store_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
     path = scratch_path(spark, "token_store")
     write_store(read_documents(spark, data_dir, "doc_id", "text"), path, tokenizer)
-    return read_ids(stored_keys(spark, path), path).select(
-        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_ids(stored_keys(spark, path), path, zlib.crc32, "long").select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.col("value").alias("ids_crc32"))
