@@ -31,7 +31,8 @@ def test_month_charges_scaled_to_the_ledger(spark):
                                    "date date, cost_type1 string, amount double")
     got = {r.team: (round(r.amount, 6), r.cost_type2)
            for r in D.monthly_depreciation(reg, tb, ledger).collect()}
-    assert got == {"A01": (50.0, "一期"), "B02": (450.0, "二期")}
+    # ten days at 10 a day against a twelfth of 900
+    assert got == {"A01": (285.714286, "一期"), "B02": (214.285714, "二期")}
 
 
 def test_accrual_flag(spark):
@@ -52,18 +53,18 @@ def test_rates_fold_teams_and_rate_the_rest_on_receipts(spark):
     got = {(r.alloc_type1, r.alloc_type2, r.team): round(r.amount, 6)
            for r in D.depreciation_rates(annual, mismatch, daily, pack, out, prod).collect()}
     assert got == {("折旧分摊", "有组别折旧", "C03"): 150.0, ("折旧分摊", "包装折旧", "K01"): 30.0,
-                   ("整体折旧", None, None): 20.0}
+                   ("整体折旧", None, None): 27.0}
 
 
-def test_full_month_charge_option(spark):
+def test_whole_year_charge_option(spark):
     reg = _register(spark, [(1, "A01", dt.date(2020, 3, 21), dt.date(2021, 3, 21), 1.0, 3650.0, 0.0),
                             (2, "B02", dt.date(2015, 1, 1), dt.date(2025, 1, 1), 10.0, 9000.0, 0.0)])
     tb = spark.createDataFrame([("A01", "P1"), ("B02", "PW")], "team string, branch string")
-    ledger = spark.createDataFrame([(dt.date(2020, 3, 10), "折旧", 175.0)],
+    ledger = spark.createDataFrame([(dt.date(2020, 3, 10), "折旧", 500.0)],
                                    "date date, cost_type1 string, amount double")
     got = {r.team: round(r.amount, 6)
-           for r in D.monthly_depreciation(reg, tb, ledger, monthly_full_charge=True).collect()}
-    assert got == {"A01": 100.0, "B02": 75.0}
+           for r in D.monthly_depreciation(reg, tb, ledger, monthly_full_charge=False).collect()}
+    assert got == {"A01": 50.0, "B02": 450.0}
 
 
 

@@ -35,7 +35,7 @@ def test_production_pay_is_allocated_exactly_once(spark):
     d = sf_dir()
     pay = L.payroll_actuals_job(spark, d).where("year(date) = 2024 and (cost_type2 <> '' or pay_team <> 'F02')")
     paid = pay.selectExpr("sum(total_pay)").first()[0]
-    by_hours = L.labor_by_hours_job(spark, d).select("process", "amount").distinct()
+    by_hours = L.labor_by_hours_job(spark, d).selectExpr("allocated_amount as amount")
     allocated = sum(df.selectExpr("sum(amount)").first()[0] for df in
                     (by_hours, L.labor_by_team_job(spark, d), L.labor_pools_job(spark, d)))
     assert allocated == pytest.approx(paid)

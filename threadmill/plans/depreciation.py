@@ -5,7 +5,7 @@
   cost, salvage, start and end (start + int(years * 365) days).
 * ``monthly_depreciation``: for every month with depreciation or R&D
   postings, each overlapping asset is charged for the days it runs in a month
-  it starts or ends in, otherwise a full annual charge; charges are summed per
+  it starts or ends in, otherwise a twelfth of a year; charges are summed per
   team and branch (P1 phase 1, PW phase 2) and scaled to the month's ledger
   depreciation plus R&D.
 * ``finance_actuals``: ledger cost lines and monthly depreciation in one table,
@@ -90,12 +90,12 @@ def _scale_by_branch(charges: DataFrame, team_branch: DataFrame, controls: DataF
 
 
 def monthly_depreciation(register: DataFrame, team_branch: DataFrame, ledger_costs: DataFrame,
-                         lo=None, hi=None, monthly_full_charge: bool = False) -> DataFrame:
+                         lo=None, hi=None, monthly_full_charge: bool = True) -> DataFrame:
     """Depreciation per month, team and branch, scaled to the month's ledger total.
 
-    A full month is charged the annual amount, as the reports do (the scaling
-    restores the total, not the split between assets); ``monthly_full_charge``
-    charges a twelfth instead.
+    A full month is charged a twelfth of the annual amount.  With ``monthly_full_charge``
+    off it is charged all of it, as older reports did; the scaling restores the
+    total then too, but assets that ran for part of a month get too little.
     """
     postings = (ledger_costs.where(in_closed_range("date", lo, hi)
                                    & F.col("cost_type1").isin(DEPRECIATION, RND))
@@ -182,7 +182,11 @@ def annual_depreciation(register: DataFrame, team_branch: DataFrame, actuals: Da
 def depreciation_rates(annual: DataFrame, mismatch: DataFrame, daily_y: DataFrame,
                        packaging_in: DataFrame, outbound: DataFrame,
                        production_in: DataFrame) -> DataFrame:
-    """Annual depreciation rated on the output that carries it."""
+    """Annual depreciation rated on the output that carries it.
+
+    Some teams' charges are first folded into another team's.  What then has no
+    reliable output of its own is rated as a whole on production receipts.
+    """
     def totals(df):
         return df.agg(F.sum("qty").cast("decimal(38,6)").alias("q"), F.sum("kg").cast("double").alias("w"))
 
@@ -200,20 +204,12 @@ def depreciation_rates(annual: DataFrame, mismatch: DataFrame, daily_y: DataFram
                 .join(unreliable, "team", "left_anti")
                 .groupBy("team").agg(F.sum("out_qty").cast("decimal(38,6)").alias("out_qty"),
                                      F.sum("out_kg").cast("double").alias("out_kg")))
-    folded_teams = [t for ts in FOLDS.values() for t in ts]
     target = F.col("team")
     for into, sources in FOLDS.items():
         target = F.when(F.col("team").isin(sources), F.lit(into)).otherwise(target)
-    folded = rest.withColumn("team", target).groupBy("team").agg(F.sum("amount").alias("amount"))
-    present = rest.where(F.col("team").isin(list(FOLDS))).select("team").distinct()
-    fold_rows = folded.join(present, "team", "left_semi")
-    team_rows = (rest.where(~F.col("team").isin(list(FOLDS) + folded_teams))
-                 .join(reliable.select("team"), "team", "left_semi"))
-    by_team = (team_rows.select("team", "amount").unionByName(fold_rows)
-               .join(reliable, "team", "left").withColumn("alloc_type2", F.lit(ALLOC_TEAM)))
-    whole_pool = (rest.where(~F.col("team").isin(list(FOLDS) + folded_teams))
-                  .join(reliable.select("team"), "team", "left_anti")
-                  .agg(F.sum("amount").alias("amount")))
+    pools = rest.withColumn("team", target).groupBy("team").agg(F.sum("amount").alias("amount"))
+    by_team = pools.join(reliable, "team", "inner").withColumn("alloc_type2", F.lit(ALLOC_TEAM))
+    whole_pool = pools.join(reliable, "team", "left_anti").agg(F.sum("amount").alias("amount"))
     whole = on_totals(whole_pool, totals(production_in)).withColumn("team", F.lit(None).cast("string"))
     cols = ["team", "amount", "out_qty", "out_kg"]
     rated = with_unit_rates(pack.select(*cols, "alloc_type2").unionByName(ware.select(*cols, "alloc_type2"))

@@ -118,7 +118,11 @@ def _production_pay(actuals: DataFrame, year: int) -> DataFrame:
 
 def labor_by_hours(actuals: DataFrame, hours: DataFrame, std_times: DataFrame,
                    daily_y: DataFrame, year: int) -> DataFrame:
-    """Hourly rate per process and per-piece labour per standard-time row."""
+    """Hourly rate per process and per-piece labour per standard-time row.
+
+    ``amount`` repeats the process's whole pay on each of its rows;
+    ``allocated_amount`` is the part that the row's own hours carry.
+    """
     have = hours.where(F.col("std_hours").isNotNull())
     hg = have.groupBy("process", "pay_team").agg(F.sum("std_hours").alias("std_hours"))
     # a team's pay goes to its processes by their share of its hours, so it is counted once
@@ -132,10 +136,21 @@ def labor_by_hours(actuals: DataFrame, hours: DataFrame, std_times: DataFrame,
         F.sum("out_qty").cast("decimal(38,6)").alias("out_qty"),
         F.sum("out_kg").cast("double").alias("out_kg"))
     times = _times(std_times)
-    rows = (times.join(per_process, "process", "inner").join(output, ["item_id", "model"], "left"))
+    # the hours of each standard-time row: output of its own model, and that which fell back on it
+    first = first_per_key(times, ["item_id", "process"], ["model", "hours_per_thousand"]).select(
+        "item_id", "process", F.col("model").alias("first_model"))
+    used = F.when(F.col("matched_on") == "model", F.col("model")).otherwise(F.col("first_model"))
+    paid = _production_pay(actuals, year).select("pay_team").distinct()
+    row_hours = (have.join(paid, "pay_team", "left_semi").join(first, ["item_id", "process"], "left")
+                 .withColumn("model", used).groupBy("item_id", "model", "process")
+                 .agg(F.sum("std_hours").alias("row_hours")))
+    own_share = F.try_divide(F.col("row_hours"), F.sum("row_hours").over(Window.partitionBy("process")))
+    rows = (times.join(per_process, "process", "inner").join(output, ["item_id", "model"], "left")
+            .join(row_hours, ["item_id", "model", "process"], "left"))
     return rows.select(
         F.lit(ALLOC).alias("alloc_type1"), F.lit(BY_HOURS).alias("alloc_type2"), "item_id", "model",
-        "process", F.col("amount").cast("double").alias("amount"), "hourly_rate", "out_qty", "out_kg",
+        "process", F.col("amount").cast("double").alias("amount"),
+        F.coalesce(F.col("amount") * own_share, F.lit(0.0)).alias("allocated_amount"), "hourly_rate", "out_qty", "out_kg",
         F.coalesce(F.col("hourly_rate") * F.col("hours_per_thousand") / 1000.0, F.lit(0.0)).alias("per_piece"),
         F.lit(0.0).alias("per_ton"))
 
@@ -146,6 +161,11 @@ def _no_standard_teams(hours: DataFrame) -> DataFrame:
         with_std, "pay_team", "left_anti")
 
 
+def teams_rated_on_output(hours: DataFrame) -> DataFrame:
+    """The output that the pay of teams without standard hours is rated on."""
+    return _no_standard_teams(hours).where((F.col("pay_team") != "YT1") | (F.col("team") == YT1_SOURCE))
+
+
 def labor_by_team(actuals: DataFrame, hours: DataFrame, purchases: DataFrame,
                   year: int) -> DataFrame:
     """Pay of teams without standard hours, rated on their own output."""
@@ -185,7 +205,7 @@ def labor_pools(actuals: DataFrame, hours: DataFrame, team_y: DataFrame, product
 
     y = actuals.where(F.col("date").between(*A.year_bounds(year)))
     # pay that labor_by_hours or labor_by_team carries is not counted again
-    by_team = _no_standard_teams(hours).where((F.col("pay_team") != "YT1") | (F.col("team") == YT1_SOURCE))
+    by_team = teams_rated_on_output(hours)
     covered = (hours.where(F.col("std_hours").isNotNull()).select("pay_team")
                .unionByName(by_team.select("pay_team")).distinct())
     rest = _production_pay(actuals, year).join(covered, "pay_team", "left_anti")
@@ -304,11 +324,22 @@ ph AS (SELECT process, sum(std_hours) AS h FROM hg GROUP BY process),
 per AS (SELECT pp.process, pp.amount, pp.amount / nullif(ph.h, 0) AS hourly_rate
         FROM pp LEFT JOIN ph USING (process)),
 o AS (SELECT item_id, model, CAST(sum(out_qty) AS DECIMAL(38,6)) AS out_qty, CAST(sum(out_kg) AS DOUBLE) AS out_kg
-      FROM d GROUP BY ALL)
+      FROM d GROUP BY ALL),
+fm AS (SELECT item_id, process, model AS first_model FROM (
+         SELECT *, row_number() OVER (PARTITION BY item_id, process
+                                      ORDER BY model NULLS FIRST, hours_per_thousand NULLS FIRST) AS rn
+         FROM std) WHERE rn = 1),
+rh AS (SELECT item_id, CASE WHEN matched_on = 'model' THEN model ELSE first_model END AS model, process,
+              sum(std_hours) AS row_hours
+       FROM have LEFT JOIN fm USING (item_id, process) WHERE pay_team IN (SELECT pay_team FROM prod)
+       GROUP BY ALL)
 SELECT '薪资分摊' AS alloc_type1, '有标准工时' AS alloc_type2, t.item_id, t.model, t.process,
-       CAST(per.amount AS DOUBLE) AS amount, per.hourly_rate, o.out_qty, o.out_kg,
+       CAST(per.amount AS DOUBLE) AS amount,
+       coalesce(per.amount * rh.row_hours / nullif(sum(rh.row_hours) OVER (PARTITION BY t.process), 0), 0)
+         AS allocated_amount, per.hourly_rate, o.out_qty, o.out_kg,
        coalesce(per.hourly_rate * t.hours_per_thousand / 1000.0, 0) AS per_piece, 0.0 AS per_ton
 FROM std t JOIN per USING (process) LEFT JOIN o USING (item_id, model)
+LEFT JOIN rh ON rh.item_id = t.item_id AND rh.model = t.model AND rh.process = t.process
 """
 
 LABOR_POOLS_SQL = (_LABOUR_BASE_SQL + ", td AS (" + A.TEAM_OUTPUT_DRIVERS_SQL + "), prd AS ("

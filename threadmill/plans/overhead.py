@@ -6,9 +6,10 @@ Pools and how they are split (Y is the year, 2Y the year and the one before):
   products that used them (with tool life); otherwise per tool and team on the
   team's 2Y output; otherwise over the teams running the tool's process by
   their 2Y weight; otherwise over teams by forming weight;
-* chemicals (Y): per material and team, on the team's Y output;
+* chemicals (Y): per material and team, on the team's Y output, or by forming
+  weight when no team with output used them;
 * oil (Y class D oil): over the teams of its oil process by Y weight, or by
-  forming weight when it has no oil process;
+  forming weight when no team runs such a process;
 * warehouse consumables (team K01): on total Y warehouse outbound;
 * other indirect consumables: teams with output on their Y output; the rest
   60% to process N and 40% to process S;
@@ -18,14 +19,18 @@ Pools and how they are split (Y is the year, 2Y the year and the one before):
 * sludge disposal and other overhead: see ``threadmill.plans.allocation``.
 
 Every part yields rows of the allocation table (labels, material, process,
-team, amount, driver output, rates); ``allocation_table`` unites them and
-stamps the period.  Shared inputs are computed once per job and cut from
-their lineage with ``checkpoint()`` below the shared checkpoint folder.
+team, amount, driver output, rates); ``allocation_table`` unites them, stamps the
+period and names for each row the cost pool it draws on, its own share of that
+pool and the driver its rates refer to.  Shared inputs are built when a part first
+needs them and cut from their lineage with ``checkpoint()`` below the shared
+checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +40,7 @@ from threadmill.functions.text import trimmed
 from threadmill.operators.allocation import (allocate_fixed, attach_total, spread_over_teams,
                                              with_unit_rates)
 from threadmill.plans import allocation as A
-from threadmill.plans import costing, marts
+from threadmill.plans import costing, depreciation, labour, marts, utilities
 from threadmill.session import checkpoint_root
 from threadmill.sources.tables import Tables
 
@@ -43,7 +48,7 @@ from threadmill.sources.tables import Tables
 TOOLING = "abc分摊"
 TOOLING_BY_BOM, TOOLING_BY_TEAM = "有bom", "无bom有组别"
 TOOLING_BY_PROCESS, TOOLING_RESIDUAL = "无bom无组别-有组别", "无bom无组别-无组别"
-CHEMICAL = "化学品分摊"
+CHEMICAL, CHEMICAL_RESIDUAL = "化学品分摊", "无组别"
 OIL, OIL_BY_PROCESS, OIL_RESIDUAL = "油品分摊", "有组别", "无组别"
 WAREHOUSE = "仓储分摊"
 INDIRECT, INDIRECT_BY_TEAM = "D类分摊", "D类有组别"
@@ -58,11 +63,49 @@ CHEMICAL_TEAM_RENAMES = {"P11": "P01", "P12": "P01", "P13": "P01", "P14": "P01",
 # Indirect cost of teams without output: share per process (percent).
 INDIRECT_PROCESS_SHARES = [("N", 60), ("S", 40)]
 
+# What each kind of row (alloc_type1, alloc_type2) charges: a cost pool, named as in the
+# monthly cost statement, and the output that its rates refer to.
+_ABC, _CHEMICALS, _OIL, _CLASS_D = "ABC物料", "化学品", "油", "D类物料"
+CHARGES = [
+    (TOOLING, TOOLING_BY_BOM, _ABC, "tool"),
+    (TOOLING, TOOLING_BY_TEAM, _ABC, "team"),
+    (TOOLING, TOOLING_BY_PROCESS, _ABC, "team"),
+    (TOOLING, TOOLING_RESIDUAL, _ABC, "forming"),
+    (CHEMICAL, "", _CHEMICALS, "team"),
+    (CHEMICAL, CHEMICAL_RESIDUAL, _CHEMICALS, "forming"),
+    (OIL, OIL_BY_PROCESS, _OIL, "team"),
+    (OIL, OIL_RESIDUAL, _OIL, "forming"),
+    (WAREHOUSE, "", _CLASS_D, "outbound"),
+    (INDIRECT, INDIRECT_BY_TEAM, _CLASS_D, "team"),
+    (INDIRECT, INDIRECT_BY_PROCESS["N"], _CLASS_D, "process"),
+    (INDIRECT, INDIRECT_BY_PROCESS["S"], _CLASS_D, "process"),
+    (PACKAGING, "", "包装材料", "packaging"),
+    (ENVIRONMENT, ENV_CHEMICAL_FIXED, _CHEMICALS, "team"),
+    (ENVIRONMENT, ENV_CHEMICAL_FORMING, _CHEMICALS, "forming"),
+    (ENVIRONMENT, ENV_INDIRECT_FIXED, _CLASS_D, "team"),
+    (ENVIRONMENT, ENV_INDIRECT_FORMING, _CLASS_D, "forming"),
+    (ENVIRONMENT, A.SLUDGE_FIXED_PART, "环保", "team"),
+    (ENVIRONMENT, A.SLUDGE_FORMING_PART, "环保", "forming"),
+    (A.OTHER_ALLOCATION, "", A.OTHER_COST_TYPE, "production"),
+    (depreciation.ALLOC, depreciation.ALLOC_PACKAGING, depreciation.DEPRECIATION, "packaging"),
+    (depreciation.ALLOC, depreciation.ALLOC_WAREHOUSE, depreciation.DEPRECIATION, "outbound"),
+    (depreciation.ALLOC, depreciation.ALLOC_TEAM, depreciation.DEPRECIATION, "raw_team"),
+    (depreciation.ALLOC_WHOLE, "", depreciation.DEPRECIATION, "production"),
+    (utilities.ALLOC1, utilities.ALLOC2, "水电蒸汽", "team"),
+    (labour.ALLOC, labour.BY_HOURS, labour.PAY, "hours"),
+    (labour.ALLOC, labour.BY_TEAM, labour.PAY, "pay_team"),
+    (labour.ALLOC, labour.WHOLE, labour.PAY, "production"),
+    (labour.ALLOC, labour.WAREHOUSE_PAY, labour.PAY, "outbound"),
+    (labour.ALLOC, labour.PACKAGING_PAY, labour.PAY, "packaging"),
+    (labour.ALLOC, labour.SCRAP_PAY, labour.PAY, "team"),
+]
+
 PART_COLUMNS = ["alloc_type1", "alloc_type2", "material_id", "process", "team", "qty", "amount",
                 "out_qty", "out_kg", "tool_life", "per_piece", "per_ton"]
 TABLE_COLUMNS = ["period", "alloc_type1", "alloc_type2", "material_id", "item_id", "process",
                  "model", "team", "pay_team", "pool_team", "branch", "qty", "amount", "out_qty",
-                 "out_kg", "hourly_rate", "tool_life", "per_piece", "per_ton"]
+                 "out_kg", "hourly_rate", "tool_life", "per_piece", "per_ton", "pool", "driver",
+                 "allocated_amount"]
 
 
 # ----------------------------------------------------------------------- bill of material
@@ -195,14 +238,14 @@ def tooling_pools(tooling: DataFrame, drivers: Drivers,
                .where(F.col("amount") > 0).join(drivers.team_2y, "team", "left"))
 
     no_team = rest.join(teams_2y, "team", "left_anti")
-    with_process = (no_team.where(F.col("process") != "")
-                    .groupBy("material_id", "process").agg(F.sum("amount").alias("amount"))
-                    .join(drivers.process_teams(two_years=True), "process", "inner")
+    running = drivers.process_teams(two_years=True)
+    with_process = (no_team.groupBy("material_id", "process").agg(F.sum("amount").alias("amount"))
+                    .join(running, "process", "inner")
                     .where(F.col("amount") > 0)
                     .join(drivers.team_2y, "team", "left"))
     by_process = _split_by_weight(with_process, ["material_id", "process"])
 
-    residual = (no_team.where(F.col("process") == "").groupBy("material_id")
+    residual = (no_team.join(running.select("process"), "process", "left_anti").groupBy("material_id")
                 .agg(F.sum("amount").alias("amount")).where(F.col("amount") > 0))
     return {
         "tooling_by_bom": by_bom,
@@ -214,21 +257,22 @@ def tooling_pools(tooling: DataFrame, drivers: Drivers,
 
 # --------------------------------------------------------------------- chemicals and D
 
-def chemical_rates(chemicals: DataFrame, drivers: Drivers) -> DataFrame:
+def chemical_rates(chemicals: DataFrame, drivers: Drivers) -> list[DataFrame]:
     """Y chemical cost per material and (renamed) team, on the team's Y output.
 
-    A team without output keeps its amount, with no team label and zero rates.
+    The cost of teams without output, or of no team, is split over teams by forming weight.
     """
     team = F.col("team")
     renamed = team
     for old, new in CHEMICAL_TEAM_RENAMES.items():
         renamed = F.when(team == old, F.lit(new)).otherwise(renamed)
-    pools = (chemicals.where((team != costing.CHEMICAL_ENV_TEAM) & (team != ""))
-             .withColumn("team", renamed)
+    pools = (chemicals.where(team != costing.CHEMICAL_ENV_TEAM).withColumn("team", renamed)
              .groupBy("material_id", "team").agg(F.sum("amount").alias("amount")))
-    out = pools.join(drivers.team_y.withColumnRenamed("team", "_t"),
-                     F.col("team") == F.col("_t"), "left")
-    return _part(out.withColumn("team", F.col("_t")), CHEMICAL, None)
+    running = drivers.team_y.where(F.col("team") != "")
+    residual = (pools.join(running, "team", "left_anti").groupBy("material_id")
+                .agg(F.sum("amount").alias("amount")))
+    return [_part(pools.join(running, "team", "inner"), CHEMICAL, None),
+            _part(_over_forming(residual, drivers), CHEMICAL, CHEMICAL_RESIDUAL)]
 
 
 def _class_d(receipts: DataFrame) -> DataFrame:
@@ -240,13 +284,13 @@ def _class_d(receipts: DataFrame) -> DataFrame:
 
 def oil_rates(receipts: DataFrame, drivers: Drivers) -> list[DataFrame]:
     oil = _class_d(receipts).where(F.col("subcategory") == costing.OIL)
-    with_process = (oil.where(F.col("oil_process") != "")
-                    .select("material_id", F.col("oil_process").alias("process"), "amount")
-                    .join(drivers.process_teams(two_years=False), "process", "inner")
+    oil = oil.select("material_id", F.col("oil_process").alias("process"), "amount")
+    running = drivers.process_teams(two_years=False)
+    with_process = (oil.join(running, "process", "inner")
                     .groupBy("material_id", "process", "team").agg(F.sum("amount").alias("amount"))
                     .join(drivers.team_y, "team", "left"))
     by_process = _split_by_weight(with_process, ["material_id", "process"])
-    residual = (oil.where(F.col("oil_process") == "").groupBy("material_id")
+    residual = (oil.join(running.select("process"), "process", "left_anti").groupBy("material_id")
                 .agg(F.sum("amount").alias("amount")))
     return [_part(by_process, OIL, OIL_BY_PROCESS),
             _part(_over_forming(residual, drivers), OIL, OIL_RESIDUAL)]
@@ -308,7 +352,7 @@ def environmental_rates(chemicals: DataFrame, receipts: DataFrame, drivers: Driv
 # ----------------------------------------------------------------------- the whole year
 
 class YearInputs:
-    """Inputs of the annual allocation, each computed once and checkpointed.
+    """Inputs of the annual allocation, each built when a part first needs it, and kept.
 
     ``subcategory_via`` selects where issues take their subcategory (see
     ``costing.priced_issues``); ``"lot_receipt"`` counts only lot-matched
@@ -319,83 +363,136 @@ class YearInputs:
     def __init__(self, spark: SparkSession, data_dir: str, year: int,
                  bom: DataFrame | None = None,
                  extra: dict | None = None, subcategory_via: str = "material"):
-        self.extra = extra or {}
-        self.tables = Tables(spark, data_dir)
-        self.spark = spark
         checkpoint_root(spark)
-        t = Tables(spark, data_dir)
-        y_lo, y_hi = A.year_bounds(year)
-        two_lo = _dt.date(year - 1, 1, 1)
-        daily = marts.work_report_daily(t.work_reports, t.machines, t.item_master, two_lo, y_hi,
-                                        exact_kg=True)
-        bought = marts.purchased_goods(t.po_receipts, t.item_master, lo=y_lo, hi=y_hi, exact_kg=True)
-        base = A.driver_base(daily, bought, year).checkpoint()
+        self.tables = Tables(spark, data_dir)
         self.year = year
-        self.drivers = Drivers(base, year, tooling_bom(bom) if bom is not None else None)
-        priced = costing.priced_issues_from(t, two_lo, y_hi, subcategory_via=subcategory_via)
-        costs = costing.issue_costs(priced).checkpoint()
-        self.tooling = costs.where(F.col("cost_type1") == costing.TOOLING_LABEL)
-        self.chemicals = costs.where((F.col("cost_type1") == costing.CHEMICAL_LABEL)
-                                     & (F.col("date") >= F.lit(y_lo)))
-        self.receipts = costing.receipts_job(t, y_lo, y_hi).checkpoint()
-        self.outbound = marts.warehouse_outbound(t.stock_moves, t.item_master, y_lo, y_hi, exact_kg=True)
-        self.packaging_in = marts.packaging_receipts(t.stock_moves, t.item_master, y_lo, y_hi,
-                                                     exact_kg=True)
-        self.production_in = marts.production_receipts(t.stock_moves, t.item_master, y_lo, y_hi,
-                                                       exact_kg=True)
-        self.ledger = marts.ledger_costs(t.gl_entries)
-        self.daily_y = marts.work_report_daily(t.work_reports, t.machines, t.item_master, y_lo, y_hi)
-        self.bought = bought
+        self.bom = bom
+        self.extra = extra or {}
+        self.subcategory_via = subcategory_via
+        self.lo, self.hi = A.year_bounds(year)
+        self.two_lo = _dt.date(year - 1, 1, 1)
 
-    def parts(self) -> dict[str, list[DataFrame]]:
-        d = self.drivers
-        tooling = tooling_pools(self.tooling, d)
-        sludge = A.sludge_rates(self.ledger, d.grouped, self.year)
-        other = A.other_overhead_rates(self.ledger, self.production_in, self.year)
-        return {
-            "tooling_by_bom": [tooling["tooling_by_bom"]],
-            "tooling_by_team": [tooling["tooling_by_team"]],
-            "tooling_by_process": [tooling["tooling_by_process"]],
-            "tooling_residual": [tooling["tooling_residual"]],
-            "chemical_rates": [chemical_rates(self.chemicals, d)],
-            "oil_rates": oil_rates(self.receipts, d),
-            "warehouse_material_rates": [warehouse_material_rates(self.receipts, self.outbound)],
-            "indirect_material_rates": indirect_material_rates(self.receipts, d),
-            "packaging_rates": [packaging_rates(self.receipts, self.packaging_in)],
-            "environmental_rates": [*environmental_rates(self.chemicals, self.receipts, d),
-                                    sludge.drop("period")],
-            "other_overhead_rates": [other.drop("period")],
-            **self.optional_parts(),
-        }
+    def _year_of(self, mart: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        return mart(rows, self.tables.item_master, lo=self.lo, hi=self.hi, exact_kg=True)
 
-    def optional_parts(self) -> dict[str, list[DataFrame]]:
-        """Labour parts, and depreciation and utility parts for the inputs that were given."""
-        from threadmill.plans import depreciation, labour, utilities
-        x, year, out = self.extra, self.year, {}
-        if {"assets", "balances", "team_branch", "work_centers"} <= set(x):
-            register = depreciation.asset_register(x["assets"], x["balances"])
-            monthly = depreciation.monthly_depreciation(register, x["team_branch"], self.ledger)
-            actuals = depreciation.finance_actuals(self.ledger, monthly)
-            annual = depreciation.annual_depreciation(register, x["team_branch"], actuals, year)
-            mismatch = marts.routing_mismatch(self.daily_y, self.tables.routings, x["work_centers"])
-            out["depreciation_rates"] = [depreciation.depreciation_rates(
-                annual, mismatch, self.daily_y, self.packaging_in, self.outbound, self.production_in)]
-        if "meters" in x:
-            pool = utilities.utility_pool(x["meters"], self.ledger, year)
-            out["utility_rates"] = [utilities.utility_rates(pool, self.drivers.team_y, self.packaging_in)
-                                    .drop("allocated_amount")]
+    @cached_property
+    def daily(self) -> DataFrame:
+        """Daily output of both years."""
         t = self.tables
-        pay, hours = labour.payroll_actuals(t.payroll, t.org), labour.standard_hours(self.daily_y, t.std_times)
-        out["labor_by_hours"] = [labour.labor_by_hours(pay, hours, t.std_times, self.daily_y, year)]
-        out["labor_by_team"] = [labour.labor_by_team(pay, hours, self.bought, year)]
-        out["labor_pools"] = [labour.labor_pools(pay, hours, self.drivers.team_y, self.production_in,
-                                                 self.outbound, self.packaging_in, year)]
+        return marts.work_report_daily(t.work_reports, t.machines, t.item_master, self.two_lo, self.hi,
+                                       exact_kg=True).checkpoint()
+
+    @cached_property
+    def daily_y(self) -> DataFrame:
+        return self.daily.where(F.col("date") >= F.lit(self.lo)).withColumn("out_kg", F.col("out_kg").cast("double"))
+
+    @cached_property
+    def bought(self) -> DataFrame:
+        return self._year_of(marts.purchased_goods, self.tables.po_receipts).checkpoint()
+
+    @cached_property
+    def drivers(self) -> Drivers:
+        return Drivers(A.driver_base(self.daily, self.bought, self.year), self.year,
+                       tooling_bom(self.bom).checkpoint() if self.bom is not None else None)
+
+    @cached_property
+    def issue_costs(self) -> DataFrame:
+        return costing.issue_costs(costing.priced_issues_from(
+            self.tables, self.two_lo, self.hi, subcategory_via=self.subcategory_via)).checkpoint()
+
+    @property
+    def tooling(self) -> DataFrame:
+        return self.issue_costs.where(F.col("cost_type1") == costing.TOOLING_LABEL)
+
+    @property
+    def chemicals(self) -> DataFrame:
+        return self.issue_costs.where((F.col("cost_type1") == costing.CHEMICAL_LABEL)
+                                      & (F.col("date") >= F.lit(self.lo)))
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return costing.receipts_job(self.tables, self.lo, self.hi).checkpoint()
+
+    @cached_property
+    def outbound(self) -> DataFrame:
+        return self._year_of(marts.warehouse_outbound, self.tables.stock_moves).checkpoint()
+
+    @cached_property
+    def packaging_in(self) -> DataFrame:
+        return self._year_of(marts.packaging_receipts, self.tables.stock_moves).checkpoint()
+
+    @cached_property
+    def production_in(self) -> DataFrame:
+        return self._year_of(marts.production_receipts, self.tables.stock_moves).checkpoint()
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return marts.ledger_costs(self.tables.gl_entries).checkpoint()
+
+    @cached_property
+    def pay(self) -> DataFrame:
+        return labour.payroll_actuals(self.tables.payroll, self.tables.org)
+
+    @cached_property
+    def hours(self) -> DataFrame:
+        return labour.standard_hours(self.daily_y, self.tables.std_times).checkpoint()
+
+    def _depreciation(self) -> DataFrame:
+        x = self.extra
+        register = depreciation.asset_register(x["assets"], x["balances"])
+        monthly = depreciation.monthly_depreciation(register, x["team_branch"], self.ledger)
+        actuals = depreciation.finance_actuals(self.ledger, monthly)
+        annual = depreciation.annual_depreciation(register, x["team_branch"], actuals, self.year)
+        mismatch = marts.routing_mismatch(self.daily_y, self.tables.routings, x["work_centers"])
+        return depreciation.depreciation_rates(annual, mismatch, self.daily_y, self.packaging_in, self.outbound,
+                                               self.production_in)
+
+    def builders(self) -> dict[str, Callable[[], list[DataFrame]]]:
+        """How each part of the allocation is built; parts whose optional inputs are missing are left out."""
+        def tooling(name: str) -> Callable[[], list[DataFrame]]:
+            return lambda: [tooling_pools(self.tooling, self.drivers)[name]]
+
+        out = {name: tooling(name) for name in
+               ("tooling_by_bom", "tooling_by_team", "tooling_by_process", "tooling_residual")}
+        out |= {
+            "chemical_rates": lambda: chemical_rates(self.chemicals, self.drivers),
+            "oil_rates": lambda: oil_rates(self.receipts, self.drivers),
+            "warehouse_material_rates": lambda: [warehouse_material_rates(self.receipts, self.outbound)],
+            "indirect_material_rates": lambda: indirect_material_rates(self.receipts, self.drivers),
+            "packaging_rates": lambda: [packaging_rates(self.receipts, self.packaging_in)],
+            "environmental_rates": lambda: [
+                *environmental_rates(self.chemicals, self.receipts, self.drivers),
+                A.sludge_rates(self.ledger, self.drivers.grouped, self.year).drop("period")],
+            "other_overhead_rates": lambda: [
+                A.other_overhead_rates(self.ledger, self.production_in, self.year).drop("period")],
+            "labor_by_hours": lambda: [labour.labor_by_hours(
+                self.pay, self.hours, self.tables.std_times, self.daily_y, self.year)],
+            "labor_by_team": lambda: [labour.labor_by_team(self.pay, self.hours, self.bought, self.year)],
+            "labor_pools": lambda: [labour.labor_pools(
+                self.pay, self.hours, self.drivers.team_y, self.production_in, self.outbound, self.packaging_in,
+                self.year)],
+        }
+        if {"assets", "balances", "team_branch", "work_centers"} <= set(self.extra):
+            out["depreciation_rates"] = lambda: [self._depreciation()]
+        if "meters" in self.extra:
+            out["utility_rates"] = lambda: [utilities.utility_rates(
+                utilities.utility_pool(self.extra["meters"], self.ledger, self.year), self.drivers.team_y,
+                self.packaging_in)]
         return out
 
+    def part(self, name: str) -> list[DataFrame]:
+        return self.builders()[name]()
+
+    def parts(self) -> dict[str, list[DataFrame]]:
+        return {name: build() for name, build in self.builders().items()}
+
 
 def stamp(parts: list[DataFrame], year: int) -> DataFrame:
     """Unite parts into the allocation table: fill ids, drivers and rates with 0 and
-    labels with '', and stamp 1 January of the year."""
+    labels with '', and stamp 1 January of the year.
+
+    Some parts show a whole pool as the amount of each row; allocated_amount is
+    always the row's own share."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -410,8 +507,14 @@ def stamp(parts: list[DataFrame], year: int) -> DataFrame:
         F.coalesce(F.col("item_id").cast("long"), F.lit(0)).alias("item_id"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in text[2:]],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in
-          ["qty", "amount", "out_qty", "out_kg", "hourly_rate", "tool_life", "per_piece", "per_ton"]])
-    return out.select(*TABLE_COLUMNS)
+          ["qty", "amount", "out_qty", "out_kg", "hourly_rate", "tool_life", "per_piece", "per_ton"]],
+        F.coalesce("allocated_amount", "amount", F.lit(0.0)).cast("double").alias("allocated_amount"))
+    kind = F.concat_ws("/", "alloc_type1", "alloc_type2")
+    charges = F.create_map(*[F.lit(x) for t1, t2, pool, driver in CHARGES for x in (f"{t1}/{t2}", f"{pool}/{driver}")])
+    charge = F.split(charges[kind], "/")
+    # the packaging row of the utilities refers to packaging receipts
+    driver = F.when(F.col("team") == utilities.PACKAGING_ROW, F.lit("packaging")).otherwise(charge[1])
+    return out.withColumn("pool", charge[0]).withColumn("driver", driver).select(*TABLE_COLUMNS)
 
 
 def allocation_table(inputs: YearInputs) -> DataFrame:
@@ -455,7 +558,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def part_of_year(spark: SparkSession, data_dir: str, name: str, year: int = A.DEFAULT_YEAR,
                  bom: DataFrame | None = None) -> DataFrame:
     """One allocation part (e.g. "tooling_by_team") of a year."""
-    return _union(YearInputs(spark, data_dir, year, bom).parts()[name])
+    return _union(YearInputs(spark, data_dir, year, bom).part(name))
 
 
 def tooling_by_team_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,14 +608,19 @@ CHEMICAL_RATES_SQL = (
 pool AS (
   SELECT material_id,
          CASE WHEN team IN ('P11', 'P12', 'P13', 'P14') THEN 'P01' WHEN team = 'R02' THEN 'R01'
-              ELSE team END AS t,
+              ELSE team END AS team,
          amount
-  FROM chem WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
-    AND team <> 'L02' AND team <> ''),
-g AS (SELECT material_id, t, sum(amount) AS amount FROM pool GROUP BY ALL),
-j AS (SELECT g.material_id, d.team, CAST(g.amount AS DOUBLE) AS amount, d.out_qty, d.out_kg
-      FROM g LEFT JOIN td d ON d.driver = 'team_y' AND d.team = g.t)
-SELECT '化学品分摊' AS alloc_type1, CAST(NULL AS VARCHAR) AS alloc_type2, material_id,
+  FROM chem WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND team <> 'L02'),
+ty AS (SELECT team, out_qty, out_kg FROM td WHERE driver = 'team_y' AND team <> ''),
+g AS (SELECT material_id, team, sum(amount) AS amount FROM pool GROUP BY ALL),
+res AS (SELECT material_id, sum(amount) AS amount FROM g WHERE team NOT IN (SELECT team FROM ty) GROUP BY ALL),
+j AS (SELECT NULL AS alloc_type2, material_id, team, CAST(amount AS DOUBLE) AS amount, out_qty, out_kg
+      FROM g JOIN ty USING (team)
+      UNION ALL
+      SELECT '无组别', material_id, f.team,
+             CAST(amount AS DOUBLE) * f.out_kg / sum(f.out_kg) OVER (PARTITION BY material_id), f.out_qty, f.out_kg
+      FROM res CROSS JOIN (SELECT * FROM td WHERE driver = 'forming') f)
+SELECT '化学品分摊' AS alloc_type1, CAST(alloc_type2 AS VARCHAR) AS alloc_type2, material_id,
        CAST(NULL AS VARCHAR) AS process, team, CAST(NULL AS DECIMAL(38,6)) AS qty, amount, out_qty,
        out_kg, CAST(NULL AS DOUBLE) AS tool_life,
        coalesce(amount / nullif(CAST(out_qty AS DOUBLE), 0), 0) AS per_piece,
@@ -554,7 +662,7 @@ r AS (SELECT g.material_id, CAST(NULL AS VARCHAR) AS process, g.team, CAST(g.amo
 """ + _tooling_select(TOOLING_BY_TEAM)
 
 TOOLING_BY_PROCESS_SQL = _TOOLING_BASE_SQL + """,
-g AS (SELECT material_id, process, sum(amount) AS amount FROM no_team WHERE process <> ''
+g AS (SELECT material_id, process, sum(amount) AS amount FROM no_team
       GROUP BY ALL HAVING sum(amount) > 0),
 s AS (SELECT g.material_id, g.process, pt.team, g.amount, d.out_qty, d.out_kg
       FROM g JOIN pt USING (process) LEFT JOIN td d ON d.driver = 'team_2y' AND d.team = pt.team),
@@ -564,7 +672,8 @@ r AS (SELECT material_id, process, team,
 """ + _tooling_select(TOOLING_BY_PROCESS)
 
 TOOLING_RESIDUAL_SQL = _TOOLING_BASE_SQL + """,
-g AS (SELECT material_id, sum(amount) AS amount FROM no_team WHERE process = ''
+g AS (SELECT material_id, sum(amount) AS amount FROM no_team
+      WHERE process NOT IN (SELECT process FROM pt)
       GROUP BY ALL HAVING sum(amount) > 0),
 s AS (SELECT g.material_id, d.team, g.amount, d.out_qty, d.out_kg
       FROM g CROSS JOIN (SELECT * FROM td WHERE driver = 'forming') d),

@@ -88,7 +88,7 @@ def utility_rates(pool: DataFrame, team_y: DataFrame, packaging_in: DataFrame) -
     return rows.select(
         F.lit(ALLOC1).alias("alloc_type1"), F.lit(ALLOC2).alias("alloc_type2"),
         F.lit(0).cast("long").alias("material_id"), "team", "amount",
-        (F.col("amount") * share).alias("allocated_amount"), "out_qty", "out_kg",
+        F.coalesce(F.col("amount") * share, F.lit(0.0)).alias("allocated_amount"), "out_qty", "out_kg",
         F.coalesce(F.try_divide(F.col("amount") * share, F.col("out_qty").cast("double")),
                    F.lit(0.0)).alias("per_piece"),
         F.coalesce(F.try_divide(F.col("amount") * share * 1000.0, F.col("out_kg")),
