@@ -44,8 +44,7 @@ def test_reruns_change_nothing(spark):
                       duck(d).execute(engagement.CUSTOMER_ONLINE_TIME_SQL).fetchall())
     clicks = spark.read.parquet(os.path.join(root, "clicks"))
     assert clicks.count() == engagement.clean_clicks_job(spark, d).count()
-    assert {r.local_month for r in clicks.select("local_month").distinct().collect()} == {
-        dt.date(2024, m, 1) for m in range(7, 13)}
+    assert {r.local_date.month for r in clicks.select("local_date").distinct().collect()} == set(range(7, 13))
 
     fx = fresh("fx")
     a = refresh.fx_rate_refresh(spark, d, fx).count()
@@ -63,17 +62,19 @@ def test_replace_range_keeps_outside_and_clears_empty_days(spark):
         return dt.date(2024, 3, n)
 
     old = spark.createDataFrame([(day(1), 1), (day(2), 2), (day(3), 3)], "date date, v int")
-    sinks.write_new(old.withColumn("month", F.trunc("date", "month")), t, ["month"])
+    sinks.write_new(old, t, ["date"])
+    before = {f: os.path.getmtime(os.path.join(t, f)) for f in os.listdir(t)}
     new = spark.createDataFrame([(day(2), 20)], "date date, v int")
     sinks.replace_range(spark, new, t, "date", day(2), day(3))
     got = sorted((r.date.day, r.v) for r in spark.read.parquet(t).collect())
     assert got == [(1, 1), (2, 20)]
+    assert os.path.getmtime(os.path.join(t, "date=2024-03-01")) == before["date=2024-03-01"]
 
 
 def test_partition_left_empty_is_cleared(spark):
     t = fresh("months")
     old = spark.createDataFrame([(dt.date(2024, 1, 5), 1), (dt.date(2024, 2, 5), 2)], "date date, v int")
-    sinks.write_new(old.withColumn("month", F.trunc("date", "month")), t, ["month"])
+    sinks.write_new(old, t, ["date"])
     none = spark.createDataFrame([], "date date, v int")
     sinks.replace_range(spark, none, t, "date", dt.date(2024, 2, 1), dt.date(2024, 2, 29))
     assert [r.v for r in spark.read.parquet(t).collect()] == [1]
@@ -107,3 +108,22 @@ def test_local_day_bounds_reach_the_scan_and_keep_both_edges(spark, tmp_path):
     assert sorted(r.id for r in kept.collect()) == [1, 2]
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan
+
+
+def test_nothing_is_replaced_when_a_key_repeats(spark):
+    t = fresh("checked")
+    day = dt.date(2024, 3, 1)
+    sinks.write_new(spark.createDataFrame([(day, 1)], "date date, v int"), t, ["date"])
+    twice = spark.createDataFrame([(day, 2), (day, 2)], "date date, v int")
+    with pytest.raises(ValueError):
+        sinks.replace_range(spark, twice, t, "date", day, day, ["date", "v"])
+    assert [r.v for r in spark.read.parquet(t).collect()] == [1]
+
+
+def test_a_rerun_decodes_no_page_of_a_known_site_day(spark):
+    pages = spark.createDataFrame([("a", dt.date(2024, 3, 1)), ("a", dt.date(2024, 3, 2)), ("b", dt.date(2024, 3, 1))],
+                                  "site string, fetch_date date")
+    t = fresh("known")
+    spark.createDataFrame([("a", dt.date(2024, 3, 1))], "site string, date date").write.parquet(t)
+    left = sinks.without_known_keys(pages, t, {"site": "site", "fetch_date": "date"}).collect()
+    assert sorted((r.site, r.fetch_date.day) for r in left) == [("a", 2), ("b", 1)]

@@ -54,5 +54,5 @@ def test_replace_table_may_read_its_own_target(spark):
     t = fresh("whole")
     spark.createDataFrame([(1,), (2,)], "v int").write.parquet(t)
     current = spark.read.parquet(t)
-    sinks.replace_table(spark, current.withColumn("v", F.col("v") * 10), t)
+    sinks.replace_table(spark, current.withColumn("v", F.col("v") * 10), t, reads_target=True)
     assert sorted(r.v for r in spark.read.parquet(t).collect()) == [10, 20]

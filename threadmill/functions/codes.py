@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,26 +21,23 @@ def clean_string(c, tokens=(BLANK_PLACEHOLDER,)) -> Column:
 def slice_(c, start: int, stop: int | None = None) -> Column:
     """Zero-based, end-exclusive slice like x[start:stop] (start >= 0)."""
     if stop is None:
-        return F.expr(f"substring({_sql(c)}, {start + 1})")
+        return F.substr(col_(c), F.lit(start + 1))
     return F.substring(col_(c), start + 1, stop - start)
 
 
-def _sql(c) -> str:
-    return f"`{c}`" if isinstance(c, str) else c._jc.toString()
-
-
 def last_char(c) -> Column:
     return F.substring(col_(c), -1, 1)
 
 
 def embedded_number(c, start: int, stop: int) -> Column:
     """The integer in characters [start, stop) of a code, or null."""
-    return F.expr(f"try_cast(substring({_sql(c)}, {start + 1}, {stop - start}) AS INT)")
+    return slice_(c, start, stop).try_cast("int")
 
 
-def decode_fixed_point(c, divisor: float, precision: int = 38, scale: int = 6, negate: bool = False) -> Column:
-    """An implied-decimal integer as a decimal (for example quantity / 1e6)."""
-    out = (col_(c).cast(f"decimal({precision},0)") / F.lit(divisor)).cast(f"decimal({precision},{scale})")
+def decode_fixed_point(c, places: int, precision: int = 38, negate: bool = False) -> Column:
+    """An integer with implied decimal places as an exact decimal (places=6 for millionths)."""
+    out = (col_(c).cast(f"decimal({precision - places},0)") * F.lit(Decimal(1).scaleb(-places))).cast(
+        f"decimal({precision},{places})")
     return -out if negate else out
 
 

@@ -113,21 +113,29 @@ def gapless_row_number(df: DataFrame, keys: Sequence[str], block_cols: Sequence[
                        within_cols: Sequence[str], out_col: str) -> DataFrame:
     """Number the rows of each key from 0 without gaps, in (block_cols, within_cols) order.
 
-    Rows are ranked inside their block (for example one landed page), and each
-    block's offset is the count of rows in the earlier blocks of the key,
-    computed on one row per block.  No window ever sees all rows of a key.
+    The rows of a block (for example one landed page) are gathered in one row, so
+    blocks must be small, and numbered as ``numbered_pages`` does.
     """
-    keys, block_cols, within_cols = list(keys), list(block_cols), list(within_cols)
-    inner = Window.partitionBy(*keys, *block_cols).orderBy(*within_cols)
-    staged = df.withColumn("_tm_in", F.row_number().over(inner) - 1)
-    outer = (Window.partitionBy(*keys).orderBy(*block_cols)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (staged.groupBy(*keys, *block_cols).agg(F.count(F.lit(1)).alias("_tm_n"))
-               .withColumn("_tm_off", F.coalesce(F.sum("_tm_n").over(outer), F.lit(0)))
-               .drop("_tm_n"))
-    return (staged.join(offsets, [*keys, *block_cols], "left")
-            .withColumn(out_col, (F.col("_tm_off") + F.col("_tm_in")).cast("int"))
-            .drop("_tm_in", "_tm_off"))
+    pages = [*keys, *block_cols]
+    rest = [c for c in df.columns if c not in pages and c not in within_cols]
+    blocks = df.groupBy(*pages).agg(F.sort_array(F.collect_list(F.struct(*within_cols, *rest))).alias("_tm_rows"))
+    return numbered_pages(blocks, keys, block_cols, "_tm_rows", out_col).select(*pages, "_tm_rows.*", out_col)
+
+
+def numbered_pages(pages: DataFrame, keys: Sequence[str], page_cols: Sequence[str], items: str,
+                   out_col: str) -> DataFrame:
+    """Explode the array column ``items`` and number its elements per key from 0, in the order of the pages.
+
+    The sizes of the earlier pages' arrays give each page its first number, so
+    only one row per page is ordered and the elements are never shuffled.
+    """
+    before = (Window.partitionBy(*keys).orderBy(*page_cols).rowsBetween(Window.unboundedPreceding, -1))
+    size = F.coalesce(F.greatest(F.size(items), F.lit(0)), F.lit(0))
+    first = F.coalesce(F.sum(size).over(before), F.lit(0))
+    others = [c for c in pages.columns if c != items]
+    return (pages.withColumn("_tm_first", first)
+            .select(*others, "_tm_first", F.posexplode(items).alias("_tm_at", items))
+            .withColumn(out_col, (F.col("_tm_first") + F.col("_tm_at")).cast("int")).drop("_tm_first", "_tm_at"))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence) -> DataFrame:

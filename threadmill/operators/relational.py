@@ -102,10 +102,12 @@ def anti_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def decode_codes(df: DataFrame, codes: DataFrame, system: str, kind: str, key_col: str,
                  out_col: str, label: str = "label1") -> DataFrame:
-    """Decode ``key_col`` through one slice (system, kind) of a shared code table."""
+    """Decode ``key_col`` through one slice (system, kind) of a shared code table.
+
+    A code listed twice has the first of its labels in alphabetical order.
+    """
     sl = (codes.where((trimmed("system") == system) & (trimmed("kind") == kind))
-          .select(trimmed("key").alias("_code_key"), F.col(label).alias(out_col))
-          .dropDuplicates(["_code_key"]))
+          .groupBy(trimmed("key").alias("_code_key")).agg(F.min(label).alias(out_col)))
     return df.join(sl, trimmed(key_col) == F.col("_code_key"), "left").drop("_code_key")
 
 

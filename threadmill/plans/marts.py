@@ -51,9 +51,8 @@ def work_report_daily(reports: DataFrame, machines: DataFrame, items: DataFrame,
     r = r.where((F.col("branch") == "P1") & (F.col("status") == "A2")
                 & F.col("process").isNotNull() & (F.col("process") != "C")
                 & F.col("machine").isNotNull() & ~F.col("machine").isin(EXCLUDED_MACHINES))
-    m = F.broadcast(machines.select(trimmed("machine").alias("machine"),
-                                    trimmed("raw_team").alias("raw_team"),
-                                    trimmed("model").alias("model")))
+    m = machines.select(trimmed("machine").alias("machine"), trimmed("raw_team").alias("raw_team"),
+                        trimmed("model").alias("model"))
     r = r.join(m, "machine", "left")
     base_team = recode(F.col("raw_team"), [(F.col("raw_team") == "B05", "B03")])
     unassigned = base_team.isNull()

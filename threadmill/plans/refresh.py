@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from threadmill.functions.dates import as_date
 from threadmill.plans import engagement as E
-from threadmill.plans import costing, labour, marts, mix, snapshots
+from threadmill.plans import costing, depreciation, labour, marts, mix, snapshots
 from threadmill.session import scratch_path
 from threadmill.sources import sinks
 from threadmill.sources.tables import Tables
@@ -56,34 +57,20 @@ def daily_engagement_refresh(spark: SparkSession, data_dir: str, target_root: st
     if dates is None:
         dates = [r[0] for r in clean.select("local_date").distinct().collect()]
     dates = sorted({as_date(d) for d in dates})
-    months = sorted({d.replace(day=1) for d in dates})
-    paths = {k: os.path.join(target_root, k) for k in
-             ("clicks", "online_time", "online_time_with_sales", "daily_engagement")}
-
     if dates:  # bounds on the raw time reach the scan, which a derived date does not
         clean = E.clean_clicks(t.click_log.where(E.within_local_days("ts", dates[0], dates[-1])))
-    sinks.replace_keys(spark, clean.where(F.col("local_date").isin(dates)), paths["clicks"],
-                       "local_date", dates, "local_month", sinks.month_of)
-    # Filtering the month partition column first prunes the folders read back.
-    archived = (spark.read.parquet(paths["clicks"])
-                .where(F.col("local_month").isin(months) & F.col("local_date").isin(dates))
-                .drop("local_month"))
-    online = E.customer_online_time(archived, t.portal_users)
-    # The derived tables hold one row per customer-day or per day: month partitions
-    # keep their files few, and replacing a date rewrites only its month.
-    sinks.replace_keys(spark, online, paths["online_time"], "date", dates, "month", sinks.month_of)
-
-    online_back = (spark.read.parquet(paths["online_time"])
-                   .where(F.col("month").isin(months) & F.col("date").isin(dates)).drop("month"))
-    with_sales = E.online_time_with_sales(online_back, t.web_orders)
-    sinks.replace_keys(spark, with_sales, paths["online_time_with_sales"], "date", dates, "month",
-                       sinks.month_of)
-
-    ws_back = (spark.read.parquet(paths["online_time_with_sales"])
-               .where(F.col("month").isin(months) & F.col("date").isin(dates)).drop("month"))
-    sinks.replace_keys(spark, E.daily_engagement(ws_back), paths["daily_engagement"], "date",
-                       dates, "month", sinks.month_of)
-    return spark.read.parquet(paths["daily_engagement"]).select(
+
+    def replaced(name: str, rows: DataFrame, date_col: str = "date") -> DataFrame:
+        """Write the processed dates of a table, and read them back."""
+        path = os.path.join(target_root, name)
+        sinks.replace_partitions(spark, rows.where(F.col(date_col).isin(dates)), path, date_col, dates)
+        return spark.read.parquet(path).where(F.col(date_col).isin(dates))
+
+    archived = replaced("clicks", clean, "local_date")
+    online = replaced("online_time", E.customer_online_time(archived, t.portal_users))
+    with_sales = replaced("online_time_with_sales", E.online_time_with_sales(online, t.web_orders))
+    replaced("daily_engagement", E.daily_engagement(with_sales))
+    return spark.read.parquet(os.path.join(target_root, "daily_engagement")).select(
         "date", "online_customers", "avg_online_min", "avg_sales_weight")
 
 
@@ -95,8 +82,11 @@ def daily_engagement_refresh_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def fx_rate_refresh(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Extract rates from all landed pages and add the dates the rate table lacks."""
-    rates = snapshots.fx_rates(Tables(spark, data_dir).landed_payloads)
-    sinks.append_new_keys(spark, rates, target, ["date"])
+    # a page holds the rates of the day before it was fetched; pages of known dates are not decoded
+    pages = sinks.without_known_keys(
+        Tables(spark, data_dir).landed_payloads.withColumn("rate_date", F.date_sub("fetch_date", 1)), target,
+        {"rate_date": "date"})
+    sinks.append_new_keys(spark, snapshots.fx_rates(pages), target, ["date"])
     return spark.read.parquet(target).select("date", "pair", "buy", "sell")
 
 
@@ -109,10 +99,10 @@ def inventory_snapshot_refresh(spark: SparkSession, data_dir: str, target_root:
     payloads = Tables(spark, data_dir).landed_payloads
     plain = os.path.join(target_root, "inventory_snapshot")
     keyword = os.path.join(target_root, "keyword_inventory_snapshot")
-    sinks.append_new_keys(spark, snapshots.inventory_snapshot(payloads), plain, ["site", "date"],
-                          partition_by=["date"])
-    sinks.append_new_keys(spark, snapshots.keyword_inventory_snapshot(payloads), keyword,
-                          ["site", "date"], partition_by=["date"])
+    for snapshot, target in ((snapshots.inventory_snapshot, plain), (snapshots.keyword_inventory_snapshot, keyword)):
+        # pages of known site-days are not decoded
+        pages = sinks.without_known_keys(payloads, target, {"site": "site", "fetch_date": "date"})
+        sinks.append_new_keys(spark, snapshot(pages), target, ["site", "date"], partition_by=["date"])
     return spark.read.parquet(plain).select(*snapshots.SNAPSHOT_COLS)
 
 
@@ -182,11 +172,10 @@ WORK_REPORT_KEY = ["date", "item_id", "op_seq", "process", "team", "raw_team", "
 def mart_range_replace(spark: SparkSession, data_dir: str, target: str, lo, hi) -> DataFrame:
     """Load the production mart for all dates, then replace [lo, hi] with fresh rows."""
     full = marts.work_report_daily_job(spark, data_dir)
-    sinks.write_new(full.withColumn("month", F.trunc("date", "month")), target, ["month"])
-    fresh = marts.work_report_daily_job(spark, data_dir, lo, hi)
-    sinks.assert_unique_keys(fresh, WORK_REPORT_KEY)
-    sinks.replace_range(spark, fresh, target, "date", lo, hi)
-    return spark.read.parquet(target).drop("month")
+    sinks.write_new(full, target, ["date"])
+    sinks.replace_range(spark, marts.work_report_daily_job(spark, data_dir, lo, hi), target, "date", lo, hi,
+                        WORK_REPORT_KEY)
+    return spark.read.parquet(target).select(*full.columns)
 
 
 def mart_range_replace_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,38 +183,80 @@ def mart_range_replace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_range_replace(spark, data_dir, scratch_path(spark, "work_report_daily"), lo, hi)
 
 
-def daily_mart_refresh(spark: SparkSession, data_dir: str, target_root: str,
-                       as_of=DEFAULT_MART_AS_OF) -> DataFrame:
-    """Rebuild the trailing range of every dated mart; return rows per mart after the write."""
-    lo, hi = mart_range(as_of)
-    jobs = {
-        "work_report_daily": (marts.work_report_daily_job, WORK_REPORT_KEY),
-        "production_receipts": (marts.production_receipts_job, ["date", "item_id"]),
-        "packaging_receipts": (marts.packaging_receipts_job, ["date", "item_id"]),
-        "warehouse_outbound": (marts.warehouse_outbound_job, ["date", "item_id"]),
-        "purchased_goods": (marts.purchased_goods_job, ["date", "item_id", "uom"]),
-        "ledger_costs": (marts.ledger_costs_job, ["entry_id"]),
-        "material_issues": (costing.material_issues_job, ["date", "material_id", "lot", "category", "raw_team", "team",
-                                     "doc_type", "process", "order_type"]),
-        "material_receipts": (costing.material_receipts_job, ["date", "material_id", "lot", "oil_process", "subcategory",
-                                         "category", "team", "unit_cost"]),
-        "payroll_actuals": (labour.payroll_actuals_job, ["date", "pay_team", "cost_type2"]),
+RECEIPT_KEY = ["date", "item_id"]
+ISSUE_KEY = ["date", "material_id", "lot", "category", "raw_team", "team", "doc_type", "process", "order_type"]
+MATERIAL_RECEIPT_KEY = ["date", "material_id", "lot", "oil_process", "subcategory", "category", "team", "unit_cost"]
+OUTSOURCING_KEY = ["received_date", "item_id", "service_code", "op_seq", "uom", "unit_cost"]
+MONTHLY_KEY = ["date", "team", "branch"]
+
+
+def whole_marts(t: Tables, extra: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Rows and key of the marts that are replaced as a whole, as far as their inputs are given."""
+    out = {}
+    if {"assets", "balances"} <= set(extra):
+        out["asset_register"] = depreciation.asset_register(extra["assets"], extra["balances"]), ["asset_id"]
+    if {"work_orders", "services"} <= set(extra):
+        detail = marts.outsourcing_detail(t.po_receipts, extra["work_orders"], extra["services"], t.item_master)
+        out["outsourcing_latest"] = marts.outsourcing_latest(detail), ["item_id", "service_code"]
+    if {"coating_bom", "special_rates", "process_costs"} <= set(extra):
+        out["coating_cost"] = marts.coating_cost(extra["coating_bom"], t.routings, extra["special_rates"],
+                                                 extra["process_costs"]), []
+    return out
+
+
+def dated_marts(t: Tables, lo: _dt.date, hi: _dt.date,
+                extra: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str, list[str]]]:
+    """Rows, date column and key of the marts whose range is replaced, as far as their inputs are given."""
+    ledger = marts.ledger_costs(t.gl_entries, lo, hi)
+    out = {
+        "work_report_daily": (marts.work_report_daily(t.work_reports, t.machines, t.item_master, lo, hi), "date",
+                              WORK_REPORT_KEY),
+        "production_receipts": (marts.production_receipts(t.stock_moves, t.item_master, lo, hi), "date", RECEIPT_KEY),
+        "packaging_receipts": (marts.packaging_receipts(t.stock_moves, t.item_master, lo, hi), "date", RECEIPT_KEY),
+        "warehouse_outbound": (marts.warehouse_outbound(t.stock_moves, t.item_master, lo, hi), "date", RECEIPT_KEY),
+        "purchased_goods": (marts.purchased_goods(t.po_receipts, t.item_master, lo=lo, hi=hi), "date",
+                            [*RECEIPT_KEY, "uom"]),
+        "ledger_costs": (ledger, "date", ["entry_id"]),
+        "material_issues": (costing.issues_job(t, lo, hi), "date", ISSUE_KEY),
+        "material_receipts": (costing.receipts_job(t, lo, hi), "date", MATERIAL_RECEIPT_KEY),
+        "payroll_actuals": (labour.payroll_actuals(t.payroll, t.org, lo, hi), "date",
+                            ["date", "pay_team", "cost_type2"]),
     }
-    counts = []
-    for name, (job, key) in jobs.items():
-        rows = job(spark, data_dir, lo=lo, hi=hi)
-        sinks.assert_unique_keys(rows, key)
-        path = os.path.join(target_root, name)
-        sinks.replace_range(spark, rows, path, "date", lo, hi)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("mart"), F.lit(lo).alias("range_start"),
-                              F.lit(hi).alias("range_end"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+    if {"work_orders", "services"} <= set(extra):
+        out["outsourcing_detail"] = (marts.outsourcing_detail(
+            t.po_receipts, extra["work_orders"], extra["services"], t.item_master, lo, hi), "received_date",
+            OUTSOURCING_KEY)
+    if {"assets", "balances", "team_branch"} <= set(extra):
+        register = depreciation.asset_register(extra["assets"], extra["balances"])
+        monthly = depreciation.monthly_depreciation(register, extra["team_branch"], ledger, lo, hi)
+        out["monthly_depreciation"] = monthly, "date", MONTHLY_KEY
+        out["finance_actuals"] = depreciation.finance_actuals(ledger, monthly, lo, hi), "date", []
     return out
 
 
+def daily_mart_refresh(spark: SparkSession, data_dir: str, target_root: str, as_of=DEFAULT_MART_AS_OF,
+                       extra: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rebuild the trailing range of every dated mart and the marts without a date; return their rows.
+
+    ``extra`` holds inputs that no landed table carries: ``assets``, ``balances`` and
+    ``team_branch`` (asset and finance marts), ``work_orders`` and ``services``
+    (outsourcing) and ``coating_bom``, ``special_rates`` and ``process_costs``
+    (coating).  Marts whose inputs are missing are left as they are.  Each mart is
+    computed once; its key is checked before its table changes.
+    """
+    lo, hi = mart_range(as_of)
+    t, extra = Tables(spark, data_dir), extra or {}
+    for name, (rows, date_col, key) in dated_marts(t, lo, hi, extra).items():
+        sinks.replace_range(spark, rows, os.path.join(target_root, name), date_col, lo, hi, key)
+    for name, (rows, key) in whole_marts(t, extra).items():
+        sinks.replace_table(spark, rows, os.path.join(target_root, name), key)
+    names = [*dated_marts(t, lo, hi, extra), *whole_marts(t, extra)]
+    counts = [spark.read.parquet(os.path.join(target_root, name)).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("mart"), F.lit(lo).alias("range_start"), F.lit(hi).alias("range_end"), "rows")
+        for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 ACTUALS_TRAILING_MONTHS = 3
 
 

@@ -90,7 +90,7 @@ def _upsert_online_time(users: DataFrame, state_dir: str, output_dir: str):
             kept = (spark.read.parquet(output_dir).where(F.col("date").isin(dates))
                     .join(keys, ["customer_id", "date"], "left_anti"))
             fresh = fresh.unionByName(kept.select(*fresh.columns))
-        replace_partitions(spark, fresh, output_dir, "date", dates)
+        replace_partitions(spark, fresh, output_dir, "date", dates, reads_target=True)
     return run
 
 
