@@ -61,20 +61,22 @@ def test_replace_range_keeps_outside_and_clears_empty_days(spark):
     def day(n):
         return dt.date(2024, 3, n)
 
-    old = spark.createDataFrame([(day(1), 1), (day(2), 2), (day(3), 3)], "date date, v int")
-    sinks.write_new(old, t, ["date"])
-    before = {f: os.path.getmtime(os.path.join(t, f)) for f in os.listdir(t)}
+    april = dt.date(2024, 4, 1)
+    old = spark.createDataFrame([(day(1), 1), (day(2), 2), (day(3), 3), (april, 4)], "date date, v int")
+    sinks.replace_range(spark, old, t, "date", day(1), april)
+    untouched = os.path.join(t, "month=2024-04-01")
+    before = os.path.getmtime(untouched), os.listdir(untouched)
     new = spark.createDataFrame([(day(2), 20)], "date date, v int")
     sinks.replace_range(spark, new, t, "date", day(2), day(3))
     got = sorted((r.date.day, r.v) for r in spark.read.parquet(t).collect())
-    assert got == [(1, 1), (2, 20)]
-    assert os.path.getmtime(os.path.join(t, "date=2024-03-01")) == before["date=2024-03-01"]
+    assert got == [(1, 1), (1, 4), (2, 20)]
+    assert (os.path.getmtime(untouched), os.listdir(untouched)) == before
 
 
 def test_partition_left_empty_is_cleared(spark):
     t = fresh("months")
     old = spark.createDataFrame([(dt.date(2024, 1, 5), 1), (dt.date(2024, 2, 5), 2)], "date date, v int")
-    sinks.write_new(old, t, ["date"])
+    sinks.write_new(old.withColumn("month", F.trunc("date", "month")), t, ["month"])
     none = spark.createDataFrame([], "date date, v int")
     sinks.replace_range(spark, none, t, "date", dt.date(2024, 2, 1), dt.date(2024, 2, 29))
     assert [r.v for r in spark.read.parquet(t).collect()] == [1]
@@ -113,7 +115,7 @@ def test_local_day_bounds_reach_the_scan_and_keep_both_edges(spark, tmp_path):
 def test_nothing_is_replaced_when_a_key_repeats(spark):
     t = fresh("checked")
     day = dt.date(2024, 3, 1)
-    sinks.write_new(spark.createDataFrame([(day, 1)], "date date, v int"), t, ["date"])
+    sinks.replace_range(spark, spark.createDataFrame([(day, 1)], "date date, v int"), t, "date", day, day)
     twice = spark.createDataFrame([(day, 2), (day, 2)], "date date, v int")
     with pytest.raises(ValueError):
         sinks.replace_range(spark, twice, t, "date", day, day, ["date", "v"])

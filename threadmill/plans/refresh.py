@@ -57,14 +57,16 @@ def daily_engagement_refresh(spark: SparkSession, data_dir: str, target_root: st
     if dates is None:
         dates = [r[0] for r in clean.select("local_date").distinct().collect()]
     dates = sorted({as_date(d) for d in dates})
+    months = sorted({d.replace(day=1) for d in dates})
     if dates:  # bounds on the raw time reach the scan, which a derived date does not
         clean = E.clean_clicks(t.click_log.where(E.within_local_days("ts", dates[0], dates[-1])))
 
     def replaced(name: str, rows: DataFrame, date_col: str = "date") -> DataFrame:
         """Write the processed dates of a table, and read them back."""
         path = os.path.join(target_root, name)
-        sinks.replace_partitions(spark, rows.where(F.col(date_col).isin(dates)), path, date_col, dates)
-        return spark.read.parquet(path).where(F.col(date_col).isin(dates))
+        sinks.replace_dates(spark, rows, path, date_col, dates)
+        # the month, by which the table is partitioned, prunes the folders read back
+        return spark.read.parquet(path).where(F.col("month").isin(months) & F.col(date_col).isin(dates)).drop("month")
 
     archived = replaced("clicks", clean, "local_date")
     online = replaced("online_time", E.customer_online_time(archived, t.portal_users))
@@ -172,7 +174,7 @@ WORK_REPORT_KEY = ["date", "item_id", "op_seq", "process", "team", "raw_team", "
 def mart_range_replace(spark: SparkSession, data_dir: str, target: str, lo, hi) -> DataFrame:
     """Load the production mart for all dates, then replace [lo, hi] with fresh rows."""
     full = marts.work_report_daily_job(spark, data_dir)
-    sinks.write_new(full, target, ["date"])
+    sinks.write_new(full.withColumn("month", F.trunc("date", "month")), target, ["month"])
     sinks.replace_range(spark, marts.work_report_daily_job(spark, data_dir, lo, hi), target, "date", lo, hi,
                         WORK_REPORT_KEY)
     return spark.read.parquet(target).select(*full.columns)
