@@ -248,14 +248,20 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, target_root: str, as_
     """
     lo, hi = mart_range(as_of)
     t, extra = Tables(spark, data_dir), extra or {}
+    counts = []
+
+    def count(name: str, rows: DataFrame) -> None:
+        # a mart without rows has no file to take its columns from
+        written = spark.read.schema(rows.schema).parquet(os.path.join(target_root, name))
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("mart"), F.lit(lo).alias("range_start"), F.lit(hi).alias("range_end"), "rows"))
+
     for name, (rows, date_col, key) in dated_marts(t, lo, hi, extra).items():
         sinks.replace_range(spark, rows, os.path.join(target_root, name), date_col, lo, hi, key)
+        count(name, rows)
     for name, (rows, key) in whole_marts(t, extra).items():
         sinks.replace_table(spark, rows, os.path.join(target_root, name), key)
-    names = [*dated_marts(t, lo, hi, extra), *whole_marts(t, extra)]
-    counts = [spark.read.parquet(os.path.join(target_root, name)).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("mart"), F.lit(lo).alias("range_start"), F.lit(hi).alias("range_end"), "rows")
-        for name in names]
+        count(name, rows)
     return reduce(DataFrame.unionByName, counts)
 
 
