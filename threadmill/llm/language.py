@@ -24,6 +24,7 @@ from threadmill.llm.staging import read_documents, staged
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 UNKNOWN = "und"
+HASH_STEPS = 1 << 48
 
 
 def letter_words(piece: str) -> list[str]:
@@ -74,17 +75,20 @@ def column_sums(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
         if values.shape[1] else np.zeros((n, 0))
 
 
-def learn(labelled: DataFrame, max_docs: int = 20_000, max_units: int = 50_000) -> LanguageModel:
+def hash_steps(wanted: int, rows: int) -> int:
+    """How many of the HASH_STEPS hash values pick about the wanted number of rows, and never none."""
+    return max(1, HASH_STEPS * min(wanted, rows) // max(1, rows))
+
+
+def learn(labelled: DataFrame, max_docs: int = 20_000) -> LanguageModel:
     """Fit the model to rows (text, lang).
 
-    About max_docs rows are used, chosen by a hash of the text, and the
-    max_units most frequent words and n-grams of each length are kept; both
-    bound what reaches the driver.  Rows without text or lang teach nothing.
+    About max_docs rows are used, chosen by a hash of the text, which bounds what
+    reaches the driver; all their words and n-grams count.  Rows without text or
+    lang teach nothing.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = max_docs / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(HASH_STEPS)) < hash_steps(max_docs, rows.count()))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -114,7 +118,7 @@ def learn(labelled: DataFrame, max_docs: int = 20_000, max_units: int = 50_000)
     places, logs, rows_before = [], [], 0
     for size in range(LONGEST_GRAM + 1):
         top = units.where(F.col("size") == size).groupBy("unit").agg(F.sum("n").alias("total"), *of).orderBy(
-            F.desc("total"), "unit").limit(max_units).toPandas()
+            F.desc("total"), "unit").toPandas()
         n = top.iloc[:, 2:].to_numpy(float)
         logs.append(np.log((n + 0.5) / (n.sum(0) + 0.5 * (len(top) + 1))))
         places.append({unit: rows_before + i for i, unit in enumerate(top["unit"])})
