@@ -117,12 +117,13 @@ def learn(labelled: DataFrame, max_docs: int = 20_000) -> LanguageModel:
           for i, lang in enumerate(languages)]
     places, logs, rows_before = [], [], 0
     for size in range(LONGEST_GRAM + 1):
-        top = units.where(F.col("size") == size).groupBy("unit").agg(F.sum("n").alias("total"), *of).orderBy(
-            F.desc("total"), "unit").toPandas()
-        n = top.iloc[:, 2:].to_numpy(float)
-        logs.append(np.log((n + 0.5) / (n.sum(0) + 0.5 * (len(top) + 1))))
-        places.append({unit: rows_before + i for i, unit in enumerate(top["unit"])})
-        rows_before += len(top)
+        found = units.where(F.col("size") == size).groupBy("unit").agg(*of).toArrow()
+        n = np.zeros((len(found), len(languages)))
+        for i in range(len(languages)):
+            n[:, i] = found.column(i + 1)
+        logs.append(np.log((n + 0.5) / (n.sum(0) + 0.5 * (len(found) + 1))).astype(np.float32))
+        places.append(dict(zip(found.column(0).to_pylist(), range(rows_before, rows_before + len(found)))))
+        rows_before += len(found)
     return LanguageModel(languages, places, np.concatenate(logs))
 
 
