@@ -122,6 +122,20 @@ def test_nothing_is_replaced_when_a_key_repeats(spark):
     assert [r.v for r in spark.read.parquet(t).collect()] == [1]
 
 
+def test_services_received_without_a_price_are_written(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [(day, 7, "SVC1", 3000, "PC", None), (day, 7, "SVC1", 3000, "PC", 2.5)]
+    schema = "received_date date, item_id long, service_code string, op_seq int, uom string, unit_cost double"
+    check = refresh.OUTSOURCING_KEY, refresh.NULLABLE_KEYS["outsourcing_detail"]
+    t = fresh("outsourcing")
+    sinks.replace_range(spark, spark.createDataFrame(rows, schema), t, "received_date", day, day, *check)
+    assert {r.unit_cost for r in spark.read.parquet(t).collect()} == {None, 2.5}
+    for wrong in (rows[0], (day, None, *rows[0][2:])):  # a repeated key, and a null where none may be
+        with pytest.raises(ValueError):
+            sinks.replace_range(spark, spark.createDataFrame([*rows, wrong], schema), t, "received_date", day, day, *check)
+    assert spark.read.parquet(t).count() == 2
+
+
 def test_a_rerun_decodes_no_page_of_a_known_site_day(spark):
     pages = spark.createDataFrame([("a", dt.date(2024, 3, 1)), ("a", dt.date(2024, 3, 2)), ("b", dt.date(2024, 3, 1))],
                                   "site string, fetch_date date")
