@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from threadmill.llm.batches import blocks
 from threadmill.llm.components import components
 from threadmill.llm.shingles import mixed, shingle_hashes, word_hashes
-from threadmill.llm.staging import read_documents, staged
+from threadmill.llm.staging import keeping_last, read_documents, staged
 
 CLASS_RATIO = 1.15
 BLOCK_SETS = 256
@@ -124,6 +124,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar("items_a", "items_b", percent)).select("a", "b")
 
 
+@keeping_last
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                        text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """id_col, the columns keep, n_shingles and component_id for every row of docs.
@@ -188,8 +189,8 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     # groups: similar sets around the best connected set of each signature
     weighed = met.join(weights, "set")
     centres = weighed.groupBy("signature").agg(F.max(F.struct("weight", "set")).alias("centre"))
-    pairs = met.join(centres, "signature").groupBy("set").agg(F.max("centre").alias("centre")).select(
-        F.col("set").alias("a"), F.col("centre.set").alias("b")).where("a <> b")
+    pairs = staged(met.join(centres, "signature").groupBy("set").agg(F.max("centre").alias("centre")).select(
+        F.col("set").alias("a"), F.col("centre.set").alias("b")).where("a <> b"), "centre_pairs")
     near = components(_links(pairs, sets, percent))
     groups = weights.select("set").join(near.withColumnRenamed("node", "set"), "set", "left").select(
         "set", F.coalesce("root", "set").alias("group"))
@@ -213,9 +214,10 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
         asked.select("group", "block").distinct(), ["group", "block"]).join(sets, "set").groupBy(
         "group", "block").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("tokens"),
                               F.min("n").alias("least"))
-    opened = asked.join(sets, "set").join(unions, ["group", "block"]).where(
+    # written first, as the next joins shuffle the sets again
+    opened = staged(asked.join(sets, "set").join(unions, ["group", "block"]).where(
         (100 + percent) * F.size(F.array_intersect("items", "tokens")) >= percent * (F.col("n") + F.col("least"))).select(
-        F.col("set").alias("a"), "group", "block")
+        F.col("set").alias("a"), "group", "block"), "opened_groups")
     members = groups.select(F.col("set").alias("b"), "group", "block")
     across = _links(opened.join(members, ["group", "block"]).select("a", "b"), sets, percent)
 
