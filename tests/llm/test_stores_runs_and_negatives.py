@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,6 +41,17 @@ def test_a_store_returns_every_document_by_its_key(spark, tokenizer, tmp_path):
     assert [r.key for r in sorted(got, key=lambda r: r.start)] == sorted((i for i, _ in TEXTS), key=lambda i: (i or 0))
 
 
+def test_words_of_letters_go_straight_to_the_model(tokenizer, monkeypatch):
+    encoder, sent = token_store.PieceEncoder(tokenizer, 1), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    texts = ["Plain words, Plain WORDS", "", "extraordinarily plain", "it's é 12 mixed", "word x<|endoftext|>y"]
+    ids, sizes = encoder.encode(pa.array(texts))
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+    assert sent and not any(word in "".join(sent).lower() for word in ("plain", "words", "mixed"))
+
+
 def test_a_store_tells_keys_that_it_lacks(spark, tokenizer, tmp_path):
     path = str(tmp_path / "store")
     docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))

@@ -18,7 +18,8 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -44,16 +45,26 @@ PIECES_HELD = 600_000
 TOGETHER = 1_000  # pieces sent to the tokenizer at once
 
 
+def _only_lowers_letters(tokenizer: Tokenizer) -> bool:
+    """True if words of ASCII letters reach the tokenizer's model whole and in lower case."""
+    first, cut = tokenizer.normalizer, tokenizer.pre_tokenizer
+    return bool(first and cut) and first.normalize_str(ascii_letters) == 2 * ascii_lowercase and [
+        word for word, _ in cut.pre_tokenize_str(2 * ascii_lowercase)] == [2 * ascii_lowercase] and not any(
+        t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+
+
 class PieceEncoder:
     """Encodes texts with a vocabulary that cuts at ASCII white space and before a mark that follows a letter.
 
     Each distinct piece between such cuts goes through the tokenizer once.
-    Pieces are sent together, with a special token of the vocabulary between them.
+    Words of the letters A-Z go straight to its model, if all that comes before the model is that they become a-z.
+    Other pieces are sent together, with a special token of the vocabulary between them.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         self.tokenizer = tokenizer
         self.mark = next(((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special), None)
+        self.model = tokenizer.model if _only_lowers_letters(tokenizer) else None
         self.pieces = Numbered()
         self.end = self.pieces[None]
         self.ids, self.bounds = np.array([end_id], np.uint32), np.array([0, 1], np.int64)
@@ -65,19 +76,27 @@ class PieceEncoder:
     def _learn(self) -> None:
         """Encode the pieces that have been numbered since the last call."""
         new = list(islice(self.pieces, len(self.bounds) - 1, None))
-        for at in range(0, len(new), TOGETHER):
-            some = new[at:at + TOGETHER]
+        plain = np.fromiter((self.model is not None and p.isascii() and p.isalpha() for p in new), bool, len(new))
+        words = [[t.id for t in self.model.tokenize(new[i].lower())] for i in np.flatnonzero(plain).tolist()]
+        ids, sizes = [np.fromiter(chain.from_iterable(words), np.uint32)], [np.fromiter(map(len, words), np.int64)]
+        others = [new[i] for i in np.flatnonzero(~plain).tolist()]
+        for at in range(0, len(others), TOGETHER):
+            some = others[at:at + TOGETHER]
             if self.mark:
-                ids = self._encode([self.mark[1].join(some)])[0]
-                cuts = np.flatnonzero(ids == self.mark[0])
+                found = self._encode([self.mark[1].join(some)])[0]
+                cuts = np.flatnonzero(found == self.mark[0])
             if self.mark and len(cuts) == len(some) - 1:
-                sizes = np.diff(cuts, prepend=-1, append=len(ids)) - 1
-                ids = np.delete(ids, cuts)
+                sizes.append(np.diff(cuts, prepend=-1, append=len(found)) - 1)
+                ids.append(np.delete(found, cuts))
             else:  # a piece holds that token itself
                 found = self._encode(some)
-                ids, sizes = np.concatenate(found), np.fromiter(map(len, found), np.int64)
-            self.ids = np.append(self.ids, ids)
-            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+                ids.append(np.concatenate(found))
+                sizes.append(np.fromiter(map(len, found), np.int64))
+        # back from words and others to the order of their numbers
+        place = np.argsort(np.argsort(~plain, kind="stable"))
+        ids, bounds = joined(np.concatenate(ids), np.append(0, np.cumsum(np.concatenate(sizes))), place)
+        self.ids = np.append(self.ids, ids)
+        self.bounds = np.append(self.bounds, self.bounds[-1] + bounds[1:])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with an end after each, and the number of ids of each."""
@@ -85,7 +104,10 @@ class PieceEncoder:
                                            pattern="([A-Za-z])([.,;:!?])", replacement=r"\1 \2")
         cut = pc.ascii_split_whitespace(texts)
         found = cut.flatten().dictionary_encode()
-        number = np.fromiter(map(self.pieces.__getitem__, found.dictionary.to_pylist()), np.int64, len(found.dictionary))
+        # no piece holds a line break, and one long string is quicker to hand over than many short ones
+        n, distinct = len(found.dictionary), found.dictionary.cast(pa.string())
+        whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), distinct), "\n")[0].as_py()
+        number = np.fromiter(map(self.pieces.__getitem__, whole.split("\n")[:n]), np.int64, n)
         self._learn()
         sizes = pc.list_value_length(cut).to_numpy(zero_copy_only=False)
         used = np.insert(number[found.indices.to_numpy()], np.cumsum(sizes), self.end)
