@@ -117,6 +117,17 @@ def similar(a: str, b: str, percent: int) -> Column:
     return 100 * both >= percent * (F.size(a) + F.size(b) - both)
 
 
+def _may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose folded sets show that they are not similar."""
+    def few_missing(x: str, y: str) -> Column:
+        return (100 + percent) * _missing(f"folded_{x}", f"folded_{y}") <= 100 * F.col(f"n_{x}") - percent * F.col(f"n_{y}")
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(
+            F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("folded").alias(f"folded_{side}")), side)
+    return pairs.where(few_missing("a", "b") & few_missing("b", "a")).select("a", "b")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
     left = sets.select(F.col("set").alias("a"), F.col("items").alias("items_a"))
@@ -189,8 +200,10 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     # groups: similar sets around the best connected set of each signature
     weighed = met.join(weights, "set")
     centres = weighed.groupBy("signature").agg(F.max(F.struct("weight", "set")).alias("centre"))
-    pairs = staged(met.join(centres, "signature").groupBy("set").agg(F.max("centre").alias("centre")).select(
-        F.col("set").alias("a"), F.col("centre.set").alias("b")).where("a <> b"), "centre_pairs")
+    pairs = met.join(centres, "signature").groupBy("set").agg(F.max("centre").alias("centre")).select(
+        F.col("set").alias("a"), F.col("centre.set").alias("b")).where("a <> b")
+    # whole sets are large to shuffle, so only pairs that may be similar meet by them
+    pairs = staged(_may_link(pairs, sets, percent), "centre_pairs")
     near = components(_links(pairs, sets, percent))
     groups = weights.select("set").join(near.withColumnRenamed("node", "set"), "set", "left").select(
         "set", F.coalesce("root", "set").alias("group"))
