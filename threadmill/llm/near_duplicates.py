@@ -193,7 +193,9 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     # the shingles of the sets that share a signature, each from one of its documents
     weights = met.groupBy("set").agg(F.count(F.lit(1)).alias("weight"))
     carriers = marks.join(weights, "set", "left_semi").groupBy("set").agg(F.min(id_col).alias("_id"))
-    carried = docs.select(id_col, text).join(carriers.select("_id").distinct(), F.col(id_col).eqNullSafe(F.col("_id")))
+    # such keys are written first: if they are few, the planner then leaves texts and whole sets where they are
+    carriers = staged(carriers.select("_id").distinct(), "set_carriers")
+    carried = docs.select(id_col, text).join(carriers, F.col(id_col).eqNullSafe(F.col("_id")))
     sets = staged(carried.select(text).mapInArrow(_per_block(listed, text), "`set` long, items array<long>, folded array<long>").where(
         "set is not null").dropDuplicates(["set"]).withColumn("n", F.size("items")), "shingles")
 
@@ -223,16 +225,18 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
         (100 + percent) * _missing("folded", "union") <= 100 * F.col("n") - percent * F.col("least"))
     asked = staged(entries.join(columns, "signature").where((F.col("other") < F.col("group")) & may_hold).select(
         "set", F.col("other").alias("group"), F.col("part").alias("block")).distinct(), "set_group_pairs")
-    unions = groups.select("set", "group", "block").join(
-        asked.select("group", "block").distinct(), ["group", "block"]).join(sets, "set").groupBy(
+    held = staged(groups.select("set", "group", "block").join(
+        asked.select("group", "block").distinct(), ["group", "block"]), "asked_groups")
+    unions = held.join(sets, "set").groupBy(
         "group", "block").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("tokens"),
                               F.min("n").alias("least"))
     # written first, as the next joins shuffle the sets again
     opened = staged(asked.join(sets, "set").join(unions, ["group", "block"]).where(
         (100 + percent) * F.size(F.array_intersect("items", "tokens")) >= percent * (F.col("n") + F.col("least"))).select(
         F.col("set").alias("a"), "group", "block"), "opened_groups")
-    members = groups.select(F.col("set").alias("b"), "group", "block")
-    across = _links(opened.join(members, ["group", "block"]).select("a", "b"), sets, percent)
+    members = held.select(F.col("set").alias("b"), "group", "block")
+    pairs = staged(_may_link(opened.join(members, ["group", "block"]).select("a", "b"), sets, percent), "group_pairs")
+    across = _links(pairs, sets, percent)
 
     roots = components(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(across))
     placed = staged(marks.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
